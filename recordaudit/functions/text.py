@@ -51,9 +51,3 @@ def without_null_tokens(c: str | Column) -> Column:
     """The value, or null when it is null-like."""
     c = col_of(c)
     return F.when(~c.isin(*NULL_TOKENS), c)
-
-
-def fold_case_and_accents(c: str | Column) -> Column:
-    """Lower case with accents removed (decomposed, combining marks dropped)."""
-    decomposed = F.call_function("normalize", col_of(c), F.lit("NFD"))
-    return F.lower(F.regexp_replace(decomposed, r"\p{M}+", ""))

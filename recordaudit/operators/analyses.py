@@ -111,7 +111,7 @@ def salary_zscores(records: DataFrame, threshold: float = 2.0) -> DataFrame:
 
 
 def sorted_id_lists(
-    rows: DataFrame, key: str, id_col: str, prefix_len: int = 6
+    rows: DataFrame, key: str | list[str], id_col: str, prefix_len: int = 6
 ) -> DataFrame:
     """Per key: row count and the ids of its rows sorted by code point, joined with ', '.
 
@@ -119,12 +119,13 @@ def sorted_id_lists(
     so a key held by a large share of rows is sorted by many tasks; a prefix
     order is the id order, so the pieces only need concatenating in prefix order.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     prefix = F.substring(F.col(id_col), 1, prefix_len)
-    pieces = rows.groupBy(key, prefix.alias("_prefix")).agg(
+    pieces = rows.groupBy(*keys, prefix.alias("_prefix")).agg(
         F.count("*").alias("_n"),
         F.array_join(F.array_sort(F.collect_list(id_col)), ", ").alias("_ids"),
     )
-    return pieces.groupBy(key).agg(
+    return pieces.groupBy(*keys).agg(
         F.sum("_n").alias("n"),
         F.array_join(
             F.transform(

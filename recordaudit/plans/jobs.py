@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordaudit.operators import analyses, reports
+from recordaudit.operators import analyses, constraints, hierarchy, history, identity, profile, reports
 from recordaudit.operators.scoring import audit, score_with_rule_table
 from recordaudit.operators.rules import employee_flags
-from recordaudit.sources.tables import audit_rules, staff_records
+from recordaudit.sources.tables import audit_history, audit_rules, staff_records
 
 
 def _audited(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,3 +143,93 @@ def missing_pan_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def salary_above_multiple(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyses.salary_above_multiple(staff_records(spark, tables_dir))
+
+
+def primary_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return constraints.primary_key_violations(staff_records(spark, tables_dir))
+
+
+def not_null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return constraints.not_null_violations(staff_records(spark, tables_dir))
+
+
+def manager_reference_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return constraints.manager_reference_violations(staff_records(spark, tables_dir))
+
+
+def foreign_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.foreign_key_violations(
+        audit_history(spark, tables_dir), staff_records(spark, tables_dir)
+    )
+
+
+def audit_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.audit_trend(audit_history(spark, tables_dir))
+
+
+def risk_level_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.risk_level_changes(audit_history(spark, tables_dir))
+
+
+def latest_audit_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.latest_audit_status(audit_history(spark, tables_dir))
+
+
+def new_high_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.new_high_risk(_audited(spark, tables_dir), audit_history(spark, tables_dir))
+
+
+def persistent_high_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.persistent_high_risk(audit_history(spark, tables_dir))
+
+
+def risk_transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.risk_transition_matrix(audit_history(spark, tables_dir))
+
+
+def stored_result_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.stored_result_consistency(audit_history(spark, tables_dir))
+
+
+def history_repeated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.history_repeated_rows(audit_history(spark, tables_dir))
+
+
+def shared_identifier_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.shared_identifier_groups(staff_records(spark, tables_dir))
+
+
+def case_insensitive_duplicate_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.case_insensitive_duplicate_emails(staff_records(spark, tables_dir))
+
+
+def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.column_profile(staff_records(spark, tables_dir))
+
+
+def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.approx_column_profile(staff_records(spark, tables_dir))
+
+
+def approx_distinct_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.approx_distinct_emails(staff_records(spark, tables_dir))
+
+
+def approx_salary_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.approx_salary_quantiles(staff_records(spark, tables_dir))
+
+
+def sampled_risk_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.sampled_risk_shares(_audited(spark, tables_dir))
+
+
+def frequent_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.frequent_emails(staff_records(spark, tables_dir))
+
+
+def manager_risk_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hierarchy.manager_risk_exposure(_audited(spark, tables_dir))
+
+
+def reporting_chain_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hierarchy.reporting_chain_depth(staff_records(spark, tables_dir))

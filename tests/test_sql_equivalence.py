@@ -4,7 +4,16 @@ import os
 
 import pytest
 
-from recordaudit.operators import analyses_sql, reports_sql, scoring_sql
+from recordaudit.operators import (
+    analyses_sql,
+    constraints_sql,
+    hierarchy_sql,
+    history_sql,
+    identity_sql,
+    profile_sql,
+    reports_sql,
+    scoring_sql,
+)
 from recordaudit.plans import jobs
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -40,6 +49,23 @@ CASES = {
     "duplicate_email_counts": (jobs.duplicate_email_counts, analyses_sql.DUPLICATE_EMAIL_COUNTS_SQL, False),
     "missing_pan_records": (jobs.missing_pan_records, analyses_sql.MISSING_PAN_RECORDS_SQL, False),
     "salary_above_multiple": (jobs.salary_above_multiple, analyses_sql.SALARY_ABOVE_MULTIPLE_SQL, False),
+    "primary_key_violations": (jobs.primary_key_violations, constraints_sql.PRIMARY_KEY_VIOLATIONS_SQL, False),
+    "not_null_violations": (jobs.not_null_violations, constraints_sql.NOT_NULL_VIOLATIONS_SQL, False),
+    "manager_reference_violations": (jobs.manager_reference_violations, constraints_sql.MANAGER_REFERENCE_VIOLATIONS_SQL, False),
+    "foreign_key_violations": (jobs.foreign_key_violations, history_sql.FOREIGN_KEY_VIOLATIONS_SQL, False),
+    "audit_trend": (jobs.audit_trend, history_sql.AUDIT_TREND_SQL, False),
+    "risk_level_changes": (jobs.risk_level_changes, history_sql.RISK_LEVEL_CHANGES_SQL, False),
+    "latest_audit_status": (jobs.latest_audit_status, history_sql.LATEST_AUDIT_STATUS_SQL, False),
+    "new_high_risk": (jobs.new_high_risk, history_sql.NEW_HIGH_RISK_SQL, False),
+    "persistent_high_risk": (jobs.persistent_high_risk, history_sql.PERSISTENT_HIGH_RISK_SQL, False),
+    "risk_transition_matrix": (jobs.risk_transition_matrix, history_sql.RISK_TRANSITION_MATRIX_SQL, False),
+    "stored_result_consistency": (jobs.stored_result_consistency, history_sql.STORED_RESULT_CONSISTENCY_SQL, False),
+    "history_repeated_rows": (jobs.history_repeated_rows, history_sql.HISTORY_REPEATED_ROWS_SQL, False),
+    "shared_identifier_groups": (jobs.shared_identifier_groups, identity_sql.SHARED_IDENTIFIER_GROUPS_SQL, False),
+    "case_insensitive_duplicate_emails": (jobs.case_insensitive_duplicate_emails, identity_sql.CASE_INSENSITIVE_DUPLICATE_EMAILS_SQL, False),
+    "column_profile": (jobs.column_profile, profile_sql.COLUMN_PROFILE_SQL, False),
+    "manager_risk_exposure": (jobs.manager_risk_exposure, hierarchy_sql.MANAGER_RISK_EXPOSURE_SQL, False),
+    "reporting_chain_depth": (jobs.reporting_chain_depth, hierarchy_sql.REPORTING_CHAIN_DEPTH_SQL, False),
 }
 
 
