@@ -8,10 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordaudit.operators import analyses, constraints, hierarchy, history, identity, profile, reports
+from recordaudit.operators import (
+    analyses,
+    constraints,
+    extracts,
+    hierarchy,
+    history,
+    identity,
+    profile,
+    reports,
+)
 from recordaudit.operators.scoring import audit, score_with_rule_table
 from recordaudit.operators.rules import employee_flags
-from recordaudit.sources.tables import audit_history, audit_rules, staff_records
+from recordaudit.sources.tables import audit_history, audit_rules, staff_extract_lines, staff_records
 
 
 def _audited(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,3 +242,15 @@ def manager_risk_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reporting_chain_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hierarchy.reporting_chain_depth(staff_records(spark, tables_dir))
+
+
+def type_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extracts.type_violations(staff_extract_lines(spark, tables_dir))
+
+
+def extract_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extracts.extract_file_summary(staff_extract_lines(spark, tables_dir))
+
+
+def out_of_order_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extracts.out_of_order_files(staff_extract_lines(spark, tables_dir))

@@ -7,6 +7,7 @@ import pytest
 from recordaudit.operators import (
     analyses_sql,
     constraints_sql,
+    extracts_sql,
     hierarchy_sql,
     history_sql,
     identity_sql,
@@ -14,7 +15,7 @@ from recordaudit.operators import (
     reports_sql,
     scoring_sql,
 )
-from recordaudit.plans import jobs
+from recordaudit.plans import ingest, jobs
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -66,6 +67,11 @@ CASES = {
     "column_profile": (jobs.column_profile, profile_sql.COLUMN_PROFILE_SQL, False),
     "manager_risk_exposure": (jobs.manager_risk_exposure, hierarchy_sql.MANAGER_RISK_EXPOSURE_SQL, False),
     "reporting_chain_depth": (jobs.reporting_chain_depth, hierarchy_sql.REPORTING_CHAIN_DEPTH_SQL, False),
+    "type_violations": (jobs.type_violations, extracts_sql.TYPE_VIOLATIONS_SQL, False),
+    "extract_file_summary": (jobs.extract_file_summary, extracts_sql.EXTRACT_FILE_SUMMARY_SQL, False),
+    "out_of_order_files": (jobs.out_of_order_files, extracts_sql.OUT_OF_ORDER_FILES_SQL, False),
+    "extract_ingest": (ingest.extract_ingest, extracts_sql.EXTRACT_INGEST_SQL, False),
+    "employee_master_upsert": (ingest.employee_master_upsert, extracts_sql.EMPLOYEE_MASTER_UPSERT_SQL, False),
 }
 
 
