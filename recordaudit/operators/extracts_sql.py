@@ -2,6 +2,7 @@
 
 from recordaudit.functions.text import SINGLE_DOT_EMAIL, VISIBLE_CHAR
 from recordaudit.operators.extracts import AGE_FORM, DATE_FORM, SALARY_FORM
+from recordaudit.operators.scoring_sql import AUDITED_CTE
 from recordaudit.schema import DATE_COLUMNS, EMPLOYEE_COLUMNS, NULL_TOKENS, TEXT_LIMITS
 
 _TOKENS = ", ".join("'" + t + "'" for t in NULL_TOKENS)
@@ -114,3 +115,24 @@ SELECT {", ".join(EMPLOYEE_COLUMNS)} FROM cur
 UNION ALL
 SELECT {", ".join(EMPLOYEE_COLUMNS)} FROM staff_records s
 WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE c.employee_id = s.employee_id)"""
+
+# The audit of the master after every extract line is applied.
+CONTINUOUS_AUDIT_SQL = f"""WITH {ACCEPTED_CTE},
+cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY employee_id
+      ORDER BY extract_date DESC, line_no DESC, extract_id DESC) AS _r
+    FROM accepted WHERE employee_id IS NOT NULL
+  ) WHERE _r = 1
+),
+master AS (
+  SELECT {", ".join(EMPLOYEE_COLUMNS)} FROM cur
+  UNION ALL
+  SELECT {", ".join(EMPLOYEE_COLUMNS)} FROM staff_records s
+  WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE c.employee_id = s.employee_id)
+),
+{AUDITED_CTE.replace("staff_records", "master")}
+SELECT employee_id, risk_score, risk_level, missing_email, invalid_email, missing_salary,
+  negative_salary, missing_dept, underage_risk, missing_dob, missing_phone, missing_pan,
+  duplicate_email, salary_outlier, total_issues
+FROM audited"""
