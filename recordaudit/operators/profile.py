@@ -14,16 +14,14 @@ def _text_columns(df: DataFrame) -> set[str]:
     return {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
 
 
-def column_profile(records: DataFrame) -> DataFrame:
-    """Per column: non-null values, '' values, exact distinct values, longest text.
+def stacked_values(records: DataFrame) -> DataFrame:
+    """One row per (record, column): column_name, the value as text, whether the column is text.
 
-    Distinct counts use two aggregation levels: (column, value) pairs are
-    counted with partial aggregation, then summarised per column. This is the
-    plan Spark uses for one count(DISTINCT) and it avoids expanding every row
-    once per distinct count.
+    Casting to text keeps distinct values distinct for every column type of
+    the employee table (text, int, date, decimal).
     """
     text = _text_columns(records)
-    stacked = records.select(
+    return records.select(
         F.explode(
             F.array(
                 *[
@@ -37,7 +35,19 @@ def column_profile(records: DataFrame) -> DataFrame:
             )
         ).alias("v")
     ).select("v.*")
-    values = stacked.groupBy("column_name", "value", "is_text").agg(F.count("*").alias("n"))
+
+
+def column_profile(records: DataFrame) -> DataFrame:
+    """Per column: non-null values, '' values, exact distinct values, longest text.
+
+    Distinct counts use two aggregation levels: (column, value) pairs are
+    counted with partial aggregation, then summarised per column. This is the
+    plan Spark uses for one count(DISTINCT) and it avoids expanding every row
+    once per distinct count.
+    """
+    values = stacked_values(records).groupBy("column_name", "value", "is_text").agg(
+        F.count("*").alias("n")
+    )
     present = F.col("value").isNotNull()
     return values.groupBy("column_name").agg(
         F.coalesce(F.sum(F.when(present, F.col("n"))), F.lit(0)).cast("long").alias("non_null"),
@@ -50,28 +60,19 @@ def column_profile(records: DataFrame) -> DataFrame:
 
 
 def approx_column_profile(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As column_profile, with HyperLogLog++ estimates for the distinct counts, in one pass."""
-    text = _text_columns(records)
-    aggs = []
-    for c in records.columns:
-        aggs += [
-            F.count(c).alias(f"{c}__non_null"),
-            (F.count_if(F.col(c) == "") if c in text else F.lit(0).cast("long")).alias(f"{c}__empty"),
-            F.approx_count_distinct(c, rsd).alias(f"{c}__distinct"),
-        ]
-    one_row = records.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"{c}__non_null").cast("long").alias("non_null"),
-                F.col(f"{c}__empty").cast("long").alias("empty"),
-                F.col(f"{c}__distinct").cast("double").alias("distinct_estimate"),
-            )
-            for c in records.columns
-        ]
+    """As column_profile, with a HyperLogLog++ estimate of the distinct counts.
+
+    One pass with no shuffle of values: the stacked (column, value) rows are
+    aggregated per column, so each task keeps one sketch per column and only
+    the sketches are exchanged. At rsd 0.01 the estimate is within 5% with
+    a wide margin.
+    """
+    stacked = stacked_values(records)
+    return stacked.groupBy("column_name").agg(
+        F.count("value").alias("non_null"),
+        F.count_if(F.col("is_text") & (F.col("value") == "")).alias("empty"),
+        F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate"),
     )
-    return one_row.select(F.inline(rows))
 
 
 def approx_distinct_emails(records: DataFrame, rsd: float = 0.01) -> DataFrame:

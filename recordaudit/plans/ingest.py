@@ -1,9 +1,9 @@
 """Batch ingest of raw extract lines and the merge into the employee master.
 
 Writes go to folders the caller names. Every write is keyed so that running
-a job again with the same input leaves the same tables: typed lines and
-quarantine are partitioned by extract_id and overwritten per file; the
-master is rewritten from a checkpoint of its new content.
+a job again with the same input leaves the same tables: lines are merged
+into the line registry (see ``sources.line_registry``); the master is
+rewritten from a checkpoint of its new content.
 """
 
 from __future__ import annotations
@@ -11,17 +11,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from recordaudit.operators.extracts import (
-    first_deliveries,
-    quarantined_lines,
-    typed_lines,
-    with_line_problems,
-)
+
 from recordaudit.operators.master import apply_versions, current_versions
-from recordaudit.schema import EMPLOYEE_COLUMNS, EXTRACT_SCHEMA
+from recordaudit.schema import EXTRACT_SCHEMA
 from recordaudit.session import job_folder, shared_folder
+from recordaudit.sources.line_registry import DEFAULT_BUCKETS, merge_lines, read_typed
 from recordaudit.sources.tables import staff_extract_lines, staff_records
 
 
@@ -30,42 +24,15 @@ def read_extract_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EXTRACT_SCHEMA).parquet(path)
 
 
-def ingest_extract_lines(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Type, check and write extract lines; return the typed table as written.
+def ingest_extract_lines(lines: DataFrame, out_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Check, type and store extract lines under ``out_dir``; return the accepted typed lines.
 
-    ``out_dir/typed`` holds accepted lines and ``out_dir/quarantine`` one row
-    per problem of each rejected line. Both are partitioned by extract_id
-    and overwritten per file, so loading the same files again adds nothing.
+    The line registry keeps each line as first delivered; the typed table and
+    the quarantine (one row per problem of each rejected line) are written
+    beside it. Loading the same files again adds nothing.
     """
-    spark = lines.sparkSession
-    checked = with_line_problems(first_deliveries(lines)).checkpoint()
-    typed_path = os.path.join(out_dir, "typed")
-    quarantine_path = os.path.join(out_dir, "quarantine")
-    with _dynamic_overwrite(spark):
-        typed_lines(checked).write.mode("overwrite").partitionBy("extract_id").parquet(typed_path)
-        quarantined_lines(checked).write.mode("overwrite").partitionBy("extract_id").parquet(
-            quarantine_path
-        )
-    typed = spark.read.parquet(typed_path)
-    return typed.select(
-        F.col("extract_id").cast("long").alias("extract_id"),
-        "line_no", "extract_date", "received_at", *EMPLOYEE_COLUMNS,
-    )
-
-
-class _dynamic_overwrite:
-    """Overwrite only the partitions a write touches, for the duration of a block."""
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-        self.key = "spark.sql.sources.partitionOverwriteMode"
-
-    def __enter__(self):
-        self.before = self.spark.conf.get(self.key, "static")
-        self.spark.conf.set(self.key, "dynamic")
-
-    def __exit__(self, *exc):
-        self.spark.conf.set(self.key, self.before)
+    merge_lines(lines, out_dir, buckets)
+    return read_typed(lines.sparkSession, out_dir)
 
 
 def upsert_master(master_path: str, typed: DataFrame) -> DataFrame:

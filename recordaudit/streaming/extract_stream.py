@@ -1,8 +1,8 @@
 """Keep the employee master and its audit current from a stream of extract lines.
 
 Extract files land in a source folder; the file source reads them oldest
-first. Each micro-batch is checked, rejected lines go to a quarantine
-partition of that batch, and every line is merged into a line registry that
+first. Each micro-batch is checked and every line is merged into a line
+registry (with the typed table and the quarantine beside it) that
 keeps, per (extract_id, line_no), its earliest delivery with its check
 result. The merge is a min over a struct led by received_at: idempotent and
 order-free, so late files, redeliveries, lines loaded twice and batches
@@ -13,7 +13,7 @@ accepted lines of the registry (latest extract_date, line_no, extract_id).
 The registry is partitioned by a hash bucket of (extract_id, line_no); a
 batch rewrites only the buckets it touches. Progress is kept in the query's
 checkpoint folder, so a restarted query resumes with the next unprocessed
-file.
+file. The registry lives in ``sources.line_registry``.
 """
 
 from __future__ import annotations
@@ -24,19 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from recordaudit.operators.extracts import (
-    extract_line_checks,
-    first_deliveries,
-    quarantined_lines,
-    typed_lines,
-    with_line_problems,
-)
+from recordaudit.operators.extracts import extract_line_checks, typed_lines, with_line_problems
 from recordaudit.operators.master import apply_versions, current_versions
 from recordaudit.operators.scoring import audit
-from recordaudit.schema import EMPLOYEE_COLUMNS, EXTRACT_SCHEMA, FLAG_COLUMNS
+from recordaudit.schema import EXTRACT_SCHEMA, FLAG_COLUMNS
 from recordaudit.session import shared_folder
+from recordaudit.sources.line_registry import DEFAULT_BUCKETS, merge_lines, read_quarantine, read_typed
 
-VERSION_BUCKETS = 64
 CONTINUOUS_RESULT_COLUMNS = ["employee_id", "risk_score", "risk_level", *FLAG_COLUMNS, "total_issues"]
 
 
@@ -48,69 +42,29 @@ def read_extract_stream(spark: SparkSession, source: str, files_per_batch: int |
     return reader.parquet(source)
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("extract_id", "line_no"), F.lit(VERSION_BUCKETS)).cast("int")
-
-
-def _registry_schema(spark: SparkSession):
-    empty = spark.createDataFrame([], EXTRACT_SCHEMA)
-    return with_line_problems(empty).withColumn("bucket", _bucket()).schema
-
-
-def read_registry(spark: SparkSession, registry_path: str) -> DataFrame:
-    return spark.read.schema(_registry_schema(spark)).parquet(registry_path)
-
-
-class _Dynamic:
-    def __init__(self, spark: SparkSession):
-        self.spark, self.key = spark, "spark.sql.sources.partitionOverwriteMode"
-
-    def __enter__(self):
-        self.before = self.spark.conf.get(self.key, "static")
-        self.spark.conf.set(self.key, "dynamic")
-
-    def __exit__(self, *exc):
-        self.spark.conf.set(self.key, self.before)
-
-
 class MasterUpdater:
-    """The foreachBatch step: quarantine, registry merge and, optionally, re-audit."""
+    """The foreachBatch step: merge the batch into the line registry, optionally re-audit."""
 
-    def __init__(self, master_path: str, work_dir: str, rescore: bool):
+    def __init__(self, master_path: str, work_dir: str, rescore: bool, buckets: int = DEFAULT_BUCKETS):
         self.master_path = master_path
-        self.registry_path = os.path.join(work_dir, "line_registry")
-        self.quarantine_path = os.path.join(work_dir, "quarantine")
+        self.work_dir = work_dir
         self.results_path = os.path.join(work_dir, "results")
         self.rescore = rescore
-
-    def prepare(self, spark: SparkSession) -> None:
-        shared_folder(spark)
-        spark.createDataFrame([], _registry_schema(spark)).write.mode("ignore").partitionBy(
-            "bucket"
-        ).parquet(self.registry_path)
+        self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        checked = with_line_problems(batch).checkpoint()
-        with _Dynamic(spark):
-            quarantined_lines(checked).withColumn("batch_id", F.lit(batch_id)).write.mode(
-                "overwrite"
-            ).partitionBy("batch_id").parquet(self.quarantine_path)
-            new = checked.withColumn("bucket", _bucket())
-            touched = new.select("bucket").distinct()
-            old = read_registry(spark, self.registry_path).join(
-                F.broadcast(touched), "bucket", "left_semi"
-            )
-            merged = first_deliveries(old.unionByName(new)).checkpoint()
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(self.registry_path)
+        merge_lines(batch, self.work_dir, self.buckets)
         if self.rescore:
             self.write_results(spark)
 
     def master(self, spark: SparkSession) -> DataFrame:
-        registry = read_registry(spark, self.registry_path).drop("bucket")
-        versions = current_versions(typed_lines(registry))
+        versions = current_versions(read_typed(spark, self.work_dir))
         return apply_versions(spark.read.parquet(self.master_path), versions)
 
+    def quarantine(self, spark: SparkSession) -> DataFrame:
+        return read_quarantine(spark, self.work_dir)
+
     def write_results(self, spark: SparkSession) -> None:
         """Re-audit the whole current master: outlier and duplicate checks depend on every row."""
         results = audit(self.master(spark)).select(*CONTINUOUS_RESULT_COLUMNS).checkpoint()
@@ -128,8 +82,8 @@ def start_master_stream(
     available_now: bool = True,
 ) -> tuple[StreamingQuery, MasterUpdater]:
     """Start applying extract lines from ``source`` to the master at ``master_path``."""
+    shared_folder(spark)
     updater = MasterUpdater(master_path, work_dir, rescore)
-    updater.prepare(spark)
     writer = (
         read_extract_stream(spark, source, files_per_batch)
         .writeStream.foreachBatch(updater)
