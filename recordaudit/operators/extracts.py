@@ -57,26 +57,47 @@ def field_problem(name: str, raw: Column) -> Column:
     return F.when(value.isNotNull() & typed.isNull(), F.lit("bad type"))
 
 
-def _problems(lines: DataFrame) -> Column:
-    """Array of (column_name, value, problem) for the unfit fields of a line."""
-    entries = F.array(
+PROBLEM_STRUCT = "struct<column_name:string,value:string,problem:string>"
+
+
+def _with_field_problems(lines: DataFrame) -> DataFrame:
+    """Adds one ``_p_<field>`` column per record field: its problem, or null."""
+    return lines.select(
+        "*", *[field_problem(c, F.col(c)).alias(f"_p_{c}") for c in EMPLOYEE_COLUMNS]
+    )
+
+
+def _any_problem() -> Column:
+    out = F.lit(False)
+    for c in EMPLOYEE_COLUMNS:
+        out = out | F.col(f"_p_{c}").isNotNull()
+    return out
+
+
+def _problem_entries() -> Column:
+    """Array of (column_name, value, problem) for every field (problem may be null)."""
+    return F.array(
         *[
             F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(c).alias("value"),
-                field_problem(c, F.col(c)).alias("problem"),
+                F.lit(c).alias("column_name"), F.col(c).alias("value"), F.col(f"_p_{c}").alias("problem")
             )
             for c in EMPLOYEE_COLUMNS
         ]
     )
-    return F.filter(entries, lambda e: e["problem"].isNotNull())
 
 
 def type_violations(lines: DataFrame) -> DataFrame:
-    """One row per unfit field of every line (repeats kept): where, what and why."""
-    return lines.select(
-        "extract_id", "line_no", "received_at", F.explode(_problems(lines)).alias("p")
-    ).select("extract_id", "line_no", "received_at", "p.column_name", "p.value", "p.problem")
+    """One row per unfit field of every line (repeats kept): where, what and why.
+
+    The checks run as plain columns; only lines with a problem, a small
+    share, are expanded to one row per field.
+    """
+    checked = _with_field_problems(lines).where(_any_problem())
+    return (
+        checked.select("extract_id", "line_no", "received_at", F.explode(_problem_entries()).alias("p"))
+        .where(F.col("p.problem").isNotNull())
+        .select("extract_id", "line_no", "received_at", "p.column_name", "p.value", "p.problem")
+    )
 
 
 def first_deliveries(lines: DataFrame) -> DataFrame:
@@ -91,8 +112,15 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def with_line_problems(lines: DataFrame) -> DataFrame:
-    """Adds ``problems``: the unfit fields of each line."""
-    return lines.withColumn("problems", _problems(lines))
+    """Adds ``problems``: the unfit fields of each line (empty for a line that fits).
+
+    The array is only built for lines with a problem.
+    """
+    problems = F.when(
+        _any_problem(), F.filter(_problem_entries(), lambda e: e["problem"].isNotNull())
+    ).otherwise(F.array().cast(f"array<{PROBLEM_STRUCT}>"))
+    checked = _with_field_problems(lines)
+    return checked.select(*lines.columns, problems.alias("problems"))
 
 
 def typed_lines(checked: DataFrame) -> DataFrame:
@@ -143,8 +171,8 @@ def extract_line_checks(typed: DataFrame) -> DataFrame:
 
 def extract_file_summary(lines: DataFrame) -> DataFrame:
     """Per file: rows, lines, deliveries, arrival times, lateness in days and rejected lines."""
-    rejected = F.when(F.size(_problems(lines)) > 0, F.col("line_no"))
-    per_file = lines.groupBy("extract_id").agg(
+    rejected = F.when(_any_problem(), F.col("line_no"))
+    per_file = _with_field_problems(lines).groupBy("extract_id").agg(
         F.min("file_name").alias("file_name"),
         F.min("extract_date").alias("extract_date"),
         F.count("*").alias("rows"),
