@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordaudit.session import job_folder
 from recordaudit.sources.tables import staff_records
-from recordaudit.streaming.extract_stream import start_line_checks_stream, start_master_stream
+from recordaudit.streaming.extract_stream import (
+    read_line_checks,
+    start_line_checks_stream,
+    start_master_stream,
+)
 
 
 def _source(tables_dir: str) -> str:
@@ -49,7 +53,7 @@ def continuous_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_line_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row-level checks of each accepted extract line, computed by a streaming query."""
     out_dir = job_folder(spark, "extract_line_checks")
-    sink = os.path.join(out_dir, "checks")
-    query = start_line_checks_stream(spark, _source(tables_dir), sink, os.path.join(out_dir, "checkpoint"))
+    work = os.path.join(out_dir, "work")
+    query = start_line_checks_stream(spark, _source(tables_dir), work, os.path.join(out_dir, "checkpoint"))
     query.awaitTermination()
-    return spark.read.parquet(sink)
+    return read_line_checks(spark, work)

@@ -14,6 +14,7 @@ comfortable task (about 1 GB); each merge writes one file per touched bucket.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,8 +60,18 @@ class _DynamicOverwrite:
         self.spark.conf.set(self.key, self.before)
 
 
-def merge_lines(lines: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge raw extract lines into the registry, typed table and quarantine under ``folder``."""
+def merge_lines(
+    lines: DataFrame,
+    folder: str,
+    buckets: int = DEFAULT_BUCKETS,
+    derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+) -> None:
+    """Merge raw extract lines into the registry, typed table and quarantine under ``folder``.
+
+    ``derived`` names further tables computed from the merged registry rows
+    of the touched buckets (for example per-line checks); each is rewritten
+    bucket by bucket like the typed table.
+    """
     spark = lines.sparkSession
     shared_folder(spark)
     new = with_line_problems(lines.select(*EXTRACT_SCHEMA.fieldNames())).withColumn(
@@ -77,6 +88,10 @@ def merge_lines(lines: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -
         quarantined_lines(merged).withColumn("bucket", bucket_of(buckets)).write.mode(
             "overwrite"
         ).partitionBy("bucket").parquet(os.path.join(folder, "quarantine"))
+        for name, build in (derived or {}).items():
+            build(merged).withColumn("bucket", bucket_of(buckets)).write.mode("overwrite").partitionBy(
+                "bucket"
+            ).parquet(os.path.join(folder, name))
 
 
 def read_typed(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from recordaudit.operators.extracts import extract_line_checks, typed_lines, with_line_problems
+from recordaudit.operators.extracts import extract_line_checks, typed_lines
 from recordaudit.operators.master import apply_versions, current_versions
 from recordaudit.operators.scoring import audit
 from recordaudit.schema import EXTRACT_SCHEMA, FLAG_COLUMNS
@@ -93,28 +93,39 @@ def start_master_stream(
     return writer.start(), updater
 
 
+def _line_checks(registry_rows: DataFrame) -> DataFrame:
+    return extract_line_checks(typed_lines(registry_rows))
+
+
 def start_line_checks_stream(
     spark: SparkSession,
     source: str,
-    sink_path: str,
+    work_dir: str,
     checkpoint_dir: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
-    """Row-level checks of every accepted line, appended to a Parquet sink exactly once.
+    """Row-level checks of every accepted line, kept current as extract files arrive.
 
-    Deliveries and copies of a line are dropped with streaming deduplication
-    on (extract_id, line_no); its state lives in the checkpoint folder.
+    Each batch is merged into the line registry under ``work_dir`` (so a
+    line is judged by its first delivery, whatever the arrival order), and
+    the checks of the touched buckets are rewritten in ``work_dir/line_checks``.
     """
-    lines = read_extract_stream(spark, source, files_per_batch).dropDuplicates(
-        ["extract_id", "line_no"]
-    )
-    checks = extract_line_checks(typed_lines(with_line_problems(lines)))
+    shared_folder(spark)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        merge_lines(batch, work_dir, buckets, derived={"line_checks": _line_checks})
+
     writer = (
-        checks.writeStream.format("parquet")
-        .option("path", sink_path)
+        read_extract_stream(spark, source, files_per_batch)
+        .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_line_checks(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The line checks written by ``start_line_checks_stream``."""
+    return spark.read.parquet(os.path.join(work_dir, "line_checks")).drop("bucket")

@@ -11,6 +11,7 @@ from recordaudit.operators.scoring import audit
 from recordaudit.sources.tables import staff_extract_lines, staff_records
 from recordaudit.streaming.extract_stream import (
     CONTINUOUS_RESULT_COLUMNS,
+    read_line_checks,
     start_line_checks_stream,
     start_master_stream,
 )
@@ -73,7 +74,7 @@ def test_master_stream_survives_restart_and_late_files(spark, data_root):
 
 
 def test_line_checks_stream_matches_batch(spark, data_root):
-    tables = os.path.join(data_root, "sf0.001")
+    tables = os.path.join(data_root, "odd")
     lines = staff_extract_lines(spark, tables)
     work = tempfile.mkdtemp(prefix="stream-test-")
     landing = os.path.join(work, "landing")
@@ -84,5 +85,5 @@ def test_line_checks_stream_matches_batch(spark, data_root):
         os.path.join(work, "ckpt"), files_per_batch=1,
     )
     q.awaitTermination()
-    got = spark.read.parquet(os.path.join(work, "out"))
+    got = read_line_checks(spark, os.path.join(work, "out"))
     assert_same_rows(rows_of_spark(got), rows_of_spark(extract_line_checks(accepted_lines(lines))))
