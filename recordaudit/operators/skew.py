@@ -3,8 +3,9 @@
 A placeholder e-mail or a manager with thousands of reports can hold a third
 of a table. A plain shuffle join sends all of those rows to one task. Here
 the few heavy keys (each above a fraction of all rows, so at most
-1/fraction of them) are answered from a broadcast, and only the remaining
-rows, none of whose keys is heavy, go through the shuffle join.
+1/fraction of them) are answered from a broadcast, and their rows are
+scattered over many tasks of the one shuffle join that serves the rest.
+Finding the heavy keys reads only the key column.
 """
 
 from __future__ import annotations
@@ -27,29 +28,42 @@ def heavy_keys(counts: DataFrame, keys: Sequence[str], count_col: str, fraction:
     return counts.where(F.col(count_col) > F.lit(fraction) * total).select(*keys)
 
 
+SALT_BUCKETS = 64
+
+
 def lookup_join(
     big: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     heavy: DataFrame,
+    salt_buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
     """Left join ``big`` to ``lookup``, which holds at most one row per key.
 
     ``heavy`` names the keys that hold many rows of ``big`` and must have a
-    proven size bound (see ``heavy_keys``) and one row per key. Rows of ``big`` with a heavy key
-    read their lookup values from a broadcast; the others take a shuffle join
-    in which no key holds more than the heavy fraction of rows.
+    proven size bound (see ``heavy_keys``). One broadcast join marks the rows
+    of heavy keys and attaches their lookup values; then a single shuffle
+    join on (key, salt) serves every other row. Heavy rows, and rows with a
+    null key, get a random salt in 1..salt_buckets that matches nothing on
+    the lookup side, so they spread over many tasks instead of one; the
+    lookup keeps salt 0. ``big`` is scanned once.
     """
     keys = list(keys)
-    marked = heavy.select(*keys).withColumn("_heavy", F.lit(True))
-    heavy_lookup = lookup.join(F.broadcast(marked.drop("_heavy")), keys, "inner")
-    tagged = big.join(F.broadcast(marked), keys, "left")
-    # Null keys match nothing and would all hash to one task, so they take
-    # the broadcast side as well.
-    any_null = F.lit(False)
+    values = [c for c in lookup.columns if c not in keys]
+    marks = heavy.select(*keys).withColumn("_heavy", F.lit(True))
+    heavy_values = lookup.join(F.broadcast(marks.select(*keys)), keys, "inner").select(
+        *keys, *[F.col(v).alias(f"_h_{v}") for v in values]
+    )
+    heavy_side = marks.join(heavy_values, keys, "left")
+    tagged = big.join(F.broadcast(heavy_side), keys, "left")
+    spread = F.col("_heavy").isNotNull()
     for k in keys:
-        any_null = any_null | F.col(k).isNull()
-    on_broadcast = F.col("_heavy").isNotNull() | any_null
-    hot = tagged.where(on_broadcast).drop("_heavy").join(F.broadcast(heavy_lookup), keys, "left")
-    cold = tagged.where(~on_broadcast).drop("_heavy").join(lookup, keys, "left")
-    return hot.unionByName(cold)
+        spread = spread | F.col(k).isNull()
+    salted = tagged.withColumn(
+        "_salt", F.when(spread, (F.rand(17) * salt_buckets).cast("int") + 1).otherwise(0)
+    )
+    joined = salted.join(lookup.withColumn("_salt", F.lit(0)), keys + ["_salt"], "left")
+    return joined.select(
+        *big.columns,
+        *[F.when(F.col("_heavy"), F.col(f"_h_{v}")).otherwise(F.col(v)).alias(v) for v in values],
+    )
