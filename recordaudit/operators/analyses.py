@@ -110,17 +110,23 @@ def salary_zscores(records: DataFrame, threshold: float = 2.0) -> DataFrame:
     )
 
 
-def sorted_id_lists(
-    rows: DataFrame, key: str | list[str], id_col: str, prefix_len: int = 6
-) -> DataFrame:
+PIECE_SUFFIX = 4
+
+
+def sorted_id_lists(rows: DataFrame, key: str | list[str], id_col: str) -> DataFrame:
     """Per key: row count and the ids of its rows sorted by code point, joined with ', '.
 
     The ids of one key are first sorted in pieces grouped by (key, id prefix),
-    so a key held by a large share of rows is sorted by many tasks; a prefix
-    order is the id order, so the pieces only need concatenating in prefix order.
+    so a key held by a large share of rows is sorted by many tasks. Every
+    prefix has the same length, the longest id's length less four, so the
+    order of prefixes is the order of ids and the pieces only need
+    concatenating in prefix order (a piece holds ids that differ in their
+    last four characters at most).
     """
     keys = [key] if isinstance(key, str) else list(key)
-    prefix = F.substring(F.col(id_col), 1, prefix_len)
+    longest = rows.select(F.max(F.char_length(id_col))).scalar()
+    prefix_len = F.greatest(longest - PIECE_SUFFIX, F.lit(1))
+    prefix = F.substring(F.col(id_col), F.lit(1), prefix_len)
     pieces = rows.groupBy(*keys, prefix.alias("_prefix")).agg(
         F.count("*").alias("_n"),
         F.array_join(F.array_sort(F.collect_list(id_col)), ", ").alias("_ids"),

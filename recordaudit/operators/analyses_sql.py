@@ -40,10 +40,10 @@ st AS (
 ),
 z AS (
   SELECT p.employee_id, p.full_name, p.department, p.salary,
-    {half_up('st.cents', 'st.n * 100', 2)} AS avg_salary,
-    round(abs(p.salary::DOUBLE - st.cents::DOUBLE / (st.n * 100)::DOUBLE)
-      / CASE WHEN st.s = 0 THEN NULL ELSE st.s END, 2) AS z_score
-  FROM p CROSS JOIN st
+    {half_up('(SELECT cents FROM st)', '(SELECT n FROM st) * 100', 2)} AS avg_salary,
+    round(abs(p.salary::DOUBLE - (SELECT cents::DOUBLE / (n * 100)::DOUBLE FROM st))
+      / (SELECT CASE WHEN s = 0 THEN NULL ELSE s END FROM st), 2) AS z_score
+  FROM p
 )
 SELECT * FROM z WHERE z_score > 2 ORDER BY z_score DESC"""
 
@@ -140,6 +140,7 @@ SALARY_ABOVE_MULTIPLE_SQL = """WITH st AS (
   SELECT sum((salary * 100)::HUGEINT) AS cents, count(*) AS n
   FROM staff_records WHERE salary > 0
 )
-SELECT r.employee_id, r.full_name, r.salary, st.cents::DOUBLE / (st.n * 100)::DOUBLE AS avg_salary
-FROM staff_records r CROSS JOIN st
-WHERE (r.salary * 100)::HUGEINT * st.n > 2 * st.cents"""
+SELECT r.employee_id, r.full_name, r.salary,
+  (SELECT cents::DOUBLE / (n * 100)::DOUBLE FROM st) AS avg_salary
+FROM staff_records r
+WHERE (r.salary * 100)::HUGEINT * (SELECT n FROM st) > 2 * (SELECT cents FROM st)"""

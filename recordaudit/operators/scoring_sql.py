@@ -27,10 +27,10 @@ flagged AS (
     coalesce(r.phone, '') = '' AS missing_phone,
     coalesce(r.pan_number, '') = '' AS missing_pan,
     coalesce(e.n >= 2, false) AS duplicate_email,
-    coalesce(r.salary > 0 AND abs(r.salary::DOUBLE - st.m) > 3 * st.s, false) AS salary_outlier
+    coalesce(r.salary > 0 AND abs(r.salary::DOUBLE - (SELECT m FROM audit_stats))
+        > 3 * (SELECT s FROM audit_stats), false) AS salary_outlier
   FROM staff_records r
   LEFT JOIN email_counts e ON r.email = e.email
-  CROSS JOIN audit_stats st
 ),
 scored AS (
   SELECT *,
@@ -75,29 +75,29 @@ w AS (
 ),
 s AS (
   SELECT a.employee_id,
-    (CASE WHEN a.missing_email THEN coalesce(w.missing_email, 0) ELSE 0 END
-     + CASE WHEN a.invalid_email THEN coalesce(w.invalid_email, 0) ELSE 0 END
-     + CASE WHEN a.missing_salary THEN coalesce(w.missing_salary, 0) ELSE 0 END
-     + CASE WHEN a.negative_salary THEN coalesce(w.negative_salary, 0) ELSE 0 END
-     + CASE WHEN a.missing_dept THEN coalesce(w.missing_dept, 0) ELSE 0 END
-     + CASE WHEN a.underage_risk THEN coalesce(w.underage_risk, 0) ELSE 0 END
-     + CASE WHEN a.missing_dob THEN coalesce(w.missing_dob, 0) ELSE 0 END
-     + CASE WHEN a.missing_phone THEN coalesce(w.missing_phone, 0) ELSE 0 END
-     + CASE WHEN a.missing_pan THEN coalesce(w.missing_pan, 0) ELSE 0 END
-     + CASE WHEN a.duplicate_email THEN coalesce(w.duplicate_email, 0) ELSE 0 END
-     + CASE WHEN a.salary_outlier THEN coalesce(w.salary_outlier, 0) ELSE 0 END)::INTEGER AS risk_score,
-    ((a.missing_email AND w.missing_email IS NOT NULL)::INT
-     + (a.invalid_email AND w.invalid_email IS NOT NULL)::INT
-     + (a.missing_salary AND w.missing_salary IS NOT NULL)::INT
-     + (a.negative_salary AND w.negative_salary IS NOT NULL)::INT
-     + (a.missing_dept AND w.missing_dept IS NOT NULL)::INT
-     + (a.underage_risk AND w.underage_risk IS NOT NULL)::INT
-     + (a.missing_dob AND w.missing_dob IS NOT NULL)::INT
-     + (a.missing_phone AND w.missing_phone IS NOT NULL)::INT
-     + (a.missing_pan AND w.missing_pan IS NOT NULL)::INT
-     + (a.duplicate_email AND w.duplicate_email IS NOT NULL)::INT
-     + (a.salary_outlier AND w.salary_outlier IS NOT NULL)::INT)::INTEGER AS total_issues
-  FROM audited a CROSS JOIN w
+    (CASE WHEN a.missing_email THEN coalesce((SELECT missing_email FROM w), 0) ELSE 0 END
+     + CASE WHEN a.invalid_email THEN coalesce((SELECT invalid_email FROM w), 0) ELSE 0 END
+     + CASE WHEN a.missing_salary THEN coalesce((SELECT missing_salary FROM w), 0) ELSE 0 END
+     + CASE WHEN a.negative_salary THEN coalesce((SELECT negative_salary FROM w), 0) ELSE 0 END
+     + CASE WHEN a.missing_dept THEN coalesce((SELECT missing_dept FROM w), 0) ELSE 0 END
+     + CASE WHEN a.underage_risk THEN coalesce((SELECT underage_risk FROM w), 0) ELSE 0 END
+     + CASE WHEN a.missing_dob THEN coalesce((SELECT missing_dob FROM w), 0) ELSE 0 END
+     + CASE WHEN a.missing_phone THEN coalesce((SELECT missing_phone FROM w), 0) ELSE 0 END
+     + CASE WHEN a.missing_pan THEN coalesce((SELECT missing_pan FROM w), 0) ELSE 0 END
+     + CASE WHEN a.duplicate_email THEN coalesce((SELECT duplicate_email FROM w), 0) ELSE 0 END
+     + CASE WHEN a.salary_outlier THEN coalesce((SELECT salary_outlier FROM w), 0) ELSE 0 END)::INTEGER AS risk_score,
+    ((a.missing_email AND (SELECT missing_email FROM w) IS NOT NULL)::INT
+     + (a.invalid_email AND (SELECT invalid_email FROM w) IS NOT NULL)::INT
+     + (a.missing_salary AND (SELECT missing_salary FROM w) IS NOT NULL)::INT
+     + (a.negative_salary AND (SELECT negative_salary FROM w) IS NOT NULL)::INT
+     + (a.missing_dept AND (SELECT missing_dept FROM w) IS NOT NULL)::INT
+     + (a.underage_risk AND (SELECT underage_risk FROM w) IS NOT NULL)::INT
+     + (a.missing_dob AND (SELECT missing_dob FROM w) IS NOT NULL)::INT
+     + (a.missing_phone AND (SELECT missing_phone FROM w) IS NOT NULL)::INT
+     + (a.missing_pan AND (SELECT missing_pan FROM w) IS NOT NULL)::INT
+     + (a.duplicate_email AND (SELECT duplicate_email FROM w) IS NOT NULL)::INT
+     + (a.salary_outlier AND (SELECT salary_outlier FROM w) IS NOT NULL)::INT)::INTEGER AS total_issues
+  FROM audited a
 )
 SELECT employee_id, risk_score,
   CASE WHEN risk_score >= 7 THEN 'HIGH' WHEN risk_score >= 3 THEN 'MEDIUM'

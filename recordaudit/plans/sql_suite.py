@@ -73,20 +73,24 @@ AUDIT_QUERIES = {
       FROM {db}.employees WHERE age < 18 ORDER BY age""",
     "salary_zscores": """
       WITH p AS (SELECT * FROM {db}.employees WHERE salary > 0),
-      st AS (SELECT sum(salary) / CAST(count(*) AS DECIMAL(20,0)) AS m,
-                    stddev_pop(CAST(salary AS DOUBLE)) AS s FROM p),
       z AS (
-        SELECT p.employee_id, p.full_name, p.department, p.salary,
-          CAST(round(st.m, 2) AS DOUBLE) AS avg_salary,
-          round(try_divide(abs(CAST(p.salary AS DOUBLE) - CAST(st.m AS DOUBLE)), st.s), 2) AS z_score
-        FROM p, st
+        SELECT employee_id, full_name, department, salary,
+          CAST(round((SELECT sum(salary) / CAST(count(*) AS DECIMAL(20,0)) FROM p), 2) AS DOUBLE)
+            AS avg_salary,
+          round(try_divide(
+            abs(CAST(salary AS DOUBLE)
+                - CAST((SELECT sum(salary) / CAST(count(*) AS DECIMAL(20,0)) FROM p) AS DOUBLE)),
+            (SELECT stddev_pop(CAST(salary AS DOUBLE)) FROM p)), 2) AS z_score
+        FROM p
       )
       SELECT * FROM z WHERE z_score > 2 ORDER BY z_score DESC""",
     "duplicate_email_groups": """
       WITH pieces AS (
-        SELECT email, substring(employee_id, 1, 6) AS prefix, count(*) AS n,
-          array_join(array_sort(collect_list(employee_id)), ', ') AS ids
-        FROM {db}.employees WHERE email <> '' GROUP BY email, substring(employee_id, 1, 6)
+        SELECT email,
+          substring(employee_id, 1,
+            (SELECT greatest(max(char_length(employee_id)) - 4, 1) FROM {db}.employees)) AS prefix,
+          count(*) AS n, array_join(array_sort(collect_list(employee_id)), ', ') AS ids
+        FROM {db}.employees WHERE email <> '' GROUP BY 1, 2
       )
       SELECT email, sum(n) AS duplicate_count,
         array_join(transform(array_sort(collect_list(struct(prefix, ids))), x -> x.ids), ', ')
