@@ -16,6 +16,7 @@ from recordaudit.operators import (
     history,
     identity,
     profile,
+    quality,
     reports,
 )
 from recordaudit.operators.scoring import audit, score_with_rule_table
@@ -254,3 +255,18 @@ def extract_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def out_of_order_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extracts.out_of_order_files(staff_extract_lines(spark, tables_dir))
+
+
+def age_birth_date_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose stored age disagrees with their birth date as of today."""
+    return quality.age_birth_date_mismatch(staff_records(spark, tables_dir))
+
+
+def future_join_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that joined after today."""
+    return quality.future_join_dates(staff_records(spark, tables_dir))
+
+
+def category_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Department, gender and status values that differ only by case or surrounding spaces."""
+    return quality.category_spelling_variants(staff_records(spark, tables_dir))

@@ -12,6 +12,7 @@ from recordaudit.operators import (
     history_sql,
     identity_sql,
     profile_sql,
+    quality_sql,
     reports_sql,
     scoring_sql,
 )
@@ -70,6 +71,9 @@ CASES = {
     "type_violations": (jobs.type_violations, extracts_sql.TYPE_VIOLATIONS_SQL, False),
     "extract_file_summary": (jobs.extract_file_summary, extracts_sql.EXTRACT_FILE_SUMMARY_SQL, False),
     "out_of_order_files": (jobs.out_of_order_files, extracts_sql.OUT_OF_ORDER_FILES_SQL, False),
+    "age_birth_date_mismatch": (jobs.age_birth_date_mismatch, quality_sql.AGE_BIRTH_DATE_MISMATCH_SQL, False),
+    "future_join_dates": (jobs.future_join_dates, quality_sql.FUTURE_JOIN_DATES_SQL, False),
+    "category_spelling_variants": (jobs.category_spelling_variants, quality_sql.CATEGORY_SPELLING_VARIANTS_SQL, False),
     "extract_ingest": (ingest.extract_ingest, extracts_sql.EXTRACT_INGEST_SQL, False),
     "employee_master_upsert": (ingest.employee_master_upsert, extracts_sql.EMPLOYEE_MASTER_UPSERT_SQL, False),
 }
