@@ -146,6 +146,15 @@ SUITE_SCHEMA = T.StructType(
 )
 
 
+def create_audit_tables(spark: SparkSession, db: str, location: str) -> None:
+    """Create the database and (re)create its employee and audit results tables."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
+    spark.sql(f"DROP TABLE IF EXISTS {db}.employees")
+    spark.sql(f"DROP TABLE IF EXISTS {db}.audit_results")
+    spark.sql(EMPLOYEES_DDL.format(db=db))
+    spark.sql(RESULTS_DDL.format(db=db))
+
+
 def run_sql_suite(
     spark: SparkSession,
     employee_csv: str,
@@ -156,11 +165,7 @@ def run_sql_suite(
 ) -> tuple[str, dict[str, DataFrame]]:
     """Create the tables, load the CSV, store results; return the database and the twelve queries."""
     db = database or f"hr_audit_{uuid.uuid4().hex[:8]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
-    spark.sql(f"DROP TABLE IF EXISTS {db}.employees")
-    spark.sql(f"DROP TABLE IF EXISTS {db}.audit_results")
-    spark.sql(EMPLOYEES_DDL.format(db=db))
-    spark.sql(RESULTS_DDL.format(db=db))
+    create_audit_tables(spark, db, location)
     loaded = read_csv(spark, employee_csv).withColumn("record_key", F.monotonically_increasing_id())
     loaded.select("record_key", *EMPLOYEE_COLUMNS).write.insertInto(f"{db}.employees")
     employees = spark.table(f"{db}.employees")
