@@ -16,7 +16,7 @@ from recordaudit.operators import (
     reports_sql,
     scoring_sql,
 )
-from recordaudit.plans import ingest, jobs
+from recordaudit.plans import exports, exports_sql, ingest, jobs
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -74,6 +74,7 @@ CASES = {
     "age_birth_date_mismatch": (jobs.age_birth_date_mismatch, quality_sql.AGE_BIRTH_DATE_MISMATCH_SQL, False),
     "future_join_dates": (jobs.future_join_dates, quality_sql.FUTURE_JOIN_DATES_SQL, False),
     "category_spelling_variants": (jobs.category_spelling_variants, quality_sql.CATEGORY_SPELLING_VARIANTS_SQL, False),
+    "csv_export": (exports.csv_export, exports_sql.CSV_EXPORT_SQL, False),
     "extract_ingest": (ingest.extract_ingest, extracts_sql.EXTRACT_INGEST_SQL, False),
     "employee_master_upsert": (ingest.employee_master_upsert, extracts_sql.EMPLOYEE_MASTER_UPSERT_SQL, False),
 }
