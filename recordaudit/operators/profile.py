@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordaudit.functions.text import is_blank
 from recordaudit.schema import RISK_LEVELS
 
 

@@ -61,15 +61,14 @@ def audit(records: DataFrame, heavy_fraction: float = DEFAULT_HEAVY_FRACTION) ->
 def score_with_rule_table(flagged: DataFrame, rules: DataFrame) -> DataFrame:
     """Score flagged rows with the weights of a rule table (rule_name, weight).
 
-    Each flag's weight is a scalar subquery over the rule table (Catalyst
-    merges them into one small aggregate), so no join touches the records.
-    A flag without a rule row adds nothing and is not counted as an issue;
-    rule rows naming no flag are ignored.
+    The rule table is pivoted to one row of weights per flag; each weight is
+    a scalar subquery over that row (Catalyst merges them into one small
+    aggregate), so no join touches the records. A flag without a rule row
+    adds nothing and is not counted as an issue; rule rows naming no flag
+    are ignored.
     """
-    weights = {
-        f: rules.where(F.col("rule_name") == f).select(F.sum("weight")).scalar()
-        for f in FLAG_COLUMNS
-    }
+    pivoted = rules.groupBy().pivot("rule_name", FLAG_COLUMNS).agg(F.sum("weight"))
+    weights = {f: pivoted.select(f).scalar() for f in FLAG_COLUMNS}
     score = F.lit(0)
     issues = F.lit(0)
     for f, w in weights.items():

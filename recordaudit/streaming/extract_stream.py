@@ -21,7 +21,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordaudit.operators.extracts import extract_line_checks, typed_lines
