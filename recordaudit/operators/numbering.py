@@ -6,20 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from recordaudit.session import shared_folder
+
 
 def number_by_key(df: DataFrame, key: str, partitions: int | None = None, name: str = "n") -> DataFrame:
     """Add ``name`` = 1, 2, ... in ascending ``key`` order (keys must be distinct).
 
     Range partitioning sorts the keys across tasks; each task numbers its own
     rows, and the offsets come from the per-partition counts, a table with
-    one row per partition.
+    one row per partition. The range-partitioned keys are checkpointed
+    first: range bounds come from a sample, so both uses must read the same
+    materialised partitions.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_folder(spark)
     ranged = (
         df.repartitionByRange(parts, key)
         .sortWithinPartitions(key)
         .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
     )
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(key))

@@ -44,9 +44,14 @@ def lookup_join(
     proven size bound (see ``heavy_keys``). One broadcast join marks the rows
     of heavy keys and attaches their lookup values; then a single shuffle
     join on (key, salt) serves every other row. Heavy rows, and rows with a
-    null key, get a random salt in 1..salt_buckets that matches nothing on
-    the lookup side, so they spread over many tasks instead of one; the
-    lookup keeps salt 0. ``big`` is scanned once.
+    null key, get a salt in 1..salt_buckets that matches nothing on the
+    lookup side, so they spread over many tasks instead of one; the lookup
+    keeps salt 0. ``big`` is scanned once.
+
+    The salt hashes the whole row together with its input partition index:
+    a retried task sends every row where the first attempt sent it, and
+    identical copies of a row spread as widely as the input partitions that
+    hold them.
     """
     keys = list(keys)
     values = [c for c in lookup.columns if c not in keys]
@@ -59,8 +64,9 @@ def lookup_join(
     spread = F.col("_heavy").isNotNull()
     for k in keys:
         spread = spread | F.col(k).isNull()
+    row_hash = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in big.columns])
     salted = tagged.withColumn(
-        "_salt", F.when(spread, (F.rand(17) * salt_buckets).cast("int") + 1).otherwise(0)
+        "_salt", F.when(spread, F.pmod(row_hash, F.lit(salt_buckets)).cast("int") + 1).otherwise(0)
     )
     joined = salted.join(lookup.withColumn("_salt", F.lit(0)), keys + ["_salt"], "left")
     return joined.select(
