@@ -1,14 +1,16 @@
 """The line registry: every extract line once, as first delivered, with its check result.
 
-Stored as Parquet partitioned by a hash bucket of (extract_id, line_no).
-Merging a batch of lines rewrites only the buckets the batch touches, and a
-merge keeps per line the delivery with the earliest received_at, so merging
-the same lines again, in any order or split, leaves the same registry. The
-typed table of accepted lines and the quarantine of rejected lines are
-derived from it bucket by bucket.
-
-Size the number of buckets so that one bucket of the registry is a
-comfortable task (about 1 GB); each merge writes one file per touched bucket.
+Stored as Parquet partitioned by a hash bucket of extract_id, so all lines
+of a file, and every redelivery of it, share one bucket. Merging a batch of
+lines rewrites only the buckets of the files in the batch, and a merge keeps
+per line the delivery with the earliest received_at, so merging the same
+lines again, in any order or split, leaves the same registry. The typed table
+of accepted lines and the quarantine of rejected lines are derived from it
+bucket by bucket.
+
+Size the number of buckets so that a stream's batch touches a small share of
+the registry. Lines are merged and written by many tasks per bucket, so a
+very large file does not make one task write its whole bucket.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ DEFAULT_BUCKETS = 32
 
 
 def bucket_of(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("extract_id", "line_no"), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64("extract_id"), F.lit(buckets)).cast("int")
 
 
 def registry_schema(spark: SparkSession):
@@ -79,7 +81,7 @@ def merge_lines(
     )
     touched = new.select("bucket").distinct()
     old = read_registry(spark, folder).join(F.broadcast(touched), "bucket", "left_semi")
-    merged = first_deliveries(old.unionByName(new)).repartition("bucket").checkpoint()
+    merged = first_deliveries(old.unionByName(new)).checkpoint()
     with _DynamicOverwrite(spark):
         merged.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(folder, "registry"))
         typed_lines(merged).withColumn("bucket", bucket_of(buckets)).write.mode("overwrite").partitionBy(

@@ -10,7 +10,7 @@ replayed after a restart all end in the same registry. The master is the
 stored master with each employee replaced by its current version among the
 accepted lines of the registry (latest extract_date, line_no, extract_id).
 
-The registry is partitioned by a hash bucket of (extract_id, line_no); a
+The registry is partitioned by a hash bucket of extract_id; a
 batch rewrites only the buckets it touches. Progress is kept in the query's
 checkpoint folder, so a restarted query resumes with the next unprocessed
 file. The registry lives in ``sources.line_registry``.
