@@ -9,8 +9,10 @@ of accepted lines and the quarantine of rejected lines are derived from it
 bucket by bucket.
 
 Size the number of buckets so that a stream's batch touches a small share of
-the registry. Lines are merged and written by many tasks per bucket, so a
-very large file does not make one task write its whole bucket.
+the registry. Merged lines are rebalanced by bucket before they are written:
+adaptive execution gathers each bucket into few files and splits a bucket
+that is too large for one task, so a very large file does not make one task
+write its whole bucket.
 """
 
 from __future__ import annotations
@@ -81,7 +83,7 @@ def merge_lines(
     )
     touched = new.select("bucket").distinct()
     old = read_registry(spark, folder).join(F.broadcast(touched), "bucket", "left_semi")
-    merged = first_deliveries(old.unionByName(new)).checkpoint()
+    merged = first_deliveries(old.unionByName(new)).hint("rebalance", "bucket").checkpoint()
     with _DynamicOverwrite(spark):
         merged.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(folder, "registry"))
         typed_lines(merged).withColumn("bucket", bucket_of(buckets)).write.mode("overwrite").partitionBy(
