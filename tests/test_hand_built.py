@@ -5,11 +5,9 @@ All names, ids and values here are made up for the tests.
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
-from recordaudit.operators.extracts import accepted_lines, type_violations
+from recordaudit.operators.extracts import accepted_lines, out_of_order_files, type_violations
 from recordaudit.operators.hierarchy import reporting_chain_depth
-from recordaudit.operators.extracts import out_of_order_files
 from recordaudit.schema import EMPLOYEE_COLUMNS, EMPLOYEE_SCHEMA, EXTRACT_SCHEMA
 
 
