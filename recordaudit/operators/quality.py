@@ -63,3 +63,34 @@ def category_spelling_variants(records: DataFrame, columns: tuple[str, ...] = VA
         F.array_join(F.array_sort(F.collect_list("value")), " | ").alias("variants"),
     )
     return grouped.where(F.col("spellings") >= 2)
+
+
+# Expected written forms of identifiers: tax id (PAN) is five capital letters,
+# four digits and a capital letter; a phone number is ten digits.
+PAN_FORM = r"^[A-Z]{5}[0-9]{4}[A-Z]$"
+PHONE_FORM = r"^[0-9]{10}$"
+
+
+def identifier_format_violations(records: DataFrame) -> DataFrame:
+    """Present tax ids and phone numbers that are not written in their expected form.
+
+    One row per offending value (a row can offend twice), with the column and
+    the raw value; blank values are left to the missing-value checks.
+    """
+    checks = F.array(
+        F.struct(
+            F.lit("pan_number").alias("column_name"),
+            F.col("pan_number").alias("value"),
+            (~F.col("pan_number").rlike(PAN_FORM)).alias("bad"),
+        ),
+        F.struct(
+            F.lit("phone").alias("column_name"),
+            F.col("phone").alias("value"),
+            (~F.col("phone").rlike(PHONE_FORM)).alias("bad"),
+        ),
+    )
+    return (
+        records.select("employee_id", F.explode(checks).alias("c"))
+        .where((F.col("c.value") != "") & F.col("c.bad"))
+        .select("employee_id", "c.column_name", "c.value")
+    )

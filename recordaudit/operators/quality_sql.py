@@ -1,5 +1,7 @@
 """DuckDB statements of the further record checks."""
 
+from recordaudit.operators.quality import PAN_FORM, PHONE_FORM
+
 AGE_BIRTH_DATE_MISMATCH_SQL = """WITH a AS (
   SELECT employee_id, full_name, age, date_of_birth,
     (year(current_date) - year(date_of_birth)
@@ -23,3 +25,9 @@ d AS (SELECT column_name, value, count(*) AS n FROM s WHERE value IS NOT NULL GR
 SELECT column_name, lower(trim(value)) AS normalized, count(*)::BIGINT AS spellings,
   sum(n)::BIGINT AS rows, string_agg(value, ' | ' ORDER BY value) AS variants
 FROM d GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+IDENTIFIER_FORMAT_VIOLATIONS_SQL = f"""SELECT employee_id, 'pan_number' AS column_name, pan_number AS value
+FROM staff_records WHERE pan_number <> '' AND NOT regexp_matches(pan_number, '{PAN_FORM}')
+UNION ALL
+SELECT employee_id, 'phone', phone FROM staff_records
+WHERE phone <> '' AND NOT regexp_matches(phone, '{PHONE_FORM}')"""

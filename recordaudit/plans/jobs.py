@@ -324,3 +324,8 @@ def future_join_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Department, gender and status values that differ only by case or surrounding spaces."""
     return quality.category_spelling_variants(staff_records(spark, tables_dir))
+
+
+def identifier_format_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tax ids and phone numbers not written in their expected form."""
+    return quality.identifier_format_violations(staff_records(spark, tables_dir))
