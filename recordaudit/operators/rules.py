@@ -113,7 +113,10 @@ def with_duplicate_flag(
     """
     counts = records.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_n"))
     repeated = counts.where(F.col("_n") >= 2).select(column, F.lit(True).alias(flag))
-    heavy = heavy_keys(counts, [column], "_n", heavy_fraction)
+    # The non-null count is a scalar over the records themselves, so Catalyst
+    # can merge it with the salary statistics into one aggregate.
+    total = records.select(F.count(column)).scalar()
+    heavy = heavy_keys(counts, [column], "_n", heavy_fraction, total)
     joined = lookup_join(records, repeated, [column], heavy)
     return joined.withColumn(flag, never_null(F.col(flag)))
 

@@ -18,13 +18,18 @@ from pyspark.sql import functions as F
 DEFAULT_HEAVY_FRACTION = 1e-4
 
 
-def heavy_keys(counts: DataFrame, keys: Sequence[str], count_col: str, fraction: float) -> DataFrame:
+def heavy_keys(
+    counts: DataFrame, keys: Sequence[str], count_col: str, fraction: float, total=None
+) -> DataFrame:
     """Keys whose count is above ``fraction`` of the summed counts.
 
     At most ``1 / fraction`` keys qualify, which bounds the size of the result
-    and makes it safe to broadcast.
+    and makes it safe to broadcast. ``total`` may give the summed counts as a
+    scalar column computed elsewhere (it then can share an aggregate with
+    other statistics of the same table).
     """
-    total = counts.select(F.sum(count_col)).scalar()
+    if total is None:
+        total = counts.select(F.sum(count_col)).scalar()
     return counts.where(F.col(count_col) > F.lit(fraction) * total).select(*keys)
 
 
