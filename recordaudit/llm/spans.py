@@ -40,9 +40,10 @@ def written(spans: Column) -> Column:
 def span_report(found: DataFrame, kinds: Sequence[str], id_col: str = "doc_id", spans_col: str = "spans") -> DataFrame:
     """Per row: base spans counted by kind, a SHA-256 over all of them, and every span written out."""
     spans = F.col(spans_col)
-    counts = [
-        F.size(F.filter(spans, lambda s, kind=kind: s["base"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
-        for kind in kinds
-    ]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["base"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in kinds]
     base = written(F.filter(spans, lambda s: s["base"]))
     return found.select(id_col, *counts, F.sha2(base, 256).alias("base_sha256"), written(spans).alias("spans"))
