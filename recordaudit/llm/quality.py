@@ -110,16 +110,21 @@ def fit(texts: list[str | None], labels: np.ndarray, seed: int = 7) -> np.ndarra
     return model
 
 
-def fit_on(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", id_col: str = "doc_id") -> np.ndarray:
-    """Fit a model on at most ``TRAINING_ROWS`` labelled rows, in one task."""
+def fit_on(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "quality", id_col: str = "doc_id") -> np.ndarray:
+    """Fit a model on at most ``TRAINING_ROWS`` rows of ``labels`` (one for each id), in one task.
+
+    The rows are drawn from the labels alone, so only their texts are fetched,
+    through a broadcast of that bounded draw.
+    """
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [r for b in batches for r in b.to_pylist()]
+        rows = sorted((r for b in batches for r in b.to_pylist()), key=lambda r: r["draw"])
         model = fit([r["text"] for r in rows], np.array([r["label"] for r in rows], float))
         yield pa.RecordBatch.from_arrays([pa.array([model.astype("<f4").tobytes()])], ["model"])
 
-    rows = labelled.where(F.col(label_col).isin(0, 1)).select(F.xxhash64(id_col).alias("draw"), F.col(text_col).alias("text"), F.col(label_col).alias("label"))
-    sample = rows.orderBy("draw").limit(TRAINING_ROWS).select("text", "label")
+    labelled = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).alias("label"), F.xxhash64(id_col).alias("draw"))
+    drawn = F.broadcast(labelled.orderBy("draw", id_col).limit(TRAINING_ROWS))
+    sample = docs.select(id_col, F.col(text_col).alias("text")).join(drawn, id_col).select("text", "label", "draw")
     fitted = sample.coalesce(1).mapInArrow(train, "model binary").collect()
     model = np.frombuffer(fitted[0].model, "<f4").reshape(WIDTH, -1) if fitted else fit([], np.empty(0))
     return model.astype(np.float64)
@@ -141,15 +146,14 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(4)) == 2
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents outside the held-out quarter."""
-    labels = labels.where(~held_out()).select("doc_id", "quality")
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+def training_labels(labels: DataFrame) -> DataFrame:
+    """Labels outside the held-out quarter."""
+    return labels.where(~held_out()).select("doc_id", "quality")
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, whether its label was held out, and the verdict at ``KEEP_SCORE``."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    model = fit_on(training_rows(docs, read_table(spark, tables_dir, "labels")))
+    model = fit_on(docs, training_labels(read_table(spark, tables_dir, "labels")))
     scored = docs.select("doc_id", held_out().alias("held_out"), quality_score(spark, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int"))

@@ -41,7 +41,7 @@ from recordaudit.sources.tables import read_table
 LENGTH = 100
 GRAM = 32
 #: Segments of one anchor that a task compares; more are dealt to several tasks.
-TASK_SEGMENTS = 20_000
+TASK_SEGMENTS = 1_000
 #: Bytes that are suffix-sorted together (a group of segments is never parted).
 SORT_BYTES = 1 << 20
 SEGMENT_SCHEMA = "anchor long, content long, doc_id long, start int, windows int, copy boolean, unsure boolean"

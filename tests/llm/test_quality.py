@@ -24,6 +24,6 @@ def test_held_out_accuracy(spark, data_root):
 
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "a b"), (3, "a b")], "doc_id long, text string")
-    model = quality.fit_on(docs.withColumn("quality", quality.F.lit(1)).limit(0))
+    model = quality.fit_on(docs, docs.select("doc_id", quality.F.lit(1).alias("quality")).limit(0))
     scores = [r[0] for r in docs.select(quality.quality_score(spark, model)).collect()]
     assert scores == [0.5] * 4
