@@ -18,7 +18,7 @@ from recordaudit.sources.tables import read_table
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier scores below its threshold."""
-    model = quality.fit_on(quality.training_rows(docs, read_table(spark, tables_dir, "labels")))
+    model = quality.fit_on(docs, quality.training_labels(read_table(spark, tables_dir, "labels")))
     return docs.where(quality.quality_score(spark, model) >= quality.KEEP_SCORE)
 
 
