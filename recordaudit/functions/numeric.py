@@ -35,12 +35,3 @@ def exact_ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(
         denominator != 0, numerator.cast("decimal(20,0)") / denominator.cast("decimal(20,0)")
     )
-
-
-def round_half_even(c: Column, places: int) -> Column:
-    return F.bround(c, places).cast("double")
-
-
-def round_half_up(c: Column, places: int) -> Column:
-    """Half away from zero, as decimal rounding does."""
-    return F.round(c, places).cast("double")

@@ -17,9 +17,9 @@ from recordaudit.operators.rules import ROW_LEVEL_FLAGS, WEIGHTS, row_flags
 from recordaudit.schema import DATE_COLUMNS, EMPLOYEE_COLUMNS, TEXT_LIMITS
 
 # Accepted written forms of the typed fields.
-AGE_FORM = r"^-?[0-9]+(\.0)?$"
-SALARY_FORM = r"^-?[0-9]{1,10}(\.[0-9]{1,2})?$"
-DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+AGE_FORM = r"^-?[0-9]+(\.0)?\z"
+SALARY_FORM = r"^-?[0-9]{1,10}(\.[0-9]{1,2})?\z"
+DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 LINE_KEY = ["extract_id", "line_no"]
 

@@ -31,7 +31,6 @@ def manager_risk_exposure(audited: DataFrame) -> DataFrame:
 def reporting_chain_depth(
     records: DataFrame,
     heavy_fraction: float = DEFAULT_HEAVY_FRACTION,
-    max_levels: int | None = None,
 ) -> DataFrame:
     """Management levels above every distinct employee_id; ids that reach no top are cycles.
 
@@ -65,7 +64,7 @@ def reporting_chain_depth(
     counts = edges.groupBy("manager_id").agg(F.count("*").alias("_n"))
     heavy = heavy_keys(counts, ["manager_id"], "_n", heavy_fraction).checkpoint()
     level = 0
-    while max_levels is None or level < max_levels:
+    while True:
         level += 1
         parents = frontier.select(F.col("employee_id").alias("manager_id"), F.lit(True).alias("_hit"))
         children = (

@@ -41,10 +41,6 @@ def current_versions(typed_lines: DataFrame) -> DataFrame:
     )
 
 
-def merge_versions(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per employee the larger of two sets of versions (both shaped as ``current_versions``)."""
-    return old.unionByName(new).groupBy("employee_id").agg(F.max("v").alias("v"))
-
 
 def apply_versions(
     master: DataFrame, versions: DataFrame, heavy_fraction: float = DEFAULT_HEAVY_FRACTION

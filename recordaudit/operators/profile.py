@@ -36,6 +36,14 @@ def stacked_values(records: DataFrame) -> DataFrame:
     ).select("v.*")
 
 
+def _for_every_column(records: DataFrame, profile: DataFrame) -> DataFrame:
+    """The profile with a row of zero counts for each column that has no values (an empty table)."""
+    names = F.array(*[F.lit(c) for c in records.columns])
+    columns = records.sparkSession.range(1).select(F.explode(names).alias("column_name"))
+    counts = [c for c in profile.columns if c not in ("column_name", "max_chars")]
+    return columns.join(profile, "column_name", "left").fillna(0, counts)
+
+
 def column_profile(records: DataFrame) -> DataFrame:
     """Per column: non-null values, '' values, exact distinct values, longest text.
 
@@ -48,7 +56,7 @@ def column_profile(records: DataFrame) -> DataFrame:
         F.count("*").alias("n")
     )
     present = F.col("value").isNotNull()
-    return values.groupBy("column_name").agg(
+    profile = values.groupBy("column_name").agg(
         F.coalesce(F.sum(F.when(present, F.col("n"))), F.lit(0)).cast("long").alias("non_null"),
         F.coalesce(F.sum(F.when(F.col("is_text") & (F.col("value") == ""), F.col("n"))), F.lit(0))
         .cast("long")
@@ -56,6 +64,7 @@ def column_profile(records: DataFrame) -> DataFrame:
         F.count("value").alias("distinct_values"),
         F.max(F.when(F.col("is_text"), F.char_length("value"))).cast("int").alias("max_chars"),
     )
+    return _for_every_column(records, profile)
 
 
 def approx_column_profile(records: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -67,11 +76,12 @@ def approx_column_profile(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     a wide margin.
     """
     stacked = stacked_values(records)
-    return stacked.groupBy("column_name").agg(
+    profile = stacked.groupBy("column_name").agg(
         F.count("value").alias("non_null"),
         F.count_if(F.col("is_text") & (F.col("value") == "")).alias("empty"),
         F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate"),
     )
+    return _for_every_column(records, profile)
 
 
 def approx_distinct_emails(records: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -105,14 +115,25 @@ def approx_salary_quantiles(records: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
+def with_row_key(records: DataFrame) -> DataFrame:
+    """Rows of a Parquet table with a ``row_key`` from their place in their file."""
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    return records.withColumn("row_key", place)
+
+
 def sampled_risk_shares(audited: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Share of sampled rows per risk level; each row enters independently with probability f.
 
-    The audit (including its whole-table checks) runs on every row first; the
-    Bernoulli sample is taken from the scored rows, and all four levels are
-    reported with zeros kept.
+    The whole-table checks need every row; the sample is taken from the scored
+    rows, and all four levels are reported with zeros kept. If the rows carry a
+    ``row_key`` (see ``with_row_key``), it decides together with the seed which
+    rows enter, so the sample does not depend on how the audit was executed.
     """
-    sample = audited.select("risk_level").sample(withReplacement=False, fraction=fraction, seed=seed)
+    if "row_key" in audited.columns:
+        drawn = F.pmod(F.xxhash64("row_key", F.lit(seed)), F.lit(1 << 30)) < int(fraction * (1 << 30))
+        sample = audited.where(drawn).select("risk_level")
+    else:
+        sample = audited.select("risk_level").sample(withReplacement=False, fraction=fraction, seed=seed)
     counts = sample.agg(
         F.count("*").alias("_size"),
         *[F.count_if(F.col("risk_level") == lvl).alias(lvl) for lvl in RISK_LEVELS],

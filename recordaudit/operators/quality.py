@@ -67,8 +67,8 @@ def category_spelling_variants(records: DataFrame, columns: tuple[str, ...] = VA
 
 # Expected written forms of identifiers: tax id (PAN) is five capital letters,
 # four digits and a capital letter; a phone number is ten digits.
-PAN_FORM = r"^[A-Z]{5}[0-9]{4}[A-Z]$"
-PHONE_FORM = r"^[0-9]{10}$"
+PAN_FORM = r"^[A-Z]{5}[0-9]{4}[A-Z]\z"
+PHONE_FORM = r"^[0-9]{10}\z"
 
 
 def identifier_format_violations(records: DataFrame) -> DataFrame:

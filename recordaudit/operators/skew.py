@@ -33,15 +33,12 @@ def heavy_keys(
     return counts.where(F.col(count_col) > F.lit(fraction) * total).select(*keys)
 
 
-SALT_BUCKETS = 64
-
-
 def lookup_join(
     big: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     heavy: DataFrame,
-    salt_buckets: int = SALT_BUCKETS,
+    salt_buckets: int | None = None,
 ) -> DataFrame:
     """Left join ``big`` to ``lookup``, which holds at most one row per key.
 
@@ -53,10 +50,10 @@ def lookup_join(
     lookup side, so they spread over many tasks instead of one; the lookup
     keeps salt 0. ``big`` is scanned once.
 
-    The salt hashes the whole row together with its input partition index:
-    a retried task sends every row where the first attempt sent it, and
-    identical copies of a row spread as widely as the input partitions that
-    hold them.
+    The salt hashes the row's position in its input partition. It reads no
+    column, so ``big`` is scanned for the needed columns only, and identical
+    copies of a row spread like any others. By default there are as many salts
+    as shuffle partitions.
     """
     keys = list(keys)
     values = [c for c in lookup.columns if c not in keys]
@@ -69,7 +66,8 @@ def lookup_join(
     spread = F.col("_heavy").isNotNull()
     for k in keys:
         spread = spread | F.col(k).isNull()
-    row_hash = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in big.columns])
+    salt_buckets = salt_buckets or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    row_hash = F.xxhash64(F.monotonically_increasing_id())
     salted = tagged.withColumn(
         "_salt", F.when(spread, F.pmod(row_hash, F.lit(salt_buckets)).cast("int") + 1).otherwise(0)
     )

@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordaudit.functions.time import wall_clock
 from recordaudit.operators.constraints import not_null_violations, primary_key_violations
 from recordaudit.operators.scoring import audit
 from recordaudit.plans.exports import write_report_bundle
@@ -29,7 +30,7 @@ def now_to_second() -> dt.datetime:
 
 def results_of(audited: DataFrame, audit_ts: dt.datetime) -> DataFrame:
     """Stored result rows: id, score, level, flags, issue count and the audit time."""
-    return audited.withColumn("audit_date", F.lit(audit_ts).cast("timestamp_ntz")).select(
+    return audited.withColumn("audit_date", wall_clock(audit_ts)).select(
         *RESULT_COLUMNS
     )
 
@@ -42,9 +43,10 @@ def _replace_run(history_path: str, run: DataFrame, audit_ts: dt.datetime) -> No
     """
     spark = run.sparkSession
     day = audit_ts.date()
-    ts = F.lit(audit_ts).cast("timestamp_ntz")
-    existing = spark.read.parquet(history_path) if path_exists(spark, history_path) else None
+    ts = wall_clock(audit_ts)
     parts = [run.withColumn("run_date", F.lit(day))]
+    stored = path_exists(spark, history_path)
+    existing = spark.read.schema(parts[0].schema).parquet(history_path) if stored else None
     if existing is not None:
         kept = existing.where((F.col("run_date") == F.lit(day)) & (F.col("audit_date") != ts))
         parts.append(kept.select(*RESULT_COLUMNS, "run_date"))
@@ -52,13 +54,8 @@ def _replace_run(history_path: str, run: DataFrame, audit_ts: dt.datetime) -> No
     for p in parts[1:]:
         new_partition = new_partition.unionByName(p)
     new_partition = new_partition.checkpoint()
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
-    try:
-        new_partition.write.mode("overwrite").partitionBy("run_date").parquet(history_path)
-    finally:
-        spark.conf.set(key, before)
+    writer = new_partition.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("run_date").parquet(history_path)
 
 
 def run_audit(records: DataFrame, out_dir: str, audit_ts: dt.datetime) -> DataFrame:
@@ -76,18 +73,20 @@ def run_audit(records: DataFrame, out_dir: str, audit_ts: dt.datetime) -> DataFr
         os.path.join(out_dir, "violations", "not_null")
     )
     results_path = os.path.join(out_dir, "audit_results")
-    _replace_run(results_path, results_of(audited, audit_ts), audit_ts)
+    results = results_of(audited, audit_ts)
+    _replace_run(results_path, results, audit_ts)
     write_report_bundle(audited, os.path.join(out_dir, "reports"), audit_ts.date())
-    stored = spark.read.parquet(results_path)
-    return stored.where(F.col("audit_date") == F.lit(audit_ts).cast("timestamp_ntz")).select(
+    stored = spark.read.schema(results.schema).parquet(results_path)
+    return stored.where(F.col("audit_date") == wall_clock(audit_ts)).select(
         *RESULT_COLUMNS
     )
 
 
 def append_to_history(history_path: str, records: DataFrame, audit_ts: dt.datetime) -> DataFrame:
     """Append the audit of ``records`` at ``audit_ts`` to the history table; rerunning replaces it."""
-    _replace_run(history_path, results_of(audit(records), audit_ts), audit_ts)
-    return records.sparkSession.read.parquet(history_path).select(*RESULT_COLUMNS)
+    run = results_of(audit(records), audit_ts)
+    _replace_run(history_path, run, audit_ts)
+    return records.sparkSession.read.schema(run.schema).parquet(history_path)
 
 
 def audit_run(spark: SparkSession, tables_dir: str, audit_ts: dt.datetime | None = None) -> DataFrame:

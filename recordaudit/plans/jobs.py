@@ -278,7 +278,8 @@ def approx_salary_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sampled_risk_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of records per risk level estimated from a Bernoulli sample."""
-    return profile.sampled_risk_shares(_audited(spark, tables_dir))
+    records = profile.with_row_key(staff_records(spark, tables_dir))
+    return profile.sampled_risk_shares(audit(records))
 
 
 def frequent_emails(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordaudit.functions.time import wall_clock
 from recordaudit.functions.text import ASCII_EMAIL
 from recordaudit.operators.scoring import audit
 from recordaudit.schema import EMPLOYEE_COLUMNS, FLAG_COLUMNS
@@ -171,7 +172,7 @@ def run_sql_suite(
     employees = spark.table(f"{db}.employees")
     results = audit(employees).select(
         "record_key", "employee_id", "risk_score", "risk_level", *FLAG_COLUMNS, "total_issues",
-        F.lit(audit_ts).cast("timestamp_ntz").alias("audit_date"),
+        wall_clock(audit_ts).alias("audit_date"),
     )
     results.write.insertInto(f"{db}.audit_results")
     queries = {
