@@ -58,23 +58,29 @@ def compress(ids: np.ndarray, doc_tokens: np.ndarray) -> tuple[np.ndarray, np.nd
     n_rules, saved = 0, len(symbols)
     while len(symbols) > 1 and saved >= MIN_SAVING * len(symbols):
         left, right = symbols[:-1], symbols[1:]
-        # Counts by hash leave only pairs that may be frequent; those are then counted exactly.
+        # Each hash bucket stands for one of its pairs; another pair there gets its turn in a later round.
         bucket = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)) >> np.uint32(32 - HASH_BITS)
         often = np.bincount(bucket, minlength=1 << HASH_BITS) >= MIN_PAIRS
         at = np.flatnonzero(often[bucket] & (doc[:-1] == doc[1:]))
-        pair = left[at].astype(np.uint64) << np.uint64(32) | right[at]
-        found, which, count = np.unique(pair, return_inverse=True, return_counts=True)
+        bucket, pair = bucket[at], left[at].astype(np.uint64) << np.uint64(32) | right[at]
+        stands_for = np.zeros(1 << HASH_BITS, np.uint64)
+        stands_for[bucket] = pair
+        same = stands_for[bucket] == pair
+        at, bucket = at[same], bucket[same]
+        count = np.bincount(bucket, minlength=1 << HASH_BITS)
         chosen = np.flatnonzero(count >= MIN_PAIRS)
         if not len(chosen):
             break
-        rank = np.full(len(found), len(found), np.int32)
-        rank[chosen[np.argsort(-count[chosen], kind="stable")]] = np.arange(len(chosen))
+        chosen, none = chosen[np.argsort(-count[chosen], kind="stable")], len(chosen)
+        rank = np.full(1 << HASH_BITS, none, np.int32)
+        rank[chosen] = np.arange(none)
         # Where chosen pairs overlap, the more frequent one wins.
-        here = np.full(len(symbols) + 1, len(found), np.int32)
-        here[at + 1] = rank[which]
-        wins = np.flatnonzero((here[1:] < here[:-1]) & (here[1:] <= np.append(here[2:], len(found))) & (here[1:] < len(chosen)))
-        used, new = np.unique(here[wins + 1], return_inverse=True)
-        pairs = found[np.argsort(rank, kind="stable")[used]]
+        here = np.full(len(symbols) + 1, none, np.int32)
+        here[at + 1] = rank[bucket]
+        wins = np.flatnonzero((here[1:] < here[:-1]) & (here[1:] <= np.append(here[2:], none)) & (here[1:] < none))
+        replaced = np.bincount(here[wins + 1], minlength=none) > 0
+        used, new = np.flatnonzero(replaced), (np.cumsum(replaced) - 1)[here[wins + 1]]
+        pairs = stands_for[chosen[used]]
         size = np.concatenate(lengths)
         of = lambda s, size=size: np.where(s < FIRST_RULE, 1, np.append(size, 1)[np.where(s < FIRST_RULE, len(size), s - FIRST_RULE)])
         both = np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)

@@ -3,8 +3,8 @@
 Texts repeat most of their words, so each worker remembers the ids of the
 words it has met and asks the tokenizer only for new ones. That is exact
 where no token crosses the cut between two words, which holds in front of
-every space that follows a visible character; a text with other runs of white
-space goes to the tokenizer whole.
+every space that follows a visible character; a text with spaces next to other
+white space goes to the tokenizer whole.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 #: Words that a worker remembers at most: those met lately, in two halves of some 50 MB each.
 REMEMBERED = 500_000
-WHITE_RUN = re.compile(r"\s ")
+WHITE_RUN = re.compile(r"\s | \s")
 #: How byte-level vocabularies spell bytes: printable ones as themselves, the others from U+0100 on.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_LETTERS = {b: chr(b) for b in PRINTABLE} | {
@@ -45,6 +45,7 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True  # the names of special tokens are ordinary text here
         self.lowers = self.direct("A") == self.direct("a")
         self.space = "" if self.direct(" a") == self.direct("a") else BYTE_LETTERS[0x20]
+        self.line_break = self.direct("\n")
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {"": b""}
@@ -53,18 +54,32 @@ class TextEncoder:
         """Ids of a text, straight from the tokenizer."""
         return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _new_word(self, word: str) -> bytes:
-        """Ids of a word behind a space. Plain Latin letters are one unit, which the BPE model takes as it is."""
+    def _letters(self, word: str, space: str) -> bytes | None:
+        """Ids of a word of plain Latin letters, perhaps with full stops or commas behind; None for other words."""
         core = word.rstrip(".,")
         if not core.isalpha() or max(core) > "\xff":
-            return self.direct(" " + word)
+            return None
         mark = word[len(core) :]
         if mark not in self.marks and len(mark) < 4:
             self.marks[mark] = self.direct(mark)
+        # Letters are one unit, which the BPE model takes as it is.
         letters = (core.lower() if self.lowers else core).encode().decode("latin-1").translate(BYTE_LETTERS)
-        ids = packed([t.id for t in self.tokenizer.model.tokenize(self.space + letters)])
+        ids = packed([t.id for t in self.tokenizer.model.tokenize(space + letters)])
         return ids + (self.marks[mark] if mark in self.marks else self.direct(mark))
 
+    def _new_word(self, word: str) -> bytes:
+        """Ids of a word behind a space. One with a line break inside is two words, the second behind the break."""
+        head, line_break, tail = word.partition("\n")
+        if not line_break:
+            return self._letters(word, self.space) or self.direct(" " + word)
+        if not head:  # only asked for by the branch below
+            ids = self._letters(tail, "")
+            return self.direct(word) if ids is None else self.line_break + ids
+        if not tail or head[-1].isspace() or tail[0].isspace():
+            return self.direct(" " + word)
+        known, tail = self.recent.get, "\n" + tail
+        return (known(head) or self._word(head)) + (known(tail) or self._word(tail))
+
     def _word(self, word: str) -> bytes:
         ids = self.older.get(word) or self._new_word(word)
         if len(self.recent) >= REMEMBERED // 2:
