@@ -18,8 +18,8 @@ Copies within one batch are settled before any shuffle. Anchors with very many
 segments are dealt to several tasks; what is first in its task is compared once
 more by a digest of the window.
 
-Rows with the same id count as one document and are cut alike. A null text
-counts as empty. An empty table gives no rows.
+Rows with the same id count as one document and are cut alike. Rows without an
+id stay whole and are compared with nothing. A null text counts as empty. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -87,7 +87,7 @@ def _segment_rows(length: int):
             parts = []
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
                 data = (text.as_py() or "").encode()
-                if len(data) < length:
+                if len(data) < length or not doc_id.is_valid:
                     continue
                 anchors, starts, counts, unsure = segments(data, length)
                 ends = starts + counts + length - 1
@@ -181,13 +181,16 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     open_by_doc = judged.where("not repeat").groupBy("doc_id").agg(F.collect_set(segment).alias("open"))
     data = F.col("text").cast("binary")
     cut = F.transform("open", lambda s: F.struct(s.alias("s"), F.substring(data, s["start"] + 1, s["windows"] + length - 1).alias("bytes")))
-    compared = open_by_doc.join(texts, "doc_id").select("doc_id", F.explode(cut).alias("s")).select("doc_id", "s.s.*", "s.bytes")
+    # Null-safe, as where the texts are cut: both joins then share one shuffle of the texts.
+    open_by_doc = open_by_doc.withColumnRenamed("doc_id", "_doc")
+    compared = texts.join(open_by_doc, F.col("doc_id").eqNullSafe(F.col("_doc"))).select("doc_id", F.explode(cut).alias("s")).select("doc_id", "s.s.*", "s.bytes")
     compared = compared.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
     compared = compared.repartition("anchor", "part").sortWithinPartitions("anchor", "part", "doc_id", "start")
-    compared = compared.mapInArrow(_compare(length), "doc_id long, start int, end int, window binary").checkpoint()
-    again = F.rank().over(Window.partitionBy("window").orderBy("doc_id", "start"))
-    split = compared.where("window is not null").withColumn("again", again).where("again > 1")
-    return whole.union(compared.where("window is null").drop("window")).union(split.drop("window", "again"))
+    compared = compared.mapInArrow(_compare(length), "doc_id long, start int, end int, window binary")
+    settled = [F.when(F.col("window").isNull(), F.col(c)) for c in ("doc_id", "start")]  # spread by position
+    again = F.rank().over(Window.partitionBy("window", *settled).orderBy("doc_id", "start"))
+    compared = compared.withColumn("again", again).where("window is null or again > 1")
+    return whole.union(compared.drop("window", "again"))
 
 
 @F.arrow_udf(T.StructType().add("kept", T.BinaryType()).add("n_removed", T.LongType()).add("n_spans", T.LongType()))
@@ -216,7 +219,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     """Add ``cut``: the bytes of each text that stay (kept), and how many bytes and runs go (n_removed, n_spans)."""
     spans = repeated_spans(docs, length, id_col, text_col).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
     spans = spans.withColumnRenamed("doc_id", "_doc")
-    joined = docs.drop("cut").join(spans, F.col(id_col) == F.col("_doc"), "left")
+    joined = docs.drop("cut").join(spans, F.col(id_col).eqNullSafe(F.col("_doc")), "left")
     return joined.withColumn("cut", without(F.col(text_col), F.col("_spans"))).drop("_spans", "_doc")
 
 

@@ -54,3 +54,9 @@ def test_rows_with_one_id_are_cut_alike(spark):
     a, b = repeated_text.remove_repeats(df).collect()
     assert a == b and a.cut.kept.startswith(b"ka b")
     assert repeated_text.remove_repeats(df.limit(0)).count() == 0
+
+
+def test_rows_without_id_stay_whole(spark):
+    text = "ab cd " * 50
+    rows = repeated_text.remove_repeats(spark.createDataFrame([(None, text), (None, text), (3, "z" * 150)], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, len(r.cut.kept)) for r in rows) == [(0, 300), (0, 300), (3, 1)]
