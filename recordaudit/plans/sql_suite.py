@@ -1,8 +1,9 @@
 """The SQL half of the audit end to end, in Spark SQL.
 
 Creates a database with an employee table and an audit results table,
-bulk-loads the employee CSV file, stores one audit result per loaded row and
-runs the twelve audit queries as SQL text. The results table carries the
+bulk-loads the employee CSV file, stores one audit result per loaded row, runs
+the twelve audit queries as SQL text and stores what each returns as a table of
+its own. Every run has a database to itself. The results table carries the
 loaded row's record_key, so each result meets exactly its own row (ids may
 repeat, so they never serve as the join key).
 """
@@ -15,15 +16,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from recordaudit.functions.time import wall_clock
 from recordaudit.functions.text import ASCII_EMAIL
 from recordaudit.operators.scoring import audit
+from recordaudit.plans.ingest import employee_master_upsert
 from recordaudit.schema import EMPLOYEE_COLUMNS, FLAG_COLUMNS
 from recordaudit.session import job_folder
 from recordaudit.sources.csv import read_csv, write_csv
-from recordaudit.sources.tables import staff_records
 
 EMPLOYEES_DDL = """CREATE TABLE {db}.employees (
   record_key BIGINT,
@@ -142,16 +142,14 @@ AUDIT_QUERIES = {
       ORDER BY days_since_expiry DESC""",
 }
 
-SUITE_SCHEMA = T.StructType(
-    [T.StructField("step", T.StringType()), T.StructField("rows", T.LongType())]
-)
+SUITE_SCHEMA = "query_no int, query_name string, row_count long"
+#: Stands for null in the employee file, so that empty texts stay apart from it.
+NULL_MARK = "\\N"
 
 
 def create_audit_tables(spark: SparkSession, db: str, location: str) -> None:
-    """Create the database and (re)create its employee and audit results tables."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
-    spark.sql(f"DROP TABLE IF EXISTS {db}.employees")
-    spark.sql(f"DROP TABLE IF EXISTS {db}.audit_results")
+    """Create a new database with empty employee and audit results tables."""
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{location}'")
     spark.sql(EMPLOYEES_DDL.format(db=db))
     spark.sql(RESULTS_DDL.format(db=db))
 
@@ -162,12 +160,14 @@ def run_sql_suite(
     location: str,
     audit_ts: dt.datetime,
     as_of: dt.date,
-    database: str | None = None,
 ) -> tuple[str, dict[str, DataFrame]]:
-    """Create the tables, load the CSV, store results; return the database and the twelve queries."""
-    db = database or f"hr_audit_{uuid.uuid4().hex[:8]}"
+    """Create the tables, load the CSV by column position, store one result per row and each query's rows.
+
+    Returns the database and the stored rows of the twelve queries by name.
+    """
+    db = f"hr_audit_{uuid.uuid4().hex}"
     create_audit_tables(spark, db, location)
-    loaded = read_csv(spark, employee_csv).withColumn("record_key", F.monotonically_increasing_id())
+    loaded = read_csv(spark, employee_csv, null_value=NULL_MARK).withColumn("record_key", F.monotonically_increasing_id())
     loaded.select("record_key", *EMPLOYEE_COLUMNS).write.insertInto(f"{db}.employees")
     employees = spark.table(f"{db}.employees")
     results = audit(employees).select(
@@ -175,21 +175,18 @@ def run_sql_suite(
         wall_clock(audit_ts).alias("audit_date"),
     )
     results.write.insertInto(f"{db}.audit_results")
-    queries = {
-        name: spark.sql(sql.format(db=db, ascii_email=ASCII_EMAIL.replace("\\", "\\\\"), as_of=as_of.isoformat()))
-        for name, sql in AUDIT_QUERIES.items()
-    }
-    return db, queries
+    for name, sql in AUDIT_QUERIES.items():
+        text = sql.format(db=db, ascii_email=ASCII_EMAIL.replace("\\", "\\\\"), as_of=as_of.isoformat())
+        spark.sql(text).write.saveAsTable(f"{db}.{name}")
+    return db, {name: spark.table(f"{db}.{name}") for name in AUDIT_QUERIES}
 
 
 def sql_audit_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows returned by each of the twelve SQL audit queries after a full load of staff_records."""
+    """Rows stored by each of the twelve SQL audit queries, after a full load of the current employee master."""
     folder = job_folder(spark, "sql_audit_suite")
     csv_path = os.path.join(folder, "employees_csv")
-    write_csv(staff_records(spark, tables_dir), csv_path)
+    write_csv(employee_master_upsert(spark, tables_dir), csv_path, null_value=NULL_MARK)
     now = dt.datetime.now().replace(microsecond=0)
-    db, queries = run_sql_suite(spark, csv_path, os.path.join(folder, "warehouse"), now, now.date())
-    counts = [(f"{db}.employees", spark.table(f"{db}.employees").count()),
-              (f"{db}.audit_results", spark.table(f"{db}.audit_results").count())]
-    counts += [(name, df.count()) for name, df in queries.items()]
+    _, stored = run_sql_suite(spark, csv_path, os.path.join(folder, "warehouse"), now, now.date())
+    counts = [(i, name, rows.count()) for i, (name, rows) in enumerate(stored.items(), 1)]
     return spark.createDataFrame(counts, SUITE_SCHEMA)

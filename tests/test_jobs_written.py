@@ -10,7 +10,7 @@ from recordaudit.operators import analyses
 from recordaudit.operators.scoring import audit
 from recordaudit.plans import exports
 from recordaudit.plans.audit_run import append_to_history, run_audit
-from recordaudit.plans.sql_suite import run_sql_suite
+from recordaudit.plans.sql_suite import NULL_MARK, run_sql_suite
 from recordaudit.schema import RESULT_COLUMNS
 from recordaudit.sources.csv import write_csv
 from recordaudit.sources.tables import audit_history, staff_records
@@ -88,15 +88,11 @@ def test_history_append_is_idempotent(spark, data_root):
 def test_sql_suite_matches_dataframe_queries(spark, data_root):
     records = staff_records(spark, _tables(data_root))
     folder = tempfile.mkdtemp(prefix="suite-")
-    write_csv(records, os.path.join(folder, "csv"))
+    write_csv(records, os.path.join(folder, "csv"), null_value=NULL_MARK)
     as_of = dt.date(2026, 6, 30)
     db, queries = run_sql_suite(spark, os.path.join(folder, "csv"), os.path.join(folder, "wh"), TS, as_of)
-    # A CSV file cannot tell '' from null, so compare with the rows as loaded.
-    loaded = spark.table(f"{db}.employees").drop("record_key")
-    assert_same_rows(rows_of_spark(loaded.select(*records.columns)), rows_of_spark(
-        records.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string"
-                         else F.col(c) for c, t in records.dtypes])))
-    records = loaded
+    loaded = spark.table(f"{db}.employees").select(*records.columns)
+    assert_same_rows(rows_of_spark(loaded), rows_of_spark(records))
     audited = audit(records)
     frame = {
         "headcount_share": analyses.headcount_share(records),
@@ -113,12 +109,5 @@ def test_sql_suite_matches_dataframe_queries(spark, data_root):
         "expired_contracts": analyses.expired_contracts(records, as_of),
     }
     assert set(frame) == set(queries)
-
-    def blank_to_null(df):
-        return rows_of_spark(df.select(*[
-            F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
-            for c, t in df.dtypes
-        ]))
-
     for name, df in frame.items():
-        assert_same_rows(blank_to_null(queries[name]), blank_to_null(df)), name
+        assert_same_rows(rows_of_spark(queries[name]), rows_of_spark(df)), name
