@@ -136,3 +136,10 @@ SELECT employee_id, risk_score, risk_level, missing_email, invalid_email, missin
   negative_salary, missing_dept, underage_risk, missing_dob, missing_phone, missing_pan,
   duplicate_email, salary_outlier, total_issues
 FROM audited"""
+
+STALE_MASTER_EMPLOYEES_SQL = f"""WITH {ACCEPTED_CTE},
+latest AS (SELECT employee_id, max(extract_date) AS last_extract_date FROM accepted GROUP BY employee_id)
+SELECT s.employee_id, s.full_name, s.department, s.employment_status, last_extract_date,
+  (current_date - last_extract_date)::INTEGER AS days_since_extract
+FROM staff_records s JOIN latest USING (employee_id)
+WHERE current_date - last_extract_date > 180"""

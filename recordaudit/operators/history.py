@@ -178,3 +178,28 @@ def foreign_key_violations(
     heavy = heavy_keys(counts, ["employee_id"], "_n", heavy_fraction)
     joined = lookup_join(history.select("employee_id", "audit_date", "risk_level"), known, ["employee_id"], heavy)
     return joined.where(F.col("_known").isNull()).select("employee_id", "audit_date", "risk_level")
+
+
+def issue_episodes(history: DataFrame) -> DataFrame:
+    """When each issue of an employee was first found, last seen and found resolved.
+
+    An episode is a run of consecutive audits of the employee that raise the
+    flag; resolved_at is the employee's next audit, null while the issue is
+    open. Only raised flags are expanded to rows.
+    """
+    audits = Window.partitionBy("employee_id").orderBy("audit_date")
+    flags = F.array_compact(F.array(*[F.when(F.col(c), F.lit(c)) for c in FLAG_COLUMNS]))
+    # Audits are numbered before their flags become rows, so this takes two steps.
+    numbered = history.distinct().select(
+        "employee_id", "audit_date", flags.alias("_flags"),
+        F.row_number().over(audits).alias("_n"), F.lead("audit_date").over(audits).alias("_next"),
+    )
+    issues = numbered.select("employee_id", "audit_date", "_n", "_next", F.explode("_flags").alias("rule_name"))
+    raised = Window.partitionBy("employee_id", "rule_name").orderBy("_n")
+    runs = issues.withColumn("_run", F.col("_n") - F.row_number().over(raised))
+    return runs.groupBy("employee_id", "rule_name", "_run").agg(
+        F.min("audit_date").alias("opened_at"),
+        F.max("audit_date").alias("last_seen_at"),
+        F.max_by("_next", "_n").alias("resolved_at"),
+        F.count("*").alias("audits"),
+    ).drop("_run")

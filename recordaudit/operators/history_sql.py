@@ -1,6 +1,7 @@
 """DuckDB statements of the audit-history analyses."""
 
 from recordaudit.operators.scoring_sql import AUDITED_CTE
+from recordaudit.schema import FLAG_COLUMNS
 
 _DISTINCT = """d AS (
   SELECT * FROM (
@@ -85,3 +86,16 @@ FROM audit_history GROUP BY employee_id, audit_date HAVING count(*) >= 2"""
 FOREIGN_KEY_VIOLATIONS_SQL = """SELECT h.employee_id, h.audit_date, h.risk_level
 FROM audit_history h
 WHERE NOT EXISTS (SELECT 1 FROM staff_records s WHERE s.employee_id = h.employee_id)"""
+
+ISSUE_EPISODES_SQL = f"""WITH flags AS (
+  UNPIVOT (SELECT DISTINCT employee_id, audit_date, {", ".join(FLAG_COLUMNS)} FROM audit_history)
+  ON {", ".join(FLAG_COLUMNS)} INTO NAME rule_name VALUE raised
+),
+steps AS (
+  SELECT *, lead(audit_date) OVER w AS next_date,
+    sum(CASE WHEN raised THEN 0 ELSE 1 END) OVER (w ROWS UNBOUNDED PRECEDING) AS clear_before
+  FROM flags WINDOW w AS (PARTITION BY employee_id, rule_name ORDER BY audit_date)
+)
+SELECT employee_id, rule_name, min(audit_date) AS opened_at, max(audit_date) AS last_seen_at,
+  CASE WHEN count(next_date) = count(*) THEN max(next_date) END AS resolved_at, count(*) AS audits
+FROM steps WHERE raised GROUP BY employee_id, rule_name, clear_before"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,3 +63,25 @@ def apply_versions(
         .select(*EMPLOYEE_COLUMNS)
     )
     return replaced.select(*EMPLOYEE_COLUMNS).unionByName(kept)
+
+
+def stale_employees(
+    master: DataFrame,
+    typed_lines: DataFrame,
+    days: int = 180,
+    as_of: dt.date | None = None,
+    heavy_fraction: float = DEFAULT_HEAVY_FRACTION,
+) -> DataFrame:
+    """Master rows whose latest accepted extract line describes a date over ``days`` days before ``as_of`` (today).
+
+    Employees without accepted lines are not listed.
+    """
+    age = F.datediff(F.lit(as_of) if as_of else F.current_date(), "last_extract_date")
+    latest = typed_lines.where(F.col("employee_id").isNotNull()).groupBy("employee_id")
+    latest = latest.agg(F.max("extract_date").alias("last_extract_date")).withColumn("days_since_extract", age)
+    counts = master.groupBy("employee_id").agg(F.count("*").alias("_n"))
+    heavy = heavy_keys(counts, ["employee_id"], "_n", heavy_fraction)
+    rows = master.select("employee_id", "full_name", "department", "employment_status")
+    return lookup_join(rows, latest.where(F.col("days_since_extract") > days), ["employee_id"], heavy).where(
+        F.col("last_extract_date").isNotNull()
+    )

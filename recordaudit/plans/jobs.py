@@ -15,6 +15,7 @@ from recordaudit.operators import (
     hierarchy,
     history,
     identity,
+    master,
     profile,
     quality,
     reports,
@@ -330,3 +331,14 @@ def category_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFram
 def identifier_format_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tax ids and phone numbers not written in their expected form."""
     return quality.identifier_format_violations(staff_records(spark, tables_dir))
+
+
+def stale_master_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """staff_records rows whose latest accepted extract line is over 180 days old."""
+    typed = extracts.accepted_lines(staff_extract_lines(spark, tables_dir))
+    return master.stale_employees(staff_records(spark, tables_dir), typed)
+
+
+def issue_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employee and check in audit_history: when an issue was opened, last seen and resolved."""
+    return history.issue_episodes(audit_history(spark, tables_dir))

@@ -75,6 +75,8 @@ CASES = {
     "future_join_dates": (jobs.future_join_dates, quality_sql.FUTURE_JOIN_DATES_SQL, False),
     "category_spelling_variants": (jobs.category_spelling_variants, quality_sql.CATEGORY_SPELLING_VARIANTS_SQL, False),
     "identifier_format_violations": (jobs.identifier_format_violations, quality_sql.IDENTIFIER_FORMAT_VIOLATIONS_SQL, False),
+    "stale_master_employees": (jobs.stale_master_employees, extracts_sql.STALE_MASTER_EMPLOYEES_SQL, False),
+    "issue_episodes": (jobs.issue_episodes, history_sql.ISSUE_EPISODES_SQL, False),
     "csv_export": (exports.csv_export, exports_sql.CSV_EXPORT_SQL, False),
     "extract_ingest": (ingest.extract_ingest, extracts_sql.EXTRACT_INGEST_SQL, False),
     "employee_master_upsert": (ingest.employee_master_upsert, extracts_sql.EMPLOYEE_MASTER_UPSERT_SQL, False),
