@@ -6,7 +6,9 @@ those of other centroids that are hardly farther. Centroids are found by
 walking a small graph that ties each to its neighbours. A query reads the lists
 whose centroids are within a ratio of the distance to its nearest one, so it
 reads few lists where the data are clustered and more where they are not.
-Long lists are dealt to tasks in chunks. Distances are exact, on the original
+Where these hold too few vectors, as for outliers and in small tables, it also
+reads the next nearest lists, so it gets ``k`` neighbours whenever there are as
+many other vectors. Long lists are dealt to tasks in chunks. Distances are exact, on the original
 vectors, in double precision.
 
 Vectors that are null, all zero, or hold null or non-finite components take no
@@ -35,6 +37,8 @@ BOUNDARY_RATIO = 1.02
 SEARCH_RATIO = 1.2
 CHUNK = 8192
 QUERY_CHUNK = 1024
+#: A query's lists hold at least so many times the neighbours asked for.
+MARGIN = 40
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -75,6 +79,17 @@ def close_lists(rows: np.ndarray, centroids: np.ndarray, ratio: float) -> tuple[
     return np.nonzero(known <= ratio * known.min(axis=1)[:, None] + 1e-12)
 
 
+def with_enough(rows: np.ndarray, centroids: np.ndarray, held: np.ndarray, enough: int, row: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given (row, list) pairs, and for each row the next nearest lists until its lists hold ``enough`` vectors."""
+    read = np.zeros((len(rows), len(centroids)), bool)
+    read[row, number] = True
+    short = np.flatnonzero(read @ held < enough)
+    order = distances(rows[short], centroids).argsort(axis=1, kind="stable")
+    before = held[order].cumsum(axis=1) - held[order]
+    read[short[:, None], order] |= before < enough
+    return np.nonzero(read)
+
+
 def nearest(df: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest other vectors of each row that ``is_query`` (on vec_id) selects: query_id, rank, vec_id, score."""
     shared_folder(df.sparkSession)
@@ -90,7 +105,7 @@ def nearest(df: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id"
     fitted = {r["size"]: bytes(r["centroids"]) for r in sample.mapInArrow(fit, "size long, centroids binary").collect()}
     shared = df.sparkSession.sparkContext.broadcast(fitted)
 
-    def deal(ratio: float):
+    def deal(ratio: float, held: dict[int, np.ndarray] | None = None):
         def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 sizes = np.asarray(batch["size"])
@@ -101,6 +116,8 @@ def nearest(df: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id"
                     centroids = np.frombuffer(shared.value[size]).reshape(-1, size) if size in shared.value else np.zeros((1, size))
                     for at in range(0, len(rows), 2048):
                         row, number = close_lists(rows[at : at + 2048], centroids, ratio)
+                        if held and size in held:
+                            row, number = with_enough(rows[at : at + 2048], centroids, held[size], MARGIN * k + 1, row, number)
                         taken = part.take(pa.array(row + at))
                         yield pa.RecordBatch.from_arrays([pa.array(number.astype(np.int32)), *taken.columns], ["list", *taken.schema.names])
 
@@ -108,7 +125,12 @@ def nearest(df: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id"
 
     schema = f"list int, vec_id long, vector {usable.schema['vector'].dataType.simpleString()}, size int"
     postings = usable.mapInArrow(deal(BOUNDARY_RATIO), schema).checkpoint()
-    queries = usable.where(is_query).mapInArrow(deal(SEARCH_RATIO), schema).checkpoint()
+    # Each id counts on one list only, so lists that together count k + 1 ids hold k others.
+    once = postings.where(F.col("size").isin(list(fitted))).groupBy("size", "vec_id").agg(F.min("list").alias("list"))
+    held = {size: np.zeros(len(c) // 8 // size, np.int64) for size, c in fitted.items()}
+    for r in once.groupBy("size", "list").count().collect():
+        held[r["size"]][r["list"]] = r["count"]
+    queries = usable.where(is_query).mapInArrow(deal(SEARCH_RATIO, held), schema).checkpoint()
     # There is a row for each list and vector length here, whatever the number of vectors.
     chunks = lambda rows, most, name: rows.groupBy("size", "list").agg(F.ceil(F.count("*") / most).cast("int").alias(name))
     counts = F.broadcast(chunks(postings, CHUNK, "chunks").join(chunks(queries, QUERY_CHUNK, "query_chunks"), ["size", "list"]))
@@ -123,11 +145,13 @@ def nearest(df: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id"
         out = []
         if len(asked) and len(listed):
             q, v, ids = matrix(asked["vector"]), matrix(listed["vector"]), np.asarray(listed["vec_id"])
+            reach = min(k * np.unique(ids, return_counts=True)[1].max(), len(ids) - 1)  # rows may repeat an id
             for query, row, near in zip(np.asarray(asked["vec_id"]), q, distances(q, v), strict=True):
-                limit = np.partition(near, min(k, len(near) - 1))[min(k, len(near) - 1)]
+                limit = np.partition(near, reach)[reach]
                 at = np.flatnonzero((near <= limit + 1e-5 * (1 + limit)) & (ids != query))
                 exact = np.sqrt(((v[at] - row) ** 2).sum(axis=1))
-                best = np.lexsort((ids[at], exact))[:k]
+                best = np.lexsort((ids[at], exact))
+                best = best[np.sort(np.unique(ids[at][best], return_index=True)[1])][:k]
                 out.append((np.full(len(best), query), ids[at][best], exact[best]))
         columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [[], [], []]
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["query_id", "vec_id", "score"])
@@ -135,7 +159,8 @@ def nearest(df: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id"
     group = ["size", "list", "chunk", "query_chunk"]
     asked = spread(queries, "query_chunk", "query_chunks", "chunk", "chunks").groupBy(*group)
     listed = spread(postings, "chunk", "chunks", "query_chunk", "query_chunks").groupBy(*group)
-    found = asked.cogroup(listed).applyInArrow(search, "query_id long, vec_id long, score double").distinct()
+    found = asked.cogroup(listed).applyInArrow(search, "query_id long, vec_id long, score double")
+    found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

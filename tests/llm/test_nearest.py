@@ -24,6 +24,27 @@ def test_recall(spark, data_root, monkeypatch, chunk):
     assert hits >= 0.95 * 10 * len(got)
 
 
+def test_full_results(spark):
+    """Small tables, outliers, copies and repeated rows; the vectors are made up for the test."""
+    rng = np.random.default_rng(8)
+    crowd = rng.standard_normal((6, 16))[rng.integers(0, 6, 1500)] + 0.05 * rng.standard_normal((1500, 16))
+    tables = [rng.standard_normal((n, 16)) for n in (7, 20, 60, 500)]
+    tables += [np.concatenate((crowd, 40 * rng.standard_normal((15, 16)))), np.repeat(rng.standard_normal((30, 16)), 20, axis=0)]
+    for v in tables:
+        rows = [(i, x) for i, x in enumerate(v.tolist())]
+        df = spark.createDataFrame(rows + rows[:5] * 12, "vec_id long, embedding array<double>")
+        asked = range(0, len(v), max(1, len(v) // 100)) if len(v) < 1500 else [3, 700, *range(1500, 1515)]
+        got, hits = {}, 0
+        for r in nearest.nearest(df, nearest.F.col("vec_id").isin(list(asked))).orderBy("query_id", "rank").collect():
+            got.setdefault(r.query_id, []).append(r.vec_id)
+        k = min(10, len(v) - 1)
+        for q in asked:
+            assert len(set(got[q]) - {q}) == len(got[q]) == k
+            d = np.sqrt(((v - v[q]) ** 2).sum(axis=1))
+            hits += (d[got[q]] <= np.sort(d)[k] + 1e-9).sum()
+        assert hits >= 0.95 * k * len(asked)
+
+
 def test_odd_rows(spark):
     vectors = [[1.0, 0.0], [1.0, 0.0], [1.0, 0.0], None, [0.0, 0.0], [float("inf"), 1.0], [None, 1.0], [1.0, 2.0, 3.0]]
     df = spark.createDataFrame([(i, v, i) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, list int")
