@@ -8,6 +8,12 @@ and the cosine of every pair in it is computed. Passes with other directions
 find what one pass misses, also at the edges of its tasks, and all pairs found
 are united into components.
 
+The more vectors a label has, and the more they resemble each other, the fewer
+pairs one pass finds. The number of passes is therefore tried out: made-up
+neighbours at the smallest linked cosine are sought in samples of the largest
+labels until nearly all are found, and the passes that took are carried on to
+the label's full size.
+
 Links are then counted exactly among all vectors of a component, block by
 block, so a window bounds the search but not the number of links of a vector.
 That count costs the square of a component's size in arithmetic, but emits one
@@ -32,7 +38,14 @@ from recordaudit.session import shared_folder
 from recordaudit.sources.tables import read_table
 
 MIN_COSINE = 0.93
+#: Passes made at least.
 PASSES = 12
+#: Share of pairs at the smallest linked cosine that the passes are to find.
+RECALL = 0.99
+#: Labels on which the number of passes is tried out, vectors of each, and neighbours sought among them.
+TRIED_LABELS = 16
+TRIED_ROWS = 8192
+PROBES = 1000
 WINDOW = 32
 SIGNS = 62
 BLOCK = 1024
@@ -42,6 +55,40 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
+def sign_order(rows: np.ndarray, n: int) -> np.ndarray:
+    """The place of each row in pass ``n``: the signs of its products with that pass's directions, as one number."""
+    directions = np.random.default_rng((n, rows.shape[1])).standard_normal((rows.shape[1], SIGNS))
+    return (rows @ directions > 0) @ (1 << np.arange(SIGNS - 1, -1, -1, dtype=np.int64))
+
+
+def passes_needed(rows: np.ndarray, total: int, min_cosine: float, window: int) -> int:
+    """Passes that link a share ``RECALL`` of the pairs at ``min_cosine`` among ``total`` vectors like the unit vectors ``rows``."""
+    rng = np.random.default_rng(7)
+    rows = rng.permutation(rows)
+    few = max(1, len(rows) // 4)
+    own = rows[rng.integers(0, few, PROBES)]
+    away = rng.standard_normal(own.shape)
+    away = unit(away - (away * own).sum(axis=1, keepdims=True) * own)
+    probes = min_cosine * own + np.sqrt(1 - min_cosine**2) * away
+
+    def tried(sample: np.ndarray) -> float:
+        missing, n = np.arange(PROBES), 0
+        while len(missing) > (1 - RECALL) * PROBES and n * window <= len(sample):
+            places = sign_order(sample, n)
+            by = places.argsort()
+            at = np.searchsorted(places[by], sign_order(probes[missing], n))[:, None] + np.arange(-window, window)
+            near = sample[by[at.clip(0, len(sample) - 1)]]
+            # A vector that is linked to both joins them as well.
+            both = [np.einsum("pwd,pd->pw", near, x[missing]) >= min_cosine - 1e-9 for x in (probes, own)]
+            missing, n = missing[~(both[0] & both[1]).any(axis=1)], n + 1
+        found = min(RECALL, 1 - (len(missing) + 0.5) / (PROBES + 1))
+        return n * np.log(1 - RECALL) / np.log(1 - found)
+
+    part, whole = tried(rows[:few]), tried(rows)
+    growth = max(-np.log2(1 - np.arccos(min_cosine) / np.pi), np.log(whole / part) / np.log(len(rows) / few) if few < len(rows) else 0)
+    return int(np.ceil(whole * max(1, total / len(rows)) ** growth))
+
+
 def near_duplicate_vectors(
     df: DataFrame, min_cosine: float = MIN_COSINE, passes: int = PASSES, window: int = WINDOW,
     id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
@@ -52,6 +99,19 @@ def near_duplicate_vectors(
     keys = ["label", "vector"]
     distinct = usable.groupBy(*keys).agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).checkpoint()
 
+    # One row for each of a few labels goes to the driver.
+    sizes = distinct.groupBy("label", F.size("vector").alias("length")).agg(F.count("*").alias("total"))
+    sizes = F.broadcast(sizes.where(F.col("total") > window).orderBy(F.desc("total"), "label", "length").limit(TRIED_LABELS))
+    sample = distinct.withColumn("length", F.size("vector")).join(sizes, ["label", "length"])
+    sample = sample.where(F.pmod(F.xxhash64("node"), F.ceil(F.col("total") / TRIED_ROWS)) == 0)
+
+    def attempt(table: pa.Table) -> pa.Table:
+        rows = unit(matrix(table.sort_by("node")["vector"]))
+        return pa.table({"passes": [passes_needed(rows, table["total"][0].as_py(), min_cosine, window)]})
+
+    tried = sample.select("label", "length", "total", "node", "vector").groupBy("label", "length").applyInArrow(attempt, "passes long")
+    passes = max([passes, *(r["passes"] for r in tried.collect())])
+
     def signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = np.diff(np.asarray(batch["vector"].offsets))
@@ -59,10 +119,8 @@ def near_duplicate_vectors(
                 part = batch.filter(pa.array(lengths == length))
                 rows = matrix(part["vector"])
                 for n in range(passes):
-                    directions = np.random.default_rng((n, length)).standard_normal((length, SIGNS))
-                    order = (rows @ directions > 0) @ (1 << np.arange(SIGNS - 1, -1, -1, dtype=np.int64))
                     groups = pa.array(np.full(len(rows), n, np.int32)), pa.array(np.full(len(rows), length, np.int32))
-                    yield pa.RecordBatch.from_arrays([*groups, pa.array(order), *part.columns], ["pass", "length", "signs", *part.schema.names])
+                    yield pa.RecordBatch.from_arrays([*groups, pa.array(sign_order(rows, n)), *part.columns], ["pass", "length", "signs", *part.schema.names])
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None

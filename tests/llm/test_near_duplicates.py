@@ -63,3 +63,18 @@ def test_vectors(spark):
     to = components(range(406), near)
     assert got == {i: (n[i], to[i]) for i in range(406)}
     assert near_duplicate_vectors(df.limit(0)).count() == 0
+
+
+def test_large_crowded_label(spark):
+    """8,000 vectors that resemble each other, 500 of them with a near copy."""
+    rng = np.random.default_rng(9)
+    v = rng.standard_normal((7500, 64)) + 2 * rng.standard_normal(64)
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    away = rng.standard_normal((500, 64))
+    away -= (away * v[:500]).sum(axis=1, keepdims=True) * v[:500]
+    v = np.concatenate((v, 0.935 * v[:500] + np.sqrt(1 - 0.935**2) * away / np.linalg.norm(away, axis=1, keepdims=True)))
+    df = spark.createDataFrame([(i, x, 1) for i, x in enumerate(v.tolist())], "vec_id long, embedding array<double>, label int")
+    to = {r.vec_id: r.component_id for r in near_duplicate_vectors(df).collect()}
+    a, b = np.nonzero(np.triu(v @ v.T >= 0.93, 1))
+    recall = np.mean([to[i] == to[j] for i, j in zip(a.tolist(), b.tolist(), strict=True)])
+    assert len(a) >= 500 and recall >= 0.98, recall
