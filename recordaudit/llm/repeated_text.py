@@ -73,7 +73,8 @@ def segments(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     counts = np.diff(np.append(starts, len(least)))
     edge = np.zeros(width - 1, np.uint64)
     chosen = np.flatnonzero(sliding(np.concatenate((edge, least, edge)), width, np.maximum) == hashes)
-    again = (hashes[chosen[1:]] == hashes[chosen[:-1]]) & (np.diff(chosen) < width)
+    # At a distance of exactly ``width`` no window lies between the two grams, so both are in one run.
+    again = (hashes[chosen[1:]] == hashes[chosen[:-1]]) & (np.diff(chosen) <= width)
     unsure = np.zeros(len(starts), bool)
     unsure[np.searchsorted(starts, np.maximum(0, chosen[1:][again] - width + 1), "right") - 1] = True
     return least[starts].view(np.int64), starts, counts, unsure

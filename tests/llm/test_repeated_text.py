@@ -49,6 +49,16 @@ def test_against_brute_force(spark, monkeypatch, task_segments):
     assert got == brute(docs)
 
 
+@pytest.mark.parametrize("before", ["", "a heading of its own\n"])
+def test_repeated_lines_in_one_document(spark, before):
+    rng = np.random.default_rng(7)
+    line = lambda n: "".join(rng.choice(list("abcdefgh "), n - 1)) + "\n"
+    docs = [(n * 10 + i, before + line(n) * (3 + i)) for n in (67, 68, 69, 70, 71, 100) for i in range(4)]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    got = {r.doc_id: (bytes(r.cut.kept), r.cut.n_removed, r.cut.n_spans) for r in repeated_text.remove_repeats(df).collect()}
+    assert got == brute(docs)
+
+
 def test_rows_with_one_id_are_cut_alike(spark):
     df = spark.createDataFrame([(1, "k" + "a b" * 50)] * 2, "doc_id long, text string")
     a, b = repeated_text.remove_repeats(df).collect()
