@@ -5,8 +5,11 @@ long hexadecimal strings. Other strings are judged by novelty: zstandard
 compresses the text shortly before a candidate, with a dictionary of common
 identifiers as its history, once without and once with the candidate. The
 extra bytes per character say how little the candidate owes to words, names
-and the text around it. Candidates near a word such as ``key`` or
-``credential`` whose cost reaches ``min_novelty`` are reported as ``novel``.
+and the text around it. Long strings of few different characters cost less
+however random they are, so the cost is held against the least that a few
+random strings of the same length and alphabet cost in the same place. Candidates near a word such
+as ``key`` or ``credential`` whose share of that cost, or of one byte per
+character if that is less, reaches ``min_novelty`` are reported as ``novel``.
 
 A null text holds no spans; rows are judged one by one. The time is linear in
 the length of a text.
@@ -17,7 +20,9 @@ from __future__ import annotations
 import builtins
 import functools
 import keyword
+import random
 import re
+import string
 
 import pyarrow as pa
 import zstandard
@@ -32,6 +37,8 @@ KINDS = (*BASE_KINDS, "novel")
 CONTEXT_CHARS = 256
 SENSITIVE_CHARS = 48
 MIN_NOVELTY = 0.9
+#: Random strings that a candidate is held against.
+RANDOM_STRINGS = 8
 
 ASSIGN = re.compile(
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII
@@ -41,6 +48,12 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 DIGIT = re.compile(r"[0-9]")
 SENSITIVE = re.compile(r"key|secret|token|passw|credential|auth|bearer|private|signature")
+#: From small to large; plain numbers count as hexadecimal.
+ALPHABETS = (
+    "0123456789abcdef", "0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_lowercase + "234567",
+    string.digits + string.ascii_uppercase, string.digits + string.ascii_lowercase,
+    string.digits + string.ascii_letters, string.digits + string.ascii_letters + "+/_-",
+)
 
 
 @functools.cache
@@ -52,10 +65,21 @@ def _compressor() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=3, dict_data=history, write_content_size=False, write_checksum=False)
 
 
+@functools.lru_cache(256)
+def random_like(alphabet: str, length: int) -> list[str]:
+    """Random strings, always the same for an alphabet and length."""
+    rng = random.Random(length)
+    return ["".join(rng.choices(alphabet, k=length)) for _ in range(RANDOM_STRINGS)]
+
+
 def novelty(before: str, candidate: str) -> float:
-    """Extra compressed bytes per character that ``candidate`` costs after ``before``."""
+    """Extra compressed bytes that ``candidate`` costs after ``before``, as a share of what random strings like it cost."""
     size = lambda text: len(_compressor().compress(text.encode()))
-    return (size(before + candidate) - size(before)) / max(1, len(candidate))
+    alone, length = size(before), max(1, len(candidate))
+    used = set(candidate.rstrip("="))
+    alphabet = next((a for a in ALPHABETS if used <= set(a)), ALPHABETS[-1])
+    expected = min(size(before + text) for text in random_like(alphabet, length)) - alone
+    return (size(before + candidate) - alone) / max(1, min(length, expected))
 
 
 def find_spans(text: str | None, min_novelty: float = MIN_NOVELTY) -> list[dict]:
