@@ -2,8 +2,8 @@
 
 from recordaudit.functions.text import SINGLE_DOT_EMAIL, VISIBLE_CHAR
 from recordaudit.operators.extracts import AGE_FORM, DATE_FORM, SALARY_FORM
-from recordaudit.operators.scoring_sql import AUDITED_CTE
-from recordaudit.schema import DATE_COLUMNS, EMPLOYEE_COLUMNS, NULL_TOKENS, TEXT_LIMITS
+from recordaudit.operators.scoring_sql import AUDITED_CTE, audited_cte
+from recordaudit.schema import DATE_COLUMNS, EMPLOYEE_COLUMNS, FLAG_COLUMNS, NULL_TOKENS, TEXT_LIMITS
 
 _TOKENS = ", ".join("'" + t + "'" for t in NULL_TOKENS)
 
@@ -143,3 +143,39 @@ SELECT s.employee_id, s.full_name, s.department, s.employment_status, last_extra
   (current_date - last_extract_date)::INTEGER AS days_since_extract
 FROM staff_records s JOIN latest USING (employee_id)
 WHERE current_date - last_extract_date > 180"""
+
+_DAILY = f"""daily AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY employee_id, extract_date
+      ORDER BY line_no DESC, extract_id DESC) AS _d
+    FROM accepted WHERE employee_id IS NOT NULL
+  ) WHERE _d = 1
+)"""
+
+_RECORD = f"({', '.join(c for c in EMPLOYEE_COLUMNS if c != 'employee_id')})"
+
+EMPLOYEE_VERSION_HISTORY_SQL = f"""WITH {ACCEPTED_CTE},
+{_DAILY},
+starts AS (
+  SELECT * FROM (
+    SELECT *, {_RECORD} IS DISTINCT FROM lag({_RECORD}) OVER w OR row_number() OVER w = 1 AS _new
+    FROM daily WINDOW w AS (PARTITION BY employee_id ORDER BY extract_date)
+  ) WHERE _new
+)
+SELECT employee_id, row_number() OVER w::INTEGER AS version_no, extract_date AS valid_from,
+  lead(extract_date) OVER w AS valid_to, {_RECORD[1:-1]}
+FROM starts WINDOW w AS (PARTITION BY employee_id ORDER BY extract_date)"""
+
+# The audit of the staff of every run date, with duplicates and outliers judged within the date.
+AUDIT_BACKFILL_SQL = f"""WITH {ACCEPTED_CTE},
+runs AS (SELECT DISTINCT audit_date::DATE AS run_date FROM audit_history),
+staff AS (
+  SELECT * FROM (
+    SELECT r.run_date, a.*, row_number() OVER (PARTITION BY r.run_date, a.employee_id
+      ORDER BY a.extract_date DESC, a.line_no DESC, a.extract_id DESC) AS _r
+    FROM runs r JOIN accepted a ON a.extract_date < r.run_date AND a.employee_id IS NOT NULL
+  ) WHERE _r = 1
+),
+{audited_cte("staff", "run_date")}
+SELECT run_date, employee_id, {", ".join(FLAG_COLUMNS)}, risk_score, risk_level, total_issues
+FROM audited"""

@@ -95,11 +95,36 @@ def salary_outlier(records: DataFrame) -> Column:
     stats = records.select(
         F.avg(salary).alias("m"), F.stddev_samp(salary).alias("s")
     )
-    mean = stats.select("m").scalar()
-    dev = stats.select("s").scalar()
-    return never_null(
-        (F.col("salary") > 0) & (F.abs(salary - mean) > F.lit(OUTLIER_DEVIATIONS) * dev)
-    )
+    return far_above_zero(stats.select("m").scalar(), stats.select("s").scalar())
+
+
+def far_above_zero(mean: Column, dev: Column) -> Column:
+    """Positive salary farther than 3 deviations from the mean; false where either is missing."""
+    distance = F.abs(F.col("salary").cast("double") - mean)
+    return never_null((F.col("salary") > 0) & (distance > F.lit(OUTLIER_DEVIATIONS) * dev))
+
+
+def flags_within(
+    records: DataFrame, by: list[str], heavy_fraction: float = DEFAULT_HEAVY_FRACTION
+) -> DataFrame:
+    """All eleven flags on every row, judging duplicates and outliers among the rows that share ``by``.
+
+    E-mails are counted per group; a value that fills a large share of the table
+    is looked up in a broadcast (see ``lookup_join``). The salary figures of the
+    groups are a table with one row per group, joined back as adaptive execution
+    sees fit for its size.
+    """
+    cols, key = records.columns, [*by, "email"]
+    counts = records.where(F.col("email").isNotNull()).groupBy(*key).agg(F.count("*").alias("_n"))
+    repeated = counts.where(F.col("_n") >= 2).select(*key, F.lit(True).alias("duplicate_email"))
+    total = records.select(F.count("email")).scalar()
+    flagged = lookup_join(records, repeated, key, heavy_keys(counts, key, "_n", heavy_fraction, total))
+    salary = F.col("salary").cast("double")
+    usual = records.groupBy(*by).agg(F.avg(salary).alias("_mean"), F.stddev_samp(salary).alias("_dev"))
+    flags = row_flags()
+    flags["duplicate_email"] = never_null(F.col("duplicate_email"))
+    flags["salary_outlier"] = far_above_zero(F.col("_mean"), F.col("_dev"))
+    return flagged.join(usual, by, "left").select(*cols, *[flags[f].alias(f) for f in FLAG_COLUMNS])
 
 
 def with_duplicate_flag(

@@ -12,6 +12,7 @@ from recordaudit.operators.rules import (
     MEDIUM_FROM,
     WEIGHTS,
     employee_flags,
+    flags_within,
 )
 from recordaudit.operators.skew import DEFAULT_HEAVY_FRACTION
 from recordaudit.schema import FLAG_COLUMNS
@@ -48,7 +49,16 @@ def audit(records: DataFrame, heavy_fraction: float = DEFAULT_HEAVY_FRACTION) ->
     Rows are never joined on employee_id, so repeated ids and repeated rows
     each keep their own result.
     """
-    flagged = employee_flags(records, heavy_fraction)
+    return scored(employee_flags(records, heavy_fraction))
+
+
+def audit_within(records: DataFrame, by: list[str], heavy_fraction: float = DEFAULT_HEAVY_FRACTION) -> DataFrame:
+    """Like ``audit``, for several tables in one: each group of rows that share ``by`` is judged on its own."""
+    return scored(flags_within(records, by, heavy_fraction))
+
+
+def scored(flagged: DataFrame) -> DataFrame:
+    """Flagged rows with risk_score, risk_level and total_issues."""
     score = weighted_score({f: WEIGHTS[f] for f in FLAG_COLUMNS})
     return flagged.withColumn("risk_score", score).select(
         *flagged.columns,

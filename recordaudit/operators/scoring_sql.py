@@ -55,6 +55,25 @@ audited AS (
   FROM scored
 )"""
 
+
+def audited_cte(table: str, by: str) -> str:
+    """The audit of ``table`` with the whole-table figures taken over the rows that share the column ``by``."""
+    cte = AUDITED_CTE.replace("staff_records", table)
+    for whole, within in (
+        ("SELECT avg(", f"SELECT {by}, avg("),
+        (f"AS s FROM {table}", f"AS s FROM {table} GROUP BY {by}"),
+        ("SELECT email, count(*)", f"SELECT {by}, email, count(*)"),
+        ("GROUP BY email", f"GROUP BY {by}, email"),
+        ("ON r.email = e.email", f"ON r.email = e.email AND r.{by} = e.{by}\n  LEFT JOIN audit_stats t ON r.{by} = t.{by}"),
+        ("(SELECT m FROM audit_stats)", "t.m"),
+        ("(SELECT s FROM audit_stats)", "t.s"),
+        ("SELECT employee_id, full_name", f"SELECT {by}, employee_id, full_name"),
+    ):
+        assert whole in cte, whole
+        cte = cte.replace(whole, within)
+    return cte
+
+
 AUDITED_RECORDS_SQL = f"WITH {AUDITED_CTE}\nSELECT * FROM audited"
 
 # Scores from the weights of the audit_rules table.

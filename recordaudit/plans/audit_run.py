@@ -86,7 +86,7 @@ def append_to_history(history_path: str, records: DataFrame, audit_ts: dt.dateti
     """Append the audit of ``records`` at ``audit_ts`` to the history table; rerunning replaces it."""
     run = results_of(audit(records), audit_ts)
     _replace_run(history_path, run, audit_ts)
-    return records.sparkSession.read.schema(run.schema).parquet(history_path)
+    return records.sparkSession.read.schema(run.schema).parquet(history_path).select(*RESULT_COLUMNS)
 
 
 def audit_run(spark: SparkSession, tables_dir: str, audit_ts: dt.datetime | None = None) -> DataFrame:

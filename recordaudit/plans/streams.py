@@ -35,11 +35,11 @@ def extract_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         os.path.join(out_dir, "checkpoint"),
     )
     query.awaitTermination()
-    return updater.master(spark)
+    return updater.master()
 
 
 def continuous_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Audit results of the master, re-scored after every batch of streamed extract lines."""
+    """Audit results of the master, kept current with every batch of streamed extract lines."""
     out_dir = job_folder(spark, "continuous_audit")
     master_path = _master_copy(spark, tables_dir, out_dir)
     query, updater = start_master_stream(
@@ -47,7 +47,7 @@ def continuous_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         os.path.join(out_dir, "checkpoint"), rescore=True,
     )
     query.awaitTermination()
-    return spark.read.parquet(updater.results_path)
+    return updater.results()
 
 
 def extract_line_checks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,18 +1,18 @@
 """The line registry: every extract line once, as first delivered, with its check result.
 
-Stored as Parquet partitioned by a hash bucket of extract_id, so all lines
-of a file, and every redelivery of it, share one bucket. Merging a batch of
-lines rewrites only the buckets of the files in the batch, and a merge keeps
-per line the delivery with the earliest received_at, so merging the same
+Stored as Parquet partitioned by bucket, a stretch of neighbouring extract ids.
+Files are numbered as they are issued, so a day's files lie in the last bucket
+or two, and all lines of a file, with every redelivery, share one. Merging a
+batch of lines rewrites only the buckets of the files in the batch, and a merge
+keeps per line the delivery with the earliest received_at, so merging the same
 lines again, in any order or split, leaves the same registry. The typed table
 of accepted lines and the quarantine of rejected lines are derived from it
 bucket by bucket.
 
-Size the number of buckets so that a stream's batch touches a small share of
-the registry. Merged lines are rebalanced by bucket before they are written:
-adaptive execution gathers each bucket into few files and splits a bucket
-that is too large for one task, so a very large file does not make one task
-write its whole bucket.
+Merged lines are rebalanced by bucket before they are written: adaptive
+execution gathers each bucket into few files and splits a bucket that is too
+large for one task, so a very large file does not make one task write its whole
+bucket.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordaudit.functions.text import null_like
 from recordaudit.operators.extracts import (
     first_deliveries,
     quarantined_lines,
@@ -32,16 +33,16 @@ from recordaudit.operators.extracts import (
 from recordaudit.schema import EXTRACT_SCHEMA
 from recordaudit.session import path_exists, shared_folder
 
-DEFAULT_BUCKETS = 32
+FILES_PER_BUCKET = 32
 
 
-def bucket_of(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("extract_id"), F.lit(buckets)).cast("int")
+def bucket_of(files_per_bucket: int) -> Column:
+    return F.floor(F.col("extract_id") / files_per_bucket)
 
 
 def registry_schema(spark: SparkSession):
     empty = spark.createDataFrame([], EXTRACT_SCHEMA)
-    return with_line_problems(empty).withColumn("bucket", F.lit(0)).schema
+    return with_line_problems(empty).withColumn("bucket", F.lit(0).cast("long")).schema
 
 
 def read_registry(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,22 +53,10 @@ def read_registry(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(registry_schema(spark)).parquet(path)
 
 
-class _DynamicOverwrite:
-    def __init__(self, spark: SparkSession):
-        self.spark, self.key = spark, "spark.sql.sources.partitionOverwriteMode"
-
-    def __enter__(self):
-        self.before = self.spark.conf.get(self.key, "static")
-        self.spark.conf.set(self.key, "dynamic")
-
-    def __exit__(self, *exc):
-        self.spark.conf.set(self.key, self.before)
-
-
 def merge_lines(
     lines: DataFrame,
     folder: str,
-    buckets: int = DEFAULT_BUCKETS,
+    files_per_bucket: int = FILES_PER_BUCKET,
     derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> None:
     """Merge raw extract lines into the registry, typed table and quarantine under ``folder``.
@@ -78,24 +67,37 @@ def merge_lines(
     """
     spark = lines.sparkSession
     shared_folder(spark)
-    new = with_line_problems(lines.select(*EXTRACT_SCHEMA.fieldNames())).withColumn(
-        "bucket", bucket_of(buckets)
-    )
+    bucket = bucket_of(files_per_bucket)
+    new = with_line_problems(lines.select(*EXTRACT_SCHEMA.fieldNames())).withColumn("bucket", bucket)
     touched = new.select("bucket").distinct()
-    old = read_registry(spark, folder).join(F.broadcast(touched), "bucket", "left_semi")
+    old = read_registry(spark, folder).join(touched, "bucket", "left_semi")
     merged = first_deliveries(old.unionByName(new)).hint("rebalance", "bucket").checkpoint()
-    with _DynamicOverwrite(spark):
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(folder, "registry"))
-        typed_lines(merged).withColumn("bucket", bucket_of(buckets)).write.mode("overwrite").partitionBy(
-            "bucket"
-        ).parquet(os.path.join(folder, "typed"))
-        quarantined_lines(merged).withColumn("bucket", bucket_of(buckets)).write.mode(
-            "overwrite"
-        ).partitionBy("bucket").parquet(os.path.join(folder, "quarantine"))
-        for name, build in (derived or {}).items():
-            build(merged).withColumn("bucket", bucket_of(buckets)).write.mode("overwrite").partitionBy(
-                "bucket"
-            ).parquet(os.path.join(folder, name))
+    tables = {"registry": lambda rows: rows, "typed": typed_lines, "quarantine": quarantined_lines} | (derived or {})
+    for name, build in tables.items():
+        writer = build(merged).withColumn("bucket", bucket).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(os.path.join(folder, name))
+
+
+def touched_employees(lines: DataFrame, folder: str, note: str) -> DataFrame:
+    """The employee ids whose lines a merge of ``lines`` can change; call it before the merge.
+
+    These are the employees in the lines, and those in the registry under the
+    same line keys, whose line an earlier delivery may replace. They are added to
+    the table ``note``: when a job dies after the merge and runs again, it still
+    finds the ids that the registry no longer shows.
+    """
+    spark = lines.sparkSession
+    keys = lines.select("extract_id", "line_no").distinct()
+    replaced = read_registry(spark, folder).join(keys, ["extract_id", "line_no"], "left_semi")
+    ids = lines.select("employee_id").union(replaced.select("employee_id")).where(~null_like("employee_id"))
+    ids.distinct().write.mode("append").parquet(note)
+    return spark.read.parquet(note).distinct()
+
+
+def typed_lines_of(employees: DataFrame, folder: str) -> DataFrame:
+    """Accepted typed lines of some employees (column ``employee_id``)."""
+    rows = read_registry(employees.sparkSession, folder).drop("bucket")
+    return typed_lines(rows.join(employees, "employee_id", "left_semi").select(*rows.columns))
 
 
 def read_typed(spark: SparkSession, folder: str) -> DataFrame:

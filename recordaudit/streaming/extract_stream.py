@@ -1,19 +1,15 @@
 """Keep the employee master and its audit current from a stream of extract lines.
 
 Extract files land in a source folder; the file source reads them oldest
-first. Each micro-batch is checked and every line is merged into a line
-registry (with the typed table and the quarantine beside it) that
-keeps, per (extract_id, line_no), its earliest delivery with its check
-result. The merge is a min over a struct led by received_at: idempotent and
-order-free, so late files, redeliveries, lines loaded twice and batches
-replayed after a restart all end in the same registry. The master is the
-stored master with each employee replaced by its current version among the
-accepted lines of the registry (latest extract_date, line_no, extract_id).
-
-The registry is partitioned by a hash bucket of extract_id; a
-batch rewrites only the buckets it touches. Progress is kept in the query's
-checkpoint folder, so a restarted query resumes with the next unprocessed
-file. The registry lives in ``sources.line_registry``.
+first. Each micro-batch is merged into the line registry (see
+``sources.line_registry``), which keeps per line its earliest delivery, however
+late it comes. Then the employees in the batch get their current version among
+all accepted lines (latest extract_date, line_no, extract_id), and the stored
+master gets its next generation (see ``sources.generations``): their rows are
+replaced, all others copied. Both steps give the same when they run again, so
+late files, redeliveries, lines loaded twice and batches replayed after a crash
+end in the same master. Progress is kept in the query's checkpoint folder, so a
+restarted query resumes with the next unprocessed file.
 """
 
 from __future__ import annotations
@@ -24,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from recordaudit.operators.extracts import extract_line_checks, typed_lines
+from recordaudit.operators.kept_audit import first_state, next_state
 from recordaudit.operators.master import apply_versions, current_versions
-from recordaudit.operators.scoring import audit
-from recordaudit.schema import EXTRACT_SCHEMA, FLAG_COLUMNS
+from recordaudit.schema import EMPLOYEE_COLUMNS, EXTRACT_SCHEMA, FLAG_COLUMNS
 from recordaudit.session import shared_folder
-from recordaudit.sources.line_registry import DEFAULT_BUCKETS, merge_lines, read_quarantine, read_typed
+from recordaudit.sources.generations import Generations
+from recordaudit.sources.line_registry import merge_lines, read_quarantine, read_registry, touched_employees, typed_lines_of
 
 CONTINUOUS_RESULT_COLUMNS = ["employee_id", "risk_score", "risk_level", *FLAG_COLUMNS, "total_issues"]
 
@@ -42,33 +39,49 @@ def read_extract_stream(spark: SparkSession, source: str, files_per_batch: int |
 
 
 class MasterUpdater:
-    """The foreachBatch step: merge the batch into the line registry, optionally re-audit."""
+    """The foreachBatch step, and the master and results that it keeps under ``work_dir``.
 
-    def __init__(self, master_path: str, work_dir: str, rescore: bool, buckets: int = DEFAULT_BUCKETS):
-        self.master_path = master_path
+    ``master_path`` holds the master as it was before any line; it stays as it is.
+    With ``rescore`` the audit of the master is kept with it.
+    """
+
+    def __init__(self, spark: SparkSession, master_path: str, work_dir: str, rescore: bool):
+        self.first_master = spark.read.parquet(master_path)
         self.work_dir = work_dir
-        self.results_path = os.path.join(work_dir, "results")
-        self.rescore = rescore
-        self.buckets = buckets
+        self.store = Generations(spark, os.path.join(work_dir, "master"))
+        if not self.store.number:
+            self.store.write(**(first_state(self.first_master) if rescore else {"master": self.first_master}))
+        elif rescore and not self.audited:
+            self.store.write(**first_state(self.master()))
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        merge_lines(batch, self.work_dir, self.buckets)
-        if self.rescore:
-            self.write_results(spark)
+    @property
+    def audited(self) -> bool:
+        return "risk_score" in self.store.read("master").columns
 
-    def master(self, spark: SparkSession) -> DataFrame:
-        versions = current_versions(read_typed(spark, self.work_dir))
-        return apply_versions(spark.read.parquet(self.master_path), versions)
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        store = self.store
+        employees = touched_employees(batch, self.work_dir, os.path.join(self.work_dir, "touched", str(store.number)))
+        merge_lines(batch, self.work_dir)
+        versions = current_versions(typed_lines_of(employees, self.work_dir))
+        first = self.first_master.join(employees, "employee_id", "left_semi")
+        fresh = apply_versions(first, versions).checkpoint()
+        if self.audited:
+            state = {name: store.read(name) for name in ("email_counts", "salary_totals", "master")}
+            store.write(**next_state(state, employees, fresh))
+        else:
+            store.write(master=store.read("master").join(employees, "employee_id", "left_anti").unionByName(fresh))
+
+    def master(self) -> DataFrame:
+        """The master with all lines applied that have arrived."""
+        return self.store.read("master").select(*EMPLOYEE_COLUMNS)
+
+    def results(self) -> DataFrame:
+        """The audit results of the master; needs ``rescore``."""
+        return self.store.read("master").select(*CONTINUOUS_RESULT_COLUMNS)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         return read_quarantine(spark, self.work_dir)
 
-    def write_results(self, spark: SparkSession) -> None:
-        """Re-audit the whole current master: outlier and duplicate checks depend on every row."""
-        results = audit(self.master(spark)).select(*CONTINUOUS_RESULT_COLUMNS).checkpoint()
-        results.write.mode("overwrite").parquet(self.results_path)
-
 
 def start_master_stream(
     spark: SparkSession,
@@ -82,7 +95,7 @@ def start_master_stream(
 ) -> tuple[StreamingQuery, MasterUpdater]:
     """Start applying extract lines from ``source`` to the master at ``master_path``."""
     shared_folder(spark)
-    updater = MasterUpdater(master_path, work_dir, rescore)
+    updater = MasterUpdater(spark, master_path, work_dir, rescore)
     writer = (
         read_extract_stream(spark, source, files_per_batch)
         .writeStream.foreachBatch(updater)
@@ -103,7 +116,6 @@ def start_line_checks_stream(
     checkpoint_dir: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Row-level checks of every accepted line, kept current as extract files arrive.
 
@@ -114,7 +126,7 @@ def start_line_checks_stream(
     shared_folder(spark)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_lines(batch, work_dir, buckets, derived={"line_checks": _line_checks})
+        merge_lines(batch, work_dir, derived={"line_checks": _line_checks})
 
     writer = (
         read_extract_stream(spark, source, files_per_batch)
@@ -127,4 +139,5 @@ def start_line_checks_stream(
 
 def read_line_checks(spark: SparkSession, work_dir: str) -> DataFrame:
     """The line checks written by ``start_line_checks_stream``."""
-    return spark.read.parquet(os.path.join(work_dir, "line_checks")).drop("bucket")
+    schema = _line_checks(read_registry(spark, work_dir).drop("bucket")).schema  # the table may still be empty
+    return spark.read.schema(schema).parquet(os.path.join(work_dir, "line_checks")).select(*schema.names)

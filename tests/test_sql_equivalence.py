@@ -16,7 +16,7 @@ from recordaudit.operators import (
     reports_sql,
     scoring_sql,
 )
-from recordaudit.plans import exports, exports_sql, ingest, jobs
+from recordaudit.plans import backfill, exports, exports_sql, ingest, jobs
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -79,6 +79,8 @@ CASES = {
     "issue_episodes": (jobs.issue_episodes, history_sql.ISSUE_EPISODES_SQL, False),
     "csv_export": (exports.csv_export, exports_sql.CSV_EXPORT_SQL, False),
     "extract_ingest": (ingest.extract_ingest, extracts_sql.EXTRACT_INGEST_SQL, False),
+    "employee_version_history": (ingest.employee_version_history, extracts_sql.EMPLOYEE_VERSION_HISTORY_SQL, False),
+    "audit_backfill": (backfill.audit_backfill, extracts_sql.AUDIT_BACKFILL_SQL, False),
     "employee_master_upsert": (ingest.employee_master_upsert, extracts_sql.EMPLOYEE_MASTER_UPSERT_SQL, False),
 }
 

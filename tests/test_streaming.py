@@ -57,8 +57,8 @@ def test_master_stream_survives_restart_and_late_files(spark, data_root):
     )
     q.awaitTermination()
     expected_master = apply_versions(staff_records(spark, tables), current_versions(accepted_lines(lines)))
-    assert_same_rows(rows_of_spark(updater.master(spark)), rows_of_spark(expected_master))
-    results = spark.read.parquet(updater.results_path)
+    assert_same_rows(rows_of_spark(updater.master()), rows_of_spark(expected_master))
+    results = updater.results()
     assert_same_rows(
         rows_of_spark(results),
         rows_of_spark(audit(expected_master).select(*CONTINUOUS_RESULT_COLUMNS)),
@@ -70,7 +70,7 @@ def test_master_stream_survives_restart_and_late_files(spark, data_root):
         rescore=False,
     )
     q.awaitTermination()
-    assert_same_rows(rows_of_spark(updater.master(spark)), rows_of_spark(expected_master))
+    assert_same_rows(rows_of_spark(updater.master()), rows_of_spark(expected_master))
 
 
 def test_line_checks_stream_matches_batch(spark, data_root):
