@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,3 +53,18 @@ def without_null_tokens(c: str | Column) -> Column:
     """The value, or null when it is null-like."""
     c = col_of(c)
     return F.when(~c.isin(*NULL_TOKENS), c)
+
+
+def lower_ascii(c: str | Column) -> Column:
+    """A-Z as small letters; everything else stays."""
+    return F.translate(col_of(c), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def upper_ascii(c: str | Column) -> Column:
+    """a-z as capital letters; everything else stays."""
+    return F.translate(col_of(c), string.ascii_lowercase, string.ascii_uppercase)
+
+
+def trimmed_lower(c: str | Column) -> Column:
+    """The form in which ids are compared: no spaces at either end, no case of A-Z."""
+    return lower_ascii(F.trim(col_of(c)))

@@ -85,3 +85,26 @@ def stale_employees(
     return lookup_join(rows, latest.where(F.col("days_since_extract") > days), ["employee_id"], heavy).where(
         F.col("last_extract_date").isNotNull()
     )
+
+
+def changed_fields(
+    master: DataFrame, versions: DataFrame, heavy_fraction: float = DEFAULT_HEAVY_FRACTION
+) -> DataFrame:
+    """Every field value that ``apply_versions`` would change: (employee_id, column_name, master_value, extract_value).
+
+    All values are given as text. Texts are compared exactly and null differs
+    from every value. An employee new to the master is compared with a row of nulls.
+    """
+    heavy = heavy_keys(master.groupBy("employee_id").count(), ["employee_id"], "count", heavy_fraction)
+    known = lookup_join(master.select(*EMPLOYEE_COLUMNS), versions, ["employee_id"], heavy).where(F.col("v").isNotNull())
+    added = versions.join(master.select("employee_id"), "employee_id", "left_anti")
+    nulls = [F.lit(None).cast(master.schema[c].dataType).alias(c) for c in FIELDS]
+    pairs = known.select("employee_id", *FIELDS, "v").unionByName(added.select("employee_id", *nulls, "v"))
+    fields = F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col(f"v.{c}")), F.struct(
+            F.lit(c).alias("column_name"), F.col(c).cast("string").alias("master_value"),
+            F.col(f"v.{c}").cast("string").alias("extract_value"),
+        ))
+        for c in FIELDS
+    ])
+    return pairs.select("employee_id", F.inline(F.array_compact(fields))).distinct()

@@ -16,7 +16,7 @@ from recordaudit.operators import (
     reports_sql,
     scoring_sql,
 )
-from recordaudit.plans import backfill, exports, exports_sql, ingest, jobs
+from recordaudit.plans import backfill, exports, exports_sql, ingest, jobs, upkeep, upkeep_sql
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -80,6 +80,11 @@ CASES = {
     "csv_export": (exports.csv_export, exports_sql.CSV_EXPORT_SQL, False),
     "extract_ingest": (ingest.extract_ingest, extracts_sql.EXTRACT_INGEST_SQL, False),
     "employee_version_history": (ingest.employee_version_history, extracts_sql.EMPLOYEE_VERSION_HISTORY_SQL, False),
+    "identity_clusters": (upkeep.identity_clusters, upkeep_sql.IDENTITY_CLUSTERS_SQL, False),
+    "record_repair": (upkeep.record_repair, upkeep_sql.RECORD_REPAIR_SQL, False),
+    "merge_preview": (upkeep.merge_preview, upkeep_sql.MERGE_PREVIEW_SQL, False),
+    "missing_value_recovery": (upkeep.missing_value_recovery, upkeep_sql.MISSING_VALUE_RECOVERY_SQL, False),
+    "leaver_purge": (upkeep.leaver_purge, upkeep_sql.LEAVER_PURGE_SQL, False),
     "audit_backfill": (backfill.audit_backfill, extracts_sql.AUDIT_BACKFILL_SQL, False),
     "employee_master_upsert": (ingest.employee_master_upsert, extracts_sql.EMPLOYEE_MASTER_UPSERT_SQL, False),
 }
