@@ -140,6 +140,25 @@ def typed_lines(checked: DataFrame) -> DataFrame:
     )
 
 
+def lenient_records(lines: DataFrame) -> DataFrame:
+    """All lines with every record field typed; a value that does not fit its type becomes null.
+
+    Empty fields and null tokens become null, and texts stay as written, however
+    long. ``bad_values`` names the column and raw text of every value that did not fit.
+    """
+    typed_forms = {"age": typed_age, "salary": typed_salary} | {c: typed_date for c in DATE_COLUMNS}
+    raw = {c: F.when(F.col(c) != "", without_null_tokens(c)) for c in EMPLOYEE_COLUMNS}
+    typed = {c: typed_forms[c](raw[c]) if c in typed_forms else raw[c] for c in EMPLOYEE_COLUMNS}
+    bad = [
+        F.when(raw[c].isNotNull() & typed[c].isNull(), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
+        for c in typed_forms
+    ]
+    others = [c for c in lines.columns if c not in EMPLOYEE_COLUMNS]
+    return lines.select(
+        *others, *[typed[c].alias(c) for c in EMPLOYEE_COLUMNS], F.array_compact(F.array(*bad)).alias("bad_values")
+    )
+
+
 def quarantined_lines(checked: DataFrame) -> DataFrame:
     """Rejected lines with the column, raw value and reason of each problem."""
     return checked.where(F.size("problems") > 0).select(

@@ -176,6 +176,26 @@ staff AS (
     FROM runs r JOIN accepted a ON a.extract_date < r.run_date AND a.employee_id IS NOT NULL
   ) WHERE _r = 1
 ),
-{audited_cte("staff", "run_date")}
+{audited_cte("staff", "run_date", "run_date")}
 SELECT run_date, employee_id, {", ".join(FLAG_COLUMNS)}, risk_score, risk_level, total_issues
 FROM audited"""
+
+
+def _lenient(c: str) -> str:
+    return _typed(c).replace(_value(c), f"nullif({_value(c)}, '')")
+
+
+_BAD = " + ".join(
+    f"(nullif({_value(c)}, '') IS NOT NULL AND ({_lenient(c)}) IS NULL)::INT" for c in ("age", "salary", *DATE_COLUMNS)
+)
+
+# The audit of each extract file on its own; values that do not fit their type count as missing.
+CSV_FILE_AUDIT_SQL = f"""WITH {_FIRST},
+lines AS (
+  SELECT extract_id, line_no, ({_BAD})::INTEGER AS bad_fields,
+    {", ".join(f"{_lenient(c)} AS {c}" for c in EMPLOYEE_COLUMNS)}
+  FROM first
+),
+{audited_cte("lines", "extract_id, line_no, bad_fields", "extract_id")}
+SELECT extract_id, line_no, {", ".join(EMPLOYEE_COLUMNS + FLAG_COLUMNS)}, risk_score, risk_level, total_issues, bad_fields
+FROM audited"""

@@ -144,3 +144,27 @@ def clean_records(audited: DataFrame) -> DataFrame:
         "employee_id", "full_name", "age", "gender", "email", "phone", "department",
         "job_role", "join_date", "salary", "employment_status", "pan_number",
     )
+
+
+# The workbook's record sheets: title, rows, and how a true and a false flag are shown.
+SHEETS = (
+    ("📋 Audit Log", audit_log, "⚠ YES", "✓"),
+    ("🚨 High Risk", high_risk_records, "🔴 FLAG", "FALSE"),
+    ("✅ Clean Data", clean_records, "", ""),
+)
+
+
+def workbook_sheets(audited: DataFrame) -> DataFrame:
+    """The record sheets as the workbook shows them: one row per row of a report, all values as text in its column order.
+
+    Flags are markers, numbers have no thousands commas, and null is the empty text.
+    """
+    sheets = []
+    for title, build, yes, no in SHEETS:
+        rows = build(audited)
+        cells = [
+            F.when(F.col(c), yes).otherwise(no) if kind == "boolean" else F.coalesce(F.col(c).cast("string"), F.lit(""))
+            for c, kind in rows.dtypes
+        ]
+        sheets.append(rows.select(F.lit(title).alias("sheet"), "employee_id", F.array(*cells).alias("cells")))
+    return sheets[0].unionByName(sheets[1]).unionByName(sheets[2])

@@ -96,3 +96,26 @@ CLEAN_RECORDS_SQL = f"""WITH {AUDITED_CTE}
 SELECT employee_id, full_name, age, gender, email, phone, department, job_role,
   join_date, salary, employment_status, pan_number
 FROM audited WHERE risk_level = 'CLEAN'"""
+
+
+def _text(columns: str) -> str:
+    return ", ".join(f"coalesce({c.strip()}::VARCHAR, '')" for c in columns.split(","))
+
+
+def _marks(columns: str, yes: str, no: str) -> str:
+    return ", ".join(f"CASE WHEN {c.strip()} THEN '{yes}' ELSE '{no}' END" for c in columns.split(","))
+
+
+WORKBOOK_SHEETS_SQL = f"""WITH {AUDITED_CTE}
+SELECT '📋 Audit Log' AS sheet, employee_id, [
+  {_text('employee_id, full_name, department, job_role, salary, employment_status, risk_score, risk_level, total_issues')},
+  {_marks("""underage_risk, negative_salary, missing_salary, missing_dept, invalid_email, duplicate_email,
+    missing_pan, missing_email, missing_dob, missing_phone, salary_outlier""", '⚠ YES', '✓')}] AS cells
+FROM audited
+UNION ALL SELECT '🚨 High Risk', employee_id, [
+  {_text('employee_id, full_name, age, department, salary, risk_score, risk_level')},
+  {_marks('underage_risk, negative_salary, missing_dept', '🔴 FLAG', 'FALSE')}]
+FROM audited WHERE risk_level = 'HIGH'
+UNION ALL SELECT '✅ Clean Data', employee_id, [{_text("""employee_id, full_name, age, gender, email, phone,
+  department, job_role, join_date, salary, employment_status, pan_number""")}]
+FROM audited WHERE risk_level = 'CLEAN'"""

@@ -56,8 +56,11 @@ audited AS (
 )"""
 
 
-def audited_cte(table: str, by: str) -> str:
-    """The audit of ``table`` with the whole-table figures taken over the rows that share the column ``by``."""
+def audited_cte(table: str, further: str, by: str) -> str:
+    """The audit of ``table`` with the whole-table figures taken over the rows that share the column ``by``.
+
+    ``further`` lists columns to return besides those of a record.
+    """
     cte = AUDITED_CTE.replace("staff_records", table)
     for whole, within in (
         ("SELECT avg(", f"SELECT {by}, avg("),
@@ -67,7 +70,7 @@ def audited_cte(table: str, by: str) -> str:
         ("ON r.email = e.email", f"ON r.email = e.email AND r.{by} = e.{by}\n  LEFT JOIN audit_stats t ON r.{by} = t.{by}"),
         ("(SELECT m FROM audit_stats)", "t.m"),
         ("(SELECT s FROM audit_stats)", "t.s"),
-        ("SELECT employee_id, full_name", f"SELECT {by}, employee_id, full_name"),
+        ("SELECT employee_id, full_name", f"SELECT {further}, employee_id, full_name"),
     ):
         assert whole in cte, whole
         cte = cte.replace(whole, within)

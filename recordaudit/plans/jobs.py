@@ -85,6 +85,11 @@ def clean_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.clean_records(_audited(spark, tables_dir))
 
 
+def workbook_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audit log, high-risk list and clean data as the report workbook displays them."""
+    return reports.workbook_sheets(_audited(spark, tables_dir))
+
+
 def headcount_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and share per raw department, blanks labelled missing, largest first."""
     return analyses.headcount_share(staff_records(spark, tables_dir))

@@ -40,6 +40,8 @@ def canon(v):
         return v
     if isinstance(v, int):
         return v
+    if isinstance(v, list):
+        return tuple(canon(x) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):

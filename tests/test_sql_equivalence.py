@@ -16,7 +16,7 @@ from recordaudit.operators import (
     reports_sql,
     scoring_sql,
 )
-from recordaudit.plans import backfill, exports, exports_sql, ingest, jobs, upkeep, upkeep_sql
+from recordaudit.plans import backfill, exports, exports_sql, file_audit, ingest, jobs, upkeep, upkeep_sql
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -85,6 +85,8 @@ CASES = {
     "merge_preview": (upkeep.merge_preview, upkeep_sql.MERGE_PREVIEW_SQL, False),
     "missing_value_recovery": (upkeep.missing_value_recovery, upkeep_sql.MISSING_VALUE_RECOVERY_SQL, False),
     "leaver_purge": (upkeep.leaver_purge, upkeep_sql.LEAVER_PURGE_SQL, False),
+    "csv_file_audit": (file_audit.csv_file_audit, extracts_sql.CSV_FILE_AUDIT_SQL, False),
+    "workbook_sheets": (jobs.workbook_sheets, reports_sql.WORKBOOK_SHEETS_SQL, False),
     "audit_backfill": (backfill.audit_backfill, extracts_sql.AUDIT_BACKFILL_SQL, False),
     "employee_master_upsert": (ingest.employee_master_upsert, extracts_sql.EMPLOYEE_MASTER_UPSERT_SQL, False),
 }
