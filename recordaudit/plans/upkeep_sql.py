@@ -3,9 +3,10 @@
 import string
 
 from recordaudit.functions.text import SINGLE_DOT_EMAIL
-from recordaudit.operators.extracts_sql import ACCEPTED_CTE
+from recordaudit.operators.extracts_sql import ACCEPTED_CTE, CSV_FILE_AUDIT_SQL
 from recordaudit.operators.repair import CATEGORIES
-from recordaudit.schema import DATE_COLUMNS, EMPLOYEE_COLUMNS, TEXT_COLUMNS
+from recordaudit.operators.rules import ROW_LEVEL_FLAGS
+from recordaudit.schema import DATE_COLUMNS, EMPLOYEE_COLUMNS, TEXT_COLUMNS, TEXT_LIMITS
 
 
 def _lower(text: str) -> str:
@@ -109,3 +110,60 @@ LEAVER_PURGE_SQL = f"WITH {_DUE}\n" + "\nUNION ALL ".join(
 FROM {t} t LEFT JOIN due d ON {_plain('t.employee_id')} = d.id"""
     for t in ("staff_records", "staff_extract_lines", "audit_history")
 )
+
+_NAME = r"nullif(array_to_string(list_sort(regexp_extract_all(lower(full_name), '\p{L}+')), ' '), '')"
+
+NEW_HIRE_MATCHING_SQL = f"""WITH {ACCEPTED_CTE},
+{_CURRENT},
+person AS (
+  SELECT employee_id AS id, true AS is_new, pan_number, email, date_of_birth, {_NAME} AS name FROM cur
+  WHERE employee_id NOT IN (SELECT employee_id FROM staff_records)
+  UNION ALL SELECT employee_id, false, pan_number, email, date_of_birth, {_NAME} FROM staff_records
+),
+pairs AS (
+  SELECT n.id AS new_id, s.id AS staff_id,
+    bool_or({_plain('n.id')} = {_plain('s.id')} AND {_plain('n.id')} <> '') AS same_id,
+    coalesce(bool_or({_plain('n.pan_number')} = {_plain('s.pan_number')} AND {_plain('n.pan_number')} <> ''), false) AS same_pan,
+    coalesce(bool_or({_plain('n.email')} = {_plain('s.email')} AND contains(n.email, '@')), false) AS same_email,
+    coalesce(bool_or(n.date_of_birth = s.date_of_birth AND levenshtein(n.name, s.name) <= 2), false) AS similar_name
+  FROM person n JOIN person s ON n.is_new AND NOT s.is_new AND (
+    {_plain('n.id')} = {_plain('s.id')} OR {_plain('n.pan_number')} = {_plain('s.pan_number')}
+    OR {_plain('n.email')} = {_plain('s.email')} OR n.date_of_birth = s.date_of_birth)
+  GROUP BY 1, 2
+)
+SELECT * FROM pairs WHERE same_id OR same_pan OR same_email OR similar_name"""
+
+_RULES = [*ROW_LEVEL_FLAGS, "bad_fields"]
+
+EXTRACT_FILE_GATE_SQL = f"""WITH audit AS ({CSV_FILE_AUDIT_SQL}),
+file AS (
+  SELECT extract_id, regexp_replace(min(file_name), '_[^_]*$', '') AS source, min(extract_date) AS extract_date
+  FROM staff_extract_lines GROUP BY 1
+),
+counts AS (
+  {" UNION ALL ".join(f"SELECT extract_id, '{r}' AS rule_name, count(*) AS lines, count_if({r}::INT > 0) AS faulty_lines FROM audit GROUP BY 1" for r in _RULES)}
+),
+shares AS (
+  SELECT c.*, (SELECT sum(d.faulty_lines) / sum(d.lines) FROM counts d JOIN file g USING (extract_id)
+    WHERE g.source = f.source AND g.extract_date < f.extract_date AND d.rule_name = c.rule_name) AS expected_share
+  FROM counts c JOIN file f USING (extract_id)
+),
+judged AS (
+  SELECT *, coalesce(faulty_lines - lines * expected_share
+    > 3 * sqrt(lines * expected_share * (1 - expected_share)), false) AS unusual FROM shares
+)
+SELECT extract_id, rule_name, lines::BIGINT AS lines, faulty_lines::BIGINT AS faulty_lines, expected_share, unusual,
+  bool_or(unusual) OVER (PARTITION BY extract_id) AS held
+FROM judged"""
+
+CONSTRAINED_LOAD_SQL = f"""WITH rest AS (
+  SELECT DISTINCT * FROM staff_records
+  WHERE full_name IS NOT NULL AND {" AND ".join(f"coalesce(length({c}), 0) <= {n}" for c, n in TEXT_LIMITS.items())}
+),
+employees AS (SELECT * FROM rest WHERE employee_id IN (SELECT employee_id FROM rest GROUP BY 1 HAVING count(*) = 1)),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY audit_date DESC) AS _r
+    FROM audit_history WHERE length(risk_level) <= 10) WHERE _r = 1
+)
+SELECT {", ".join("e." + c for c in EMPLOYEE_COLUMNS)}, audit_date, risk_score, risk_level
+FROM employees e LEFT JOIN latest USING (employee_id)"""

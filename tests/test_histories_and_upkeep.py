@@ -16,12 +16,14 @@ from recordaudit.operators.master import apply_versions, changed_fields, current
 from recordaudit.operators.retention import due_leavers
 from recordaudit.operators.rules import with_duplicate_flag
 from recordaudit.operators.scoring import audit
+from recordaudit.operators.matching import similar_names
+from recordaudit.operators.pseudonyms import with_pseudonyms
 from recordaudit.operators.synth import inject_defects
 from recordaudit.plans.backfill import backfill_audits
 from recordaudit.plans.file_audit import audit_csv_files
 from recordaudit.plans.ingest import update_version_history
 from recordaudit.plans.upkeep import purge_leavers
-from recordaudit.schema import EMPLOYEE_COLUMNS, EMPLOYEE_SCHEMA, EXTRACT_SCHEMA
+from recordaudit.schema import EMPLOYEE_COLUMNS, EMPLOYEE_SCHEMA, EXTRACT_SCHEMA, FLAG_COLUMNS
 from recordaudit.sources.generations import END_MARK, Generations
 from recordaudit.sources.tables import staff_extract_lines, staff_records
 from tests.compare import assert_same_rows, rows_of_spark
@@ -209,3 +211,38 @@ def test_repeated_rows_get_defects_of_their_own(spark):
     copies = people(spark, *[{"employee_id": "A", "department": "Sales"}] * 400).withColumn("k", F.monotonically_increasing_id())
     blank = inject_defects(copies, "k", defects={"department": {"blank": 0.5}}).where("department = ''").count()
     assert 120 < blank < 280
+
+
+def test_names_two_edits_apart_are_found_among_equal_birth_dates(spark):
+    born = dt.date(1990, 1, 1)
+    names = ["Ann Lee", "Lee, Anne", "Lea Ann", "Li Ann", "Bo", "B", "Bob Xu", "Ann Lee Smith", "Éva Nagy", "Nagy Eva", "O'Hara", None, "12"]
+    staff = people(spark, *[{"employee_id": f"S{i}", "full_name": n, "date_of_birth": born} for i, n in enumerate(names)])
+    new = people(spark, *[{"employee_id": f"N{i}", "full_name": n, "date_of_birth": born} for i, n in enumerate(names)])
+    pairs = {(int(r.new_id[1:]), int(r.staff_id[1:])) for r in similar_names(new, staff).collect()}
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, last = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[j - 1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    plain = [" ".join(sorted("".join(c if c.isalpha() else " " for c in (n or "")).lower().split())) for n in names]
+    assert pairs == {(i, j) for i, a in enumerate(plain) for j, b in enumerate(plain) if a and b and distance(a, b) <= 2}
+
+
+def test_a_shared_copy_has_the_same_issues_and_no_names(spark, data_root):
+    records = staff_records(spark, os.path.join(data_root, "odd")).withColumn("place", F.monotonically_increasing_id()).checkpoint()
+    copy, other = with_pseudonyms(records, "made-up secret"), with_pseudonyms(records, "another")
+    issues = ["place", *FLAG_COLUMNS, "risk_score", "total_issues"]
+    assert_same_rows(rows_of_spark(audit(copy).select(*issues)), rows_of_spark(audit(records).select(*issues)))
+    both = records.alias("r").join(copy.alias("c"), "place").join(other.alias("o"), "place")
+    for column in ("employee_id", "full_name", "email", "phone", "manager_id", "pan_number"):
+        r, c, o = (F.col(f"{t}.{column}") for t in "rco")
+        filled = both.where(r.rlike("[^ \\t]"))
+        assert filled.where((r == c) | (c == o)).isEmpty()
+        counts = filled.agg(F.count_distinct(r), F.count_distinct(c), F.count_distinct(r, c)).first()
+        assert len(set(counts)) == 1
+    managers = [t.select("employee_id").join(t.select(F.col("manager_id").alias("employee_id")), "employee_id").count() for t in (records, copy)]
+    assert managers[0] == managers[1] > 0

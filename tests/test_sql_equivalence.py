@@ -84,6 +84,9 @@ CASES = {
     "record_repair": (upkeep.record_repair, upkeep_sql.RECORD_REPAIR_SQL, False),
     "merge_preview": (upkeep.merge_preview, upkeep_sql.MERGE_PREVIEW_SQL, False),
     "missing_value_recovery": (upkeep.missing_value_recovery, upkeep_sql.MISSING_VALUE_RECOVERY_SQL, False),
+    "new_hire_matching": (upkeep.new_hire_matching, upkeep_sql.NEW_HIRE_MATCHING_SQL, False),
+    "extract_file_gate": (upkeep.extract_file_gate, upkeep_sql.EXTRACT_FILE_GATE_SQL, False),
+    "constrained_load": (upkeep.constrained_load, upkeep_sql.CONSTRAINED_LOAD_SQL, False),
     "leaver_purge": (upkeep.leaver_purge, upkeep_sql.LEAVER_PURGE_SQL, False),
     "csv_file_audit": (file_audit.csv_file_audit, extracts_sql.CSV_FILE_AUDIT_SQL, False),
     "workbook_sheets": (jobs.workbook_sheets, reports_sql.WORKBOOK_SHEETS_SQL, False),
