@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from recordaudit.functions.text import is_blank
 from recordaudit.operators.skew import DEFAULT_HEAVY_FRACTION, heavy_keys, lookup_join
 
+#: Levels of the hierarchy that are read as separate tables before they are put into one.
+LEVELS_PER_TABLE = 50
+
 
 def manager_risk_exposure(audited: DataFrame) -> DataFrame:
     """Per present manager_id: direct report rows, HIGH and MEDIUM among them, HIGH share.
@@ -36,7 +39,7 @@ def reporting_chain_depth(
 
     Breadth-first search from the tops down the reporting edges, one join per
     level. depth(x) is 1 + the smallest depth among x's managers, which is the
-    level at which the search first reaches x. Each level's result is
+    level at which the search first reaches x. Each level's new ids are
     checkpointed to the session's checkpoint folder, so lineage stays short
     and a lost executor recomputes one level only. The loop ends when a level
     adds no employee; ids never reached get a null depth and in_cycle true.
@@ -78,7 +81,9 @@ def reporting_chain_depth(
         )
         if children.isEmpty():
             break
-        reached = reached.unionByName(children).checkpoint()
+        reached = reached.unionByName(children)
+        if level % LEVELS_PER_TABLE == 0:  # very long chains would otherwise make very long plans
+            reached = reached.checkpoint()
         frontier = children
     depth = ids.join(reached, "employee_id", "left")
     return depth.select(

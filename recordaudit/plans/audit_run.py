@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from recordaudit.functions.time import wall_clock
 from recordaudit.operators.constraints import not_null_violations, primary_key_violations
 from recordaudit.operators.scoring import audit
-from recordaudit.plans.exports import write_report_bundle
+from recordaudit.plans.exports import audited_rows, write_report_bundle
 from recordaudit.schema import RESULT_COLUMNS
 from recordaudit.session import job_folder, path_exists, shared_folder
 from recordaudit.sources.tables import audit_history, staff_records
@@ -65,7 +65,9 @@ def run_audit(records: DataFrame, out_dir: str, audit_ts: dt.datetime) -> DataFr
     """
     spark = records.sparkSession
     shared_folder(spark)
-    audited = audit(records).checkpoint()
+    reports = os.path.join(out_dir, "reports")
+    write_report_bundle(audit(records), reports, audit_ts.date())
+    audited = audited_rows(spark, reports, audit_ts.date())
     primary_key_violations(records).write.mode("overwrite").parquet(
         os.path.join(out_dir, "violations", "primary_key")
     )
@@ -75,7 +77,6 @@ def run_audit(records: DataFrame, out_dir: str, audit_ts: dt.datetime) -> DataFr
     results_path = os.path.join(out_dir, "audit_results")
     results = results_of(audited, audit_ts)
     _replace_run(results_path, results, audit_ts)
-    write_report_bundle(audited, os.path.join(out_dir, "reports"), audit_ts.date())
     stored = spark.read.schema(results.schema).parquet(results_path)
     return stored.where(F.col("audit_date") == wall_clock(audit_ts)).select(
         *RESULT_COLUMNS

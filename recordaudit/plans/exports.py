@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from recordaudit.operators import reports
 from recordaudit.operators.scoring import audit
-from recordaudit.session import job_folder, shared_folder
+from recordaudit.session import job_folder
 from recordaudit.sources.csv import read_csv, write_csv
 from recordaudit.sources.tables import staff_records
 
@@ -46,14 +46,15 @@ def export_csv(records: DataFrame, path: str) -> DataFrame:
 def write_report_bundle(audited: DataFrame, folder: str, run_date: dt.date) -> DataFrame:
     """Write the nine report tables of one run under ``folder/run_date=<date>`` and a manifest.
 
-    The audited rows are checkpointed once and every table is computed from
-    them. Row counts are observed while each table is written, so no table is
-    read twice. Writing the same run again replaces that run's bundle.
+    The audited rows are stored once beside the tables (see ``audited_rows``), and
+    each table reads the columns it needs from there. Row counts are observed
+    while a table is written, so no table is read twice. Writing the same run
+    again replaces that run's bundle.
     """
     spark = audited.sparkSession
-    shared_folder(spark)
-    rows = audited.checkpoint()
     run_dir = os.path.join(folder, f"run_date={run_date.isoformat()}")
+    audited.write.mode("overwrite").parquet(os.path.join(run_dir, "_audited"))
+    rows = audited_rows(spark, folder, run_date)
     manifest = []
     for name, build in REPORT_TABLES:
         obs = Observation(name)
@@ -67,6 +68,11 @@ def write_report_bundle(audited: DataFrame, folder: str, run_date: dt.date) -> D
     return spark.read.schema(MANIFEST_SCHEMA).parquet(os.path.join(run_dir, "_manifest"))
 
 
+def audited_rows(spark: SparkSession, folder: str, run_date: dt.date) -> DataFrame:
+    """The audited records from which the bundle of a run was made."""
+    return spark.read.parquet(os.path.join(folder, f"run_date={run_date.isoformat()}", "_audited"))
+
+
 def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """staff_records written as headered CSV files and read back."""
     return export_csv(staff_records(spark, tables_dir), os.path.join(job_folder(spark, "csv_export"), "staff"))

@@ -116,22 +116,26 @@ _NAME = r"nullif(array_to_string(list_sort(regexp_extract_all(lower(full_name),
 NEW_HIRE_MATCHING_SQL = f"""WITH {ACCEPTED_CTE},
 {_CURRENT},
 person AS (
-  SELECT employee_id AS id, true AS is_new, pan_number, email, date_of_birth, {_NAME} AS name FROM cur
-  WHERE employee_id NOT IN (SELECT employee_id FROM staff_records)
-  UNION ALL SELECT employee_id, false, pan_number, email, date_of_birth, {_NAME} FROM staff_records
+  SELECT DISTINCT employee_id AS id, is_new, nullif({_plain('employee_id')}, '') AS plain_id,
+    nullif({_plain('pan_number')}, '') AS pan, CASE WHEN contains(email, '@') THEN {_plain('email')} END AS email,
+    date_of_birth, {_NAME} AS name
+  FROM (
+    SELECT employee_id, true AS is_new, pan_number, email, date_of_birth, full_name FROM cur
+    WHERE employee_id NOT IN (SELECT employee_id FROM staff_records)
+    UNION ALL SELECT employee_id, false, pan_number, email, date_of_birth, full_name FROM staff_records
+  )
 ),
-pairs AS (
-  SELECT n.id AS new_id, s.id AS staff_id,
-    bool_or({_plain('n.id')} = {_plain('s.id')} AND {_plain('n.id')} <> '') AS same_id,
-    coalesce(bool_or({_plain('n.pan_number')} = {_plain('s.pan_number')} AND {_plain('n.pan_number')} <> ''), false) AS same_pan,
-    coalesce(bool_or({_plain('n.email')} = {_plain('s.email')} AND contains(n.email, '@')), false) AS same_email,
-    coalesce(bool_or(n.date_of_birth = s.date_of_birth AND levenshtein(n.name, s.name) <= 2), false) AS similar_name
-  FROM person n JOIN person s ON n.is_new AND NOT s.is_new AND (
-    {_plain('n.id')} = {_plain('s.id')} OR {_plain('n.pan_number')} = {_plain('s.pan_number')}
-    OR {_plain('n.email')} = {_plain('s.email')} OR n.date_of_birth = s.date_of_birth)
-  GROUP BY 1, 2
+n AS (SELECT * FROM person WHERE is_new),
+s AS (SELECT * FROM person WHERE NOT is_new),
+found AS (
+  SELECT n.id AS new_id, s.id AS staff_id, 'id' AS reason FROM n JOIN s USING (plain_id)
+  UNION ALL SELECT n.id, s.id, 'pan' FROM n JOIN s USING (pan)
+  UNION ALL SELECT n.id, s.id, 'email' FROM n JOIN s USING (email)
+  UNION ALL SELECT n.id, s.id, 'name' FROM n JOIN s USING (date_of_birth) WHERE levenshtein(n.name, s.name) <= 2
 )
-SELECT * FROM pairs WHERE same_id OR same_pan OR same_email OR similar_name"""
+SELECT new_id, staff_id, bool_or(reason = 'id') AS same_id, bool_or(reason = 'pan') AS same_pan,
+  bool_or(reason = 'email') AS same_email, bool_or(reason = 'name') AS similar_name
+FROM found GROUP BY 1, 2"""
 
 _RULES = [*ROW_LEVEL_FLAGS, "bad_fields"]
 
