@@ -118,14 +118,14 @@ def sorted_id_lists(rows: DataFrame, key: str | list[str], id_col: str) -> DataF
 
     The ids of one key are first sorted in pieces grouped by (key, id prefix),
     so a key held by a large share of rows is sorted by many tasks. Every
-    prefix has the same length, the longest id's length less four, so the
+    prefix has the same length, the usual id's length less four, so the
     order of prefixes is the order of ids and the pieces only need
-    concatenating in prefix order (a piece holds ids that differ in their
-    last four characters at most).
+    concatenating in prefix order (a piece holds ids that mostly differ in
+    their last four characters only; a few very long ids do not matter).
     """
     keys = [key] if isinstance(key, str) else list(key)
-    longest = rows.select(F.max(F.char_length(id_col))).scalar()
-    prefix_len = F.greatest(longest - PIECE_SUFFIX, F.lit(1))
+    usual = rows.select(F.percentile_approx(F.char_length(id_col), 0.5)).scalar()
+    prefix_len = F.greatest(usual - PIECE_SUFFIX, F.lit(1))
     prefix = F.substring(F.col(id_col), F.lit(1), prefix_len)
     pieces = rows.groupBy(*keys, prefix.alias("_prefix")).agg(
         F.count("*").alias("_n"),

@@ -218,7 +218,9 @@ def out_of_order_files(lines: DataFrame) -> DataFrame:
     date and the day f arrived, so f is paired with the files of exactly
     those dates: an equi-join on extract_date over f's lateness window, not
     a pairwise comparison of all files. Files that arrived before their own
-    business date are rare anomalies and are compared with every file.
+    business date can count for files of any earlier date: those of the same
+    arrival day are joined by that day, and those of earlier days are counted
+    from two tables of days, whose size follows the calendar, not the files.
     """
     files = lines.groupBy("extract_id").agg(
         F.min("file_name").alias("file_name"),
@@ -242,13 +244,19 @@ def out_of_order_files(lines: DataFrame) -> DataFrame:
     regular = candidates.join(
         others.where(~F.col("_early")), F.col("_date") == F.col("_other_date")
     ).where(F.col("_other_arrival") < F.col("first_received_at"))
-    early = files.join(
-        others.where(F.col("_early")),
-        (F.col("_other_date") > F.col("extract_date"))
-        & (F.col("_other_arrival") < F.col("first_received_at")),
+    early = others.where("_early").withColumn("_day", F.to_date("_other_arrival"))
+    dated = files.withColumn("_day", arrival_day)
+    newer = F.col("_other_date") > F.col("extract_date")
+    same_day = dated.join(early, "_day").where(newer & (F.col("_other_arrival") < F.col("first_received_at")))
+    days = dated.groupBy("extract_date", "_day").count().drop("count")
+    early_days = early.groupBy("_other_date", F.col("_day").alias("_other_day")).agg(F.count("*").alias("_n"))
+    before = days.join(early_days, newer & (F.col("_other_day") < F.col("_day"))).groupBy("extract_date", "_day").agg(F.sum("_n").alias("_n"))
+    counts = (
+        regular.select("extract_id", F.lit(1).alias("_n"))
+        .unionByName(same_day.select("extract_id", F.lit(1).alias("_n")))
+        .unionByName(dated.join(before, ["extract_date", "_day"]).select("extract_id", "_n"))
+        .groupBy("extract_id").agg(F.sum("_n").alias("newer_files_before"))
     )
-    matched = regular.select("extract_id", "_other").unionByName(early.select("extract_id", "_other"))
-    counts = matched.groupBy("extract_id").agg(F.count("*").alias("newer_files_before"))
     return files.join(counts, "extract_id").select(
         "extract_id", "file_name", "extract_date", "first_received_at", "newer_files_before"
     )

@@ -86,3 +86,17 @@ def test_raw_field_typing_edges(spark):
     assert typed[14].join_date == dt.date(2024, 2, 29)
     assert typed[19].email is None
     assert not {3, 5, 7, 8, 10, 12, 13, 15, 16, 18} & set(typed)
+
+
+def test_files_that_arrive_before_their_date_count_for_all_older_ones(spark):
+    import datetime as dt
+    import random
+
+    from recordaudit.operators.extracts import out_of_order_files
+
+    draw, start = random.Random(7), dt.datetime(2025, 3, 1)
+    files = [(i, draw.randint(0, 9), start + dt.timedelta(hours=draw.randint(0, 240))) for i in range(60)]
+    rows = [(i, f"f{i}", (start + dt.timedelta(days=d)).date(), arrived) for i, d, arrived in files]
+    got = out_of_order_files(spark.createDataFrame(rows, "extract_id long, file_name string, extract_date date, received_at timestamp_ntz"))
+    want = {i: sum(e > d and b < a for _, e, b in files) for i, d, a in files}
+    assert {r.extract_id: r.newer_files_before for r in got.collect()} == {i: n for i, n in want.items() if n}
