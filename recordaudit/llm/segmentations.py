@@ -26,8 +26,10 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -147,8 +149,10 @@ class Lattice:
         at, going, step, edges, walks = at.copy(), np.flatnonzero(at < stop), 0, [], []
         while len(going):
             here = at[going]
-            edge = np.searchsorted(self.upto, here + uniform(keys[going], step), "right")
-            edge = np.clip(edge, self.first_edge[here], self.first_edge[here + 1] - 1)
+            edge, drawn = self.first_edge[here], here + uniform(keys[going], step)
+            last, ahead = self.first_edge[here + 1] - 1, np.arange(len(here))
+            while len(ahead := ahead[(self.upto[edge[ahead]] <= drawn[ahead]) & (edge[ahead] < last[ahead])]):
+                edge[ahead] += 1  # few pieces begin at a character, so trying them in turn beats a search
             edges.append(edge)
             walks.append(going)
             at[going] = self.target[edge]
@@ -220,8 +224,9 @@ class Search:
 
 def sample_block(keys: list[int], texts: list[str | None], vocabulary: Pieces, k: int) -> list[list[tuple]]:
     """Per text: up to ``k`` samples (log-probability, log inclusion probability, piece ids)."""
-    index: dict[str, int] = {}
-    words = [np.array([index.setdefault(w, len(index)) for w in t.split(" ")] if t else [], np.int64) for t in texts]
+    split = [t.split(" ") if t else [] for t in texts]
+    codes, index = pd.factorize(np.array([*chain.from_iterable(split)], object))
+    words = np.split(codes, np.cumsum([len(w) for w in split])[:-1])
     lattice = Lattice([SPACE + w for w in index], vocabulary)
     searches = [Search(key, w) for key, w in zip(keys, words, strict=True)]
     todo = []  # (search, noisy value, pieces kept from an earlier path, their words, first word to draw, where it begins)
