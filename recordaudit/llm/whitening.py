@@ -16,6 +16,7 @@ columns are ignored.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import DenseMatrix
@@ -50,7 +51,8 @@ def grid_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embed
 def block_matrix(rows: DataFrame, width: int) -> BlockMatrix:
     """A BlockMatrix of rows (index, array of doubles). Indexes that are missing are rows of zeros."""
     vectors = MLUtils.convertVectorColumnsFromML(rows.select("index", array_to_vector("centred").alias("vector")), "vector")
-    return IndexedRowMatrix(vectors).toBlockMatrix(ROWS_PER_BLOCK, width)
+    # Every product reads the blocks several times, first for their sizes.
+    return IndexedRowMatrix(vectors).toBlockMatrix(ROWS_PER_BLOCK, width).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def scatter(matrix: BlockMatrix, splits: int) -> np.ndarray:
