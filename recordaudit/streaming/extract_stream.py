@@ -17,9 +17,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from recordaudit.operators.extracts import extract_line_checks, typed_lines
+from recordaudit.operators.extracts import LINE_KEY, extract_line_checks, typed_lines
 from recordaudit.operators.kept_audit import first_state, next_state
 from recordaudit.operators.master import apply_versions, current_versions
 from recordaudit.schema import EMPLOYEE_COLUMNS, EXTRACT_SCHEMA, FLAG_COLUMNS
@@ -138,6 +139,11 @@ def start_line_checks_stream(
 
 
 def read_line_checks(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The line checks written by ``start_line_checks_stream``."""
-    schema = _line_checks(read_registry(spark, work_dir).drop("bucket")).schema  # the table may still be empty
-    return spark.read.schema(schema).parquet(os.path.join(work_dir, "line_checks")).select(*schema.names)
+    """The line checks written by ``start_line_checks_stream``, of all lines that are accepted by now.
+
+    An earlier delivery that comes late may turn an accepted line into a rejected one.
+    """
+    lines = read_registry(spark, work_dir).drop("bucket")
+    schema = _line_checks(lines).schema  # the table may still be empty
+    stored = spark.read.schema(schema).parquet(os.path.join(work_dir, "line_checks")).select(*schema.names)
+    return stored.join(lines.where(F.size("problems") == 0), LINE_KEY, "left_semi")

@@ -87,3 +87,19 @@ def test_line_checks_stream_matches_batch(spark, data_root):
     q.awaitTermination()
     got = read_line_checks(spark, os.path.join(work, "out"))
     assert_same_rows(rows_of_spark(got), rows_of_spark(extract_line_checks(accepted_lines(lines))))
+
+
+def test_line_rejected_by_a_late_first_delivery_has_no_checks(spark, data_root):
+    lines = staff_extract_lines(spark, os.path.join(data_root, "odd"))
+    line = lines.join(accepted_lines(lines).select("extract_id", "line_no", "received_at").limit(1), ["extract_id", "line_no", "received_at"])
+    line = line.select(*lines.columns).limit(1).checkpoint()
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    first = line.withColumns({"age": F.lit("unknown age"), "received_at": F.col("received_at") - F.expr("interval 1 hour")})
+    for part, arrived, checked in (("a", line, 1), ("b", first, 0)):
+        _stage(arrived, landing, part, 1)
+        start_line_checks_stream(
+            spark, os.path.join(landing, "staff_extract_lines-*.parquet"), os.path.join(work, "out"), os.path.join(work, "ckpt")
+        ).awaitTermination()
+        assert read_line_checks(spark, os.path.join(work, "out")).count() == checked
