@@ -10,9 +10,9 @@ are united into components.
 
 The more vectors a label has, and the more they resemble each other, the fewer
 pairs one pass finds. The number of passes is therefore tried out: made-up
-neighbours at the smallest linked cosine are sought in samples of the largest
-labels until nearly all are found, and the passes that took are carried on to
-the label's full size.
+neighbours at the smallest linked cosine are sought in a sample of each label
+until nearly all are found, and the passes that took are carried on to the
+label's full size. The label that needs most passes decides.
 
 Links are then counted exactly among all vectors of a component, block by
 block, so a window bounds the search but not the number of links of a vector.
@@ -20,7 +20,8 @@ That count costs the square of a component's size in arithmetic, but emits one
 row for each vector and block.
 
 Vectors that are null, all zero, or hold null or non-finite components, and
-vectors without a label, link with nothing. An empty table gives no rows.
+vectors without a label or an id, link with nothing. Every row counts as a vector of its
+own, also where rows repeat an id. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -42,8 +43,7 @@ MIN_COSINE = 0.93
 PASSES = 12
 #: Share of pairs at the smallest linked cosine that the passes are to find.
 RECALL = 0.99
-#: Labels on which the number of passes is tried out, vectors of each, and neighbours sought among them.
-TRIED_LABELS = 16
+#: Vectors of each label on which the number of passes is tried out, and neighbours sought among them.
 TRIED_ROWS = 8192
 PROBES = 1000
 WINDOW = 32
@@ -95,14 +95,13 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Per vector: vec_id, n_links (vectors linked to it), component_id (smallest vec_id reached by links)."""
     shared_folder(df.sparkSession)
-    usable = usable_vectors(df.select(id_col, vector_col, F.col(label_col).alias("label")), id_col, vector_col).where("label is not null")
+    label = F.when(F.col(id_col).isNotNull(), F.col(label_col)).alias("label")
+    usable = usable_vectors(df.select(id_col, vector_col, label), id_col, vector_col).where("label is not null")
     keys = ["label", "vector"]
     distinct = usable.groupBy(*keys).agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).checkpoint()
 
-    # One row for each of a few labels goes to the driver.
     sizes = distinct.groupBy("label", F.size("vector").alias("length")).agg(F.count("*").alias("total"))
-    sizes = F.broadcast(sizes.where(F.col("total") > window).orderBy(F.desc("total"), "label", "length").limit(TRIED_LABELS))
-    sample = distinct.withColumn("length", F.size("vector")).join(sizes, ["label", "length"])
+    sample = distinct.withColumn("length", F.size("vector")).join(sizes.where(F.col("total") > window), ["label", "length"])
     sample = sample.where(F.pmod(F.xxhash64("node"), F.ceil(F.col("total") / TRIED_ROWS)) == 0)
 
     def attempt(table: pa.Table) -> pa.Table:
@@ -110,7 +109,7 @@ def near_duplicate_vectors(
         return pa.table({"passes": [passes_needed(rows, table["total"][0].as_py(), min_cosine, window)]})
 
     tried = sample.select("label", "length", "total", "node", "vector").groupBy("label", "length").applyInArrow(attempt, "passes long")
-    passes = max([passes, *(r["passes"] for r in tried.collect())])
+    passes = max(passes, tried.agg(F.max("passes")).first()[0] or 0)
 
     def signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,9 +174,8 @@ def near_duplicate_vectors(
     groups = groups.select(
         *keys, F.coalesce("n_links", F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id")
     ).checkpoint()
-    found = usable.join(groups, keys).select("vec_id", "n_links", "component_id")
-    everyone = df.select(F.col(id_col).cast("long").alias("vec_id")).join(found, "vec_id", "left")
-    return everyone.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+    everyone = df.select(F.col(id_col).cast("long").alias("vec_id"), label, F.col(vector_col).alias("vector"))
+    return everyone.join(groups, keys, "left").select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
 
 
 def near_duplicate_vector_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,6 +65,13 @@ def test_vectors(spark):
     assert near_duplicate_vectors(df.limit(0)).count() == 0
 
 
+def test_repeated_vector_rows(spark):
+    rows = [(1, [1.0, 2.0], 0)] * 3 + [(2, [1.0, 2.1], 0), (3, None, 0), (3, None, 0), (4, [1.0, 2.0], None), (None, [1.0, 2.0], 0)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = sorted(tuple(r[c] or 0 for c in ("vec_id", "n_links", "component_id")) for r in near_duplicate_vectors(df).collect())
+    assert got == [(0, 0, 0), *[(1, 3, 1)] * 3, (2, 3, 1), (3, 0, 3), (3, 0, 3), (4, 0, 4)]
+
+
 def test_large_crowded_label(spark):
     """8,000 vectors that resemble each other, 500 of them with a near copy."""
     rng = np.random.default_rng(9)
