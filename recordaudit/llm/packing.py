@@ -2,12 +2,14 @@
 
 Documents are cut into full sequences and one remainder each. Which remainders
 share a sequence is a cutting-stock problem over the histogram of their
-lengths, in steps of ``GRAIN`` tokens: a linear program chooses how often each
+lengths, in steps of ``GRAIN`` tokens. Short pieces of equal length are first
+put together so that they nearly fill such steps: sixteen pieces of 17 tokens
+take exactly 17 steps of 16. A linear program chooses how often each
 pattern of lengths is used, and new patterns come from a knapsack, priced by
 the program's dual values (column generation). The histogram has at most
 capacity / GRAIN rows whatever the size of the corpus, so that program runs on
 the driver; pieces are ranked within their length by Spark and take their
-places in the patterns by rank.
+places in groups and patterns by rank.
 
 A null or empty text gives one piece that holds just the end id. Pieces of
 equal length are ranked in the order of the table. An empty table gives no
@@ -32,6 +34,8 @@ from recordaudit.sources.tables import read_table
 CAPACITY = 2048
 GRAIN = 16
 LP_GAP = 1e-3
+#: Waste that a group as long as a whole sequence is held equal to.
+BULK = 0.1
 OUT_BYTES = 1 << 22
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -97,6 +101,39 @@ def cutting_patterns(histogram: dict[int, int], capacity: int) -> list[tuple[dic
     return out + [(dict(pattern), times) for pattern, times in rest.items()]
 
 
+def together(length: int, capacity: int, grain: int) -> int:
+    """How many pieces of one length to put together, within half a sequence.
+
+    As many pieces as possible should fit in a sequence of their own kind; then
+    rounding up should waste little, and groups should stay small, as large
+    ones are harder to combine.
+    """
+
+    def cost(n: int) -> tuple[int, float]:
+        in_sequence = n * (capacity // grain // -(-n * length // grain))
+        return -in_sequence, -n * length % grain / (n * length) + BULK * n * length / capacity
+
+    return min(range(1, max(1, capacity // 2 // length) + 1), key=cost)
+
+
+def groups_of(lengths: dict[int, int], capacity: int, grain: int) -> tuple[list[tuple[int, ...]], dict[int, int]]:
+    """Groups of equally long pieces, and how many there are of each size in steps of ``grain``.
+
+    A row (length, first rank, past rank, pieces in a group, size, first number)
+    deals those ranks of a length to groups, numbered within their size.
+    """
+    rows, histogram = [], Counter()
+    for length, count in sorted(lengths.items()):
+        n = together(length, capacity, grain)
+        for first, past in ((0, count - count % n), (count - count % n, count)):
+            if first < past:
+                each = min(n, past - first)
+                size = -(-each * length // grain)
+                rows.append((length, first, past, each, size, histogram[size]))
+                histogram[size] += (past - first) // each
+    return rows, dict(histogram)
+
+
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode documents, end each with ``end_id``, and cut them into pieces of at most ``capacity`` ids.
 
@@ -133,17 +170,20 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, grain: int = GRAIN) -> Dat
     path = job_folder(spark, "pieces")
     pieces.drop("sequence_id", "offset").withColumn("piece", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     table = spark.read.schema(pieces.drop("sequence_id", "offset", "piece").withColumn("piece", F.lit(0).cast("long")).schema).parquet(path)
-    sized = table.select(
-        "piece", "length", F.ceil(F.col("length") / grain).cast("int").alias("size"), F.shiftright("piece", 33).alias("part")
-    )
-    # Ranks within a size: counted within each written partition, then shifted by the partitions before it.
-    counts = sized.groupBy("size", "part").count()
-    before = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select("size", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
-    local = F.row_number().over(Window.partitionBy("size", "part").orderBy("piece")) - 1
-    ranked = sized.withColumn("local", local).join(counts, ["size", "part"]).withColumn("rank", F.col("before") + F.col("local"))
-
-    histogram = {r["size"]: r["count"] for r in sized.groupBy("size").count().collect()}
+    sized = table.select("piece", "length", F.shiftright("piece", 33).alias("part"))
+    # Ranks within a length: counted within each written partition, then shifted by the partitions before it.
+    counts = sized.groupBy("length", "part").count()
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
+    local = F.row_number().over(Window.partitionBy("length", "part").orderBy("piece")) - 1
+    ranked = sized.withColumn("local", local).join(counts, ["length", "part"]).withColumn("rank", F.col("before") + F.col("local"))
+
+    # At most ``capacity`` lengths, whatever the number of pieces.
+    rows, histogram = groups_of({r["length"]: r["count"] for r in sized.groupBy("length").count().collect()}, capacity, grain)
+    groups = F.broadcast(spark.createDataFrame(rows, "length long, from long, to long, each int, size int, number long"))
+    grouped = ranked.join(groups, "length").where((F.col("rank") >= F.col("from")) & (F.col("rank") < F.col("to")))
+    grouped = grouped.withColumn("number", F.col("number") + F.floor((F.col("rank") - F.col("from")) / F.col("each")))
+
     taken, places, sequence = Counter(), [], 0
     for pattern, times in cutting_patterns(histogram, capacity // grain):
         for size, n in pattern.items():
@@ -151,8 +191,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, grain: int = GRAIN) -> Dat
             taken[size] += n * times
         sequence += times
     places = spark.createDataFrame(places, "size int, first long, past long, n int, sequence long")
-    placed = ranked.join(F.broadcast(places), "size").where((F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("past")))
-    placed = placed.withColumn("sequence_id", (F.col("sequence") + F.floor((F.col("rank") - F.col("first")) / F.col("n"))).cast("long"))
+    placed = grouped.join(F.broadcast(places), "size").where((F.col("number") >= F.col("first")) & (F.col("number") < F.col("past")))
+    placed = placed.withColumn("sequence_id", (F.col("sequence") + F.floor((F.col("number") - F.col("first")) / F.col("n"))).cast("long"))
     earlier = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "piece").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.select("piece", "sequence_id", F.coalesce(F.sum("length").over(earlier), F.lit(0)).cast("long").alias("offset"))
     return table.join(placed, "piece").drop("piece")

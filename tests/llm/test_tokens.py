@@ -84,6 +84,15 @@ def test_little_padding(spark, data_root):
     assert all(0 <= r.ids_crc32 < 1 << 32 for r in rows) and zlib.crc32(b"") == 0
 
 
+@pytest.mark.parametrize("length", [1, 17, 33, 100])
+def test_little_padding_of_short_pieces(spark, length):
+    pieces = spark.range(0, 9000, 1, 3).select(packing.F.col("id").alias("doc_id"), packing.F.lit(length).cast("long").alias("length"))
+    rows = packing.pack(pieces).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(9000))
+    unused = check_layout(rows) * 2048 * len({r.sequence_id for r in rows})
+    assert unused <= 0.05 * 9000 * length + 2048
+
+
 def test_patterns_hold_every_item_in_few_bins():
     rng = np.random.default_rng(3)
     histogram = {int(s): int(n) for s, n in zip(range(1, 129), rng.integers(1, 5000, 128), strict=True)}
