@@ -19,7 +19,7 @@ is processed; equal texts under different keys get different ones.
 
 A null or empty text has one segmentation, the empty one. A text with fewer
 than k segmentations gives all of them. Characters that the vocabulary lacks
-are spelled in bytes.
+are spelled in bytes. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -299,19 +299,27 @@ def sample_segmentations(
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(rows, SAMPLE_SCHEMA)
 
 
+@functools.cache
+def processor(model: str) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_file=model)
+
+
 def decoded(ids: Column, model: str) -> Column:
     """The text that packed piece ids spell."""
 
     @F.arrow_udf(T.StringType())
     def decode(packed: pa.Array) -> pa.Array:
-        processor = sentencepiece.SentencePieceProcessor(model_file=model)
-        return pa.array([None if p.as_py() is None else processor.decode(np.frombuffer(p.as_py(), "<u4").tolist()) for p in packed], pa.string())
+        return pa.array([None if p.as_py() is None else processor(model).decode(np.frombuffer(p.as_py(), "<u4").tolist()) for p in packed], pa.string())
 
     return decode(ids)
 
 
 def segmentation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two sampled segmentations of every document, with their chances and a checksum of their ids."""
-    found = sample_segmentations(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    """Two sampled segmentations of every document: their ids and chances, and a SHA-256 of the text that the ids decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    found = sample_segmentations(read_table(spark, tables_dir, "documents"), model)
     n = (F.octet_length("ids") / 4).cast("long")
-    return found.select("doc_id", "sample", n.alias("n_pieces"), "log_probability", "log_inclusion", F.crc32("ids").alias("ids_crc32"))
+    return found.select(
+        "doc_id", "sample", n.alias("n_pieces"), "log_probability", "log_inclusion",
+        "ids", F.crc32("ids").alias("ids_crc32"), F.sha2(decoded(F.col("ids"), model), 256).alias("decoded_sha256"),
+    )

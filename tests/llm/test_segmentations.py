@@ -50,3 +50,11 @@ def test_rows(spark):
     alone = {(r.doc_id, r["sample"], bytes(r.ids)) for i in range(len(TEXTS)) for r in seg.sample_segmentations(docs.where(f"doc_id = {i}"), model, 3).collect()}
     assert alone == {(r.doc_id, r["sample"], bytes(r.ids)) for r in rows}
     assert seg.sample_segmentations(docs.limit(0), model).count() == 0
+
+
+def test_report_decodes_to_the_texts(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    text = seg.F.sha2(seg.F.coalesce("text", seg.F.lit("")), 256)
+    want = {r[0]: r[1] for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", text).collect()}
+    rows = seg.segmentation_report(spark, folder).collect()
+    assert {r.doc_id for r in rows} == set(want) and all(r.decoded_sha256 == want[r.doc_id] for r in rows)
