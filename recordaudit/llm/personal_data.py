@@ -112,9 +112,12 @@ def find_spans(text: str | None) -> list[dict]:
         for m in PHONE.finditer(text):
             if 10 <= len(_digits(m[0])) <= 15:
                 keep("phone", *m.span())
+    taken = sorted((start, end) for kind, start, end, *_ in found if kind in ("phone", "card"))
+    at = reach = 0
     for m in LOCAL_PHONE.finditer(text):
-        inside = any(s <= m.start() < e for kind, s, e, *_ in found if kind in ("phone", "card"))
-        if not inside and score("phone", m.start(), False) > PATTERN_SCORE["phone"]:
+        while at < len(taken) and taken[at][0] <= m.start():
+            reach, at = max(reach, taken[at][1]), at + 1
+        if reach <= m.start() and score("phone", m.start(), False) > PATTERN_SCORE["phone"]:
             keep("phone", *m.span(), base=False)
     for m in IBAN.finditer(text):
         account = m[0].replace(" ", "")

@@ -10,7 +10,7 @@ The model is fitted on a bounded sample of the labelled rows, at most
 ``TRAINING_ROWS`` of them, chosen by a hash of their id, inside one task.
 Scores use the text alone. A null text counts as empty; repeated rows get
 equal scores. Without labelled rows, or with one label only, every score is
-the share of label 1 (0.5 without rows).
+the share of label 1 (0.5 without rows). An empty table gives no scores.
 """
 
 from __future__ import annotations
@@ -125,7 +125,7 @@ def fit_on(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col
     labelled = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).alias("label"), F.xxhash64(id_col).alias("draw"))
     drawn = F.broadcast(labelled.orderBy("draw", id_col).limit(TRAINING_ROWS))
     sample = docs.select(id_col, F.col(text_col).alias("text")).join(drawn, id_col).select("text", "label", "draw")
-    fitted = sample.coalesce(1).mapInArrow(train, "model binary").collect()
+    fitted = sample.repartition(1).mapInArrow(train, "model binary").collect()
     model = np.frombuffer(fitted[0].model, "<f4").reshape(WIDTH, -1) if fitted else fit([], np.empty(0))
     return model.astype(np.float64)
 

@@ -216,12 +216,12 @@ def as_text(data: pa.Array) -> pa.Array:
     return pa.array([None if d.as_py() is None else d.as_py().decode(errors="ignore") for d in data], pa.string())
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Add ``cut``: the bytes of each text that stay (kept), and how many bytes and runs go (n_removed, n_spans)."""
+def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text", cut_col: str = "cut") -> DataFrame:
+    """Add ``cut_col``: the bytes of each text that stay (kept), and how many bytes and runs go (n_removed, n_spans)."""
     spans = repeated_spans(docs, length, id_col, text_col).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
     spans = spans.withColumnRenamed("doc_id", "_doc")
-    joined = docs.drop("cut").join(spans, F.col(id_col).eqNullSafe(F.col("_doc")), "left")
-    return joined.withColumn("cut", without(F.col(text_col), F.col("_spans"))).drop("_spans", "_doc")
+    joined = docs.drop(cut_col).join(spans, F.col(id_col).eqNullSafe(F.col("_doc")), "left")
+    return joined.withColumn(cut_col, without(F.col(text_col), F.col("_spans"))).drop("_spans", "_doc")
 
 
 def repeated_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,6 +39,8 @@ SENSITIVE_CHARS = 48
 MIN_NOVELTY = 0.9
 #: Random strings that a candidate is held against.
 RANDOM_STRINGS = 8
+#: Random strings up to this length are remembered.
+REMEMBERED_CHARS = 1024
 
 ASSIGN = re.compile(
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII
@@ -78,7 +80,8 @@ def novelty(before: str, candidate: str) -> float:
     alone, length = size(before), max(1, len(candidate))
     used = set(candidate.rstrip("="))
     alphabet = next((a for a in ALPHABETS if used <= set(a)), ALPHABETS[-1])
-    expected = min(size(before + text) for text in random_like(alphabet, length)) - alone
+    strings = random_like if length <= REMEMBERED_CHARS else random_like.__wrapped__
+    expected = min(size(before + text) for text in strings(alphabet, length)) - alone
     return (size(before + candidate) - alone) / max(1, min(length, expected))
 
 

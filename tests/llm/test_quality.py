@@ -27,3 +27,14 @@ def test_odd_rows(spark):
     model = quality.fit_on(docs, docs.select("doc_id", quality.F.lit(1).alias("quality")).limit(0))
     scores = [r[0] for r in docs.select(quality.quality_score(spark, model)).collect()]
     assert scores == [0.5] * 4
+    assert docs.limit(0).select(quality.quality_score(spark, model)).count() == 0
+
+
+def test_clashing_names_and_repeated_labels(spark):
+    rows = [(i, "good plain words here" if i % 2 else "BAD $$$ !!! ***", "x", "y", 3) for i in range(40)]
+    docs = spark.createDataFrame([*rows, *rows[:5], (None, None, None, None, None)], "doc_id long, text string, label string, draw string, model int")
+    labels = spark.createDataFrame([(i, i % 2, "z") for i in range(40)] + [(1, 1, "z"), (None, 1, "z"), (7, None, "z")], "doc_id long, quality int, text string")
+    model = quality.fit_on(docs, labels)
+    scored = docs.withColumn("score", quality.quality_score(spark, model)).where("doc_id is not null").collect()
+    assert len(scored) == 45 and all((r.score > 0.5) == bool(r.doc_id % 2) for r in scored)
+    assert quality.fit_on(docs.limit(0), labels).shape == model.shape
