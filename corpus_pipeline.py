@@ -23,15 +23,23 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near copies.
+
+    Of rows that repeat both id and text, one stays. Documents without an id
+    are compared with nothing and stay.
+    """
+    groups = simhash.near_duplicates(docs.where("doc_id is not null")).where("doc_id = component_id")
+    groups = groups.groupBy("doc_id").agg(F.count("*").alias("rows")).checkpoint()
+    once = docs.join(groups.where("rows = 1"), "doc_id", "left_semi")
+    repeated = docs.join(groups.where("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(repeated).unionByName(docs.where("doc_id is null")).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove passages that stand earlier in the corpus; a character cut in half goes too."""
-    cut = repeated_text.remove_repeats(docs)
-    text = F.when(F.col("cut.n_removed") > 0, repeated_text.as_text(F.col("cut.kept"))).otherwise(F.col("text"))
+    name = max(docs.columns, key=len) + "_cut"  # longer than any name in use
+    cut = repeated_text.remove_repeats(docs, cut_col=name)
+    text = F.when(F.col(name)["n_removed"] > 0, repeated_text.as_text(F.col(name)["kept"])).otherwise(F.col("text"))
     return cut.withColumn("text", text).select(*docs.columns)
 
 
