@@ -1,15 +1,21 @@
 """Nearest vectors through balanced posting lists.
 
-Centroids are fitted to a bounded sample by k-means in one task. Every vector
-is put on the list of its nearest centroid, and vectors near a boundary also on
-those of other centroids that are hardly farther. Centroids are found by
-walking a small graph that ties each to its neighbours. A query reads the lists
-whose centroids are within a ratio of the distance to its nearest one, so it
-reads few lists where the data are clustered and more where they are not.
-Where these hold too few vectors, as for outliers and in small tables, it also
-reads the next nearest lists, so it gets ``k`` neighbours whenever there are as
-many other vectors. Long lists are dealt to tasks in chunks. Distances are exact, on the original
-vectors, in double precision.
+Centroids are fitted to a bounded sample in one task: the largest group of
+distinct vectors is halved again and again, so all lists get about as many of
+them. The number of lists grows with the table, up to one for every
+``LIST_SAMPLE`` rows of the sample.
+
+Every vector is put on the list of its nearest centroid, and vectors near a
+boundary also on those of other centroids that are hardly farther. Centroids
+are found by walking a small graph that ties each to its neighbours. A query
+reads the lists whose centroids are within a ratio of the distance to its
+nearest one, so it reads few lists where the data are clustered and more where
+they are not. That ratio is taken from the sample: it reaches the lists of most
+neighbours that vectors have there. Where these hold too few vectors, as for
+outliers and in small tables, it also reads the next nearest lists, so it gets
+``k`` neighbours whenever there are as many other vectors. Long lists are dealt
+to tasks in chunks. Distances are exact, on the original vectors, in double
+precision.
 
 Vectors that are null, all zero, or hold null or non-finite components take no
 part; vectors are compared with those of equal length. Ties go to the smaller
@@ -31,10 +37,14 @@ from recordaudit.session import shared_folder
 from recordaudit.sources.tables import read_table
 
 SAMPLE_ROWS = 20_000
-LISTS = 64
+#: Vectors that a list should hold, and fewest rows of the sample for each list.
+LIST_ROWS = 1000
+LIST_SAMPLE = 20
+#: Share of neighbours whose own lists a query should read (boundary copies add to it), and vectors on which that is tried out.
+RECALL = 0.9
+PROBES = 1000
 NEIGHBOURS = 12
 BOUNDARY_RATIO = 1.02
-SEARCH_RATIO = 1.2
 CHUNK = 8192
 QUERY_CHUNK = 1024
 #: A query's lists hold at least so many times the neighbours asked for.
@@ -47,17 +57,37 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
-def k_means(rows: np.ndarray, lists: int, rounds: int = 10) -> np.ndarray:
-    """Centroids of at most ``lists`` clusters; an empty cluster takes over a member of the largest one."""
-    rng = np.random.default_rng(11)
-    centroids = rows[rng.choice(len(rows), min(lists, len(rows)), replace=False)]
+def halves(rows: np.ndarray, rounds: int = 8) -> tuple[np.ndarray, np.ndarray]:
+    """Two equally large clusters: each round halves the rows along the line between the two centres so far."""
+    low, high = rows[0], rows[distances(rows[:1], rows)[0].argmax()]
     for _ in range(rounds):
-        own = distances(rows, centroids).argmin(axis=1)
-        sizes = np.bincount(own, minlength=len(centroids))
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, own, rows)
-        centroids = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], rows[own == sizes.argmax()][0])
-    return centroids
+        by = (rows @ (high - low)).argsort(kind="stable")
+        parts = rows[by[: len(by) // 2]], rows[by[len(by) // 2 :]]
+        low, high = (part.mean(axis=0) for part in parts)
+    return parts
+
+
+def balanced_centroids(rows: np.ndarray, lists: int) -> np.ndarray:
+    """Centres of at most ``lists`` clusters, none with more than about twice as many distinct vectors as another."""
+    parts = [np.unique(rows, axis=0)]
+    while len(parts) < lists:
+        largest = max(range(len(parts)), key=lambda n: len(parts[n]))
+        if len(parts[largest]) == 1:
+            break
+        parts += halves(parts.pop(largest))
+    return np.array([part.mean(axis=0) for part in parts])
+
+
+def search_ratio(rows: np.ndarray, centroids: np.ndarray, k: int) -> float:
+    """Ratio to the distance of the nearest centroid within which lie the own lists of a share ``RECALL`` of the ``k`` nearest rows."""
+    rows = np.random.default_rng(5).permutation(np.unique(rows, axis=0))
+    own, needed = distances(rows, centroids).argmin(axis=1), [np.ones(1)]
+    for probe in rows[:PROBES]:
+        near = distances(probe[None], rows)[0].argpartition(min(k, len(rows) - 1))[: k + 1]
+        away = distances(probe[None], centroids)[0]
+        if away.min() > 0:
+            needed.append(away[own[near]] / away.min())
+    return float(np.quantile(np.concatenate(needed), RECALL))
 
 
 def close_lists(rows: np.ndarray, centroids: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
@@ -94,19 +124,25 @@ def nearest(df: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id"
     """The ``k`` nearest other vectors of each row that ``is_query`` (on vec_id) selects: query_id, rank, vec_id, score."""
     shared_folder(df.sparkSession)
     usable = usable_vectors(df.select(id_col, vector_col), id_col, vector_col).withColumn("size", F.size("vector"))
+    total = df.count()
+    lists = max(1, min(SAMPLE_ROWS // LIST_SAMPLE, total // LIST_ROWS))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches))
         for size in np.unique(np.asarray(table["size"])) if len(table) else ():
             rows = matrix(table.filter(pa.array(np.asarray(table["size"]) == size))["vector"])
-            yield pa.RecordBatch.from_pydict({"size": [int(size)], "centroids": [k_means(rows, LISTS).tobytes()]})
+            centroids = balanced_centroids(rows, lists)
+            # Where the sample is a part of the table, its vectors' nearest neighbours are as far away as later ones in the table.
+            ratio = search_ratio(rows, centroids, -(-k * len(table) // total))
+            yield pa.RecordBatch.from_pydict({"size": [int(size)], "centroids": [centroids.tobytes()], "ratio": [ratio]})
 
     sample = usable.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).coalesce(1)
-    fitted = {r["size"]: bytes(r["centroids"]) for r in sample.mapInArrow(fit, "size long, centroids binary").collect()}
+    found = sample.mapInArrow(fit, "size long, centroids binary, ratio double").collect()
+    fitted, ratios = {r["size"]: bytes(r["centroids"]) for r in found}, {r["size"]: r["ratio"] for r in found}
     shared = df.sparkSession.sparkContext.broadcast(fitted)
 
-    def deal(ratio: float, held: dict[int, np.ndarray] | None = None):
-        def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(ratios: dict[int, float], held: dict[int, np.ndarray] | None = None):
+        def on_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 sizes = np.asarray(batch["size"])
                 for size in np.unique(sizes):
@@ -115,22 +151,22 @@ def nearest(df: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id"
                     # A length that the sample lacks is rare: its vectors share one list.
                     centroids = np.frombuffer(shared.value[size]).reshape(-1, size) if size in shared.value else np.zeros((1, size))
                     for at in range(0, len(rows), 2048):
-                        row, number = close_lists(rows[at : at + 2048], centroids, ratio)
+                        row, number = close_lists(rows[at : at + 2048], centroids, ratios.get(size, BOUNDARY_RATIO))
                         if held and size in held:
                             row, number = with_enough(rows[at : at + 2048], centroids, held[size], MARGIN * k + 1, row, number)
                         taken = part.take(pa.array(row + at))
                         yield pa.RecordBatch.from_arrays([pa.array(number.astype(np.int32)), *taken.columns], ["list", *taken.schema.names])
 
-        return lists
+        return on_lists
 
     schema = f"list int, vec_id long, vector {usable.schema['vector'].dataType.simpleString()}, size int"
-    postings = usable.mapInArrow(deal(BOUNDARY_RATIO), schema).checkpoint()
+    postings = usable.mapInArrow(deal({}), schema).checkpoint()
     # Each id counts on one list only, so lists that together count k + 1 ids hold k others.
     once = postings.where(F.col("size").isin(list(fitted))).groupBy("size", "vec_id").agg(F.min("list").alias("list"))
     held = {size: np.zeros(len(c) // 8 // size, np.int64) for size, c in fitted.items()}
     for r in once.groupBy("size", "list").count().collect():
         held[r["size"]][r["list"]] = r["count"]
-    queries = usable.where(is_query).mapInArrow(deal(SEARCH_RATIO, held), schema).checkpoint()
+    queries = usable.where(is_query).mapInArrow(deal(ratios, held), schema).checkpoint()
     # There is a row for each list and vector length here, whatever the number of vectors.
     chunks = lambda rows, most, name: rows.groupBy("size", "list").agg(F.ceil(F.count("*") / most).cast("int").alias(name))
     counts = F.broadcast(chunks(postings, CHUNK, "chunks").join(chunks(queries, QUERY_CHUNK, "query_chunks"), ["size", "list"]))

@@ -45,6 +45,16 @@ def test_full_results(spark):
         assert hits >= 0.95 * k * len(asked)
 
 
+def test_lists_are_balanced():
+    """A third of the vectors are copies of one, and the others lie in clusters of very different size."""
+    rng = np.random.default_rng(3)
+    rows = 5 * rng.standard_normal((5, 8))[np.minimum(4, rng.geometric(0.6, 4000) - 1)] + rng.standard_normal((4000, 8))
+    centroids = nearest.balanced_centroids(np.concatenate((rows, np.repeat(rows[:1], 2000, axis=0))), 32)
+    sizes = np.bincount(nearest.distances(rows, centroids).argmin(axis=1), minlength=32)
+    assert len(centroids) == 32 and sizes.max() <= 3 * 4000 / 32 and sizes.min() > 0
+    assert len(nearest.balanced_centroids(np.repeat(rows[:3], 9, axis=0), 32)) == 3
+
+
 def test_odd_rows(spark):
     vectors = [[1.0, 0.0], [1.0, 0.0], [1.0, 0.0], None, [0.0, 0.0], [float("inf"), 1.0], [None, 1.0], [1.0, 2.0, 3.0]]
     df = spark.createDataFrame([(i, v, i) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, list int")
