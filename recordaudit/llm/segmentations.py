@@ -300,16 +300,30 @@ def sample_segmentations(
 
 
 @functools.cache
-def processor(model: str) -> sentencepiece.SentencePieceProcessor:
-    return sentencepiece.SentencePieceProcessor(model_file=model)
+def spellings(model: str) -> list[bytes]:
+    """The bytes that each piece id stands for."""
+    p = sentencepiece.SentencePieceProcessor(model_file=model)
+
+    def spelling(n: int) -> bytes:
+        if p.is_control(n):
+            return b""
+        piece = p.id_to_piece(n)
+        return bytes([int(piece[1:-1], 16)]) if p.is_byte(n) else piece.replace(SPACE, " ").encode()
+
+    return [spelling(n) for n in range(len(p))]
 
 
 def decoded(ids: Column, model: str) -> Column:
-    """The text that packed piece ids spell."""
+    """The text that packed piece ids spell, without the space that opens its first word."""
+
+    def text(packed: bytes | None) -> str | None:
+        if packed is None:
+            return None
+        return b"".join(map(spellings(model).__getitem__, np.frombuffer(packed, "<u4").tolist())).decode(errors="replace").removeprefix(" ")
 
     @F.arrow_udf(T.StringType())
     def decode(packed: pa.Array) -> pa.Array:
-        return pa.array([None if p.as_py() is None else processor(model).decode(np.frombuffer(p.as_py(), "<u4").tolist()) for p in packed], pa.string())
+        return pa.array([text(p.as_py()) for p in packed], pa.string())
 
     return decode(ids)
 
