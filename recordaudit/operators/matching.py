@@ -30,25 +30,31 @@ def similar_names(new: DataFrame, staff: DataFrame) -> DataFrame:
     Edits leave one of MOST_EDITS + 1 parts of a name whole, moved by that many places
     at most. So names are joined on such parts, not on the birth date alone, which a
     placeholder date would turn into all pairs; the distance is then measured.
+    Of all whole parts, the first with no more edits before it than parts moves by at
+    most i places, and by the edits left over counted from the name's end, so few
+    places are tried. The names grow by their parts after the last shuffle, where
+    adaptive execution takes them for small; the hint keeps it from a broadcast.
     """
     named = [
         t.select(F.col("employee_id").alias(id_), "date_of_birth", plain_name("full_name").alias(name))
         .where(F.col(name).isNotNull() & F.col("date_of_birth").isNotNull()).distinct()
         for t, id_, name in ((new, "new_id", "new_name"), (staff, "staff_id", "staff_name"))
     ]
-    length, shifts = F.length("staff_name"), range(-MOST_EDITS, MOST_EDITS + 1)
+    length = F.length("staff_name")
     parts = F.array(*[F.struct(length.alias("length"), F.lit(i).alias("i"), F.col("staff_name").substr(*_part(length, i)).alias("text"))
                       for i in range(MOST_EDITS + 1)])
     wanted = []
-    for more in shifts:
+    for more in range(-MOST_EDITS, MOST_EDITS + 1):
         other = F.length("new_name") + more
         for i in range(MOST_EDITS + 1):
             start, size = _part(other, i)
+            after = MOST_EDITS - i
+            shifts = range(max(-i, -more - after), min(i, -more + after) + 1)
             wanted += [F.when((other > 0) & (start + shift > 0), F.struct(
                 other.alias("length"), F.lit(i).alias("i"), F.col("new_name").substr(start + shift, size).alias("text"))) for shift in shifts]
     keys = ["date_of_birth", "length", "i", "text"]
     ours = named[0].select("*", F.inline(F.array_distinct(F.array_compact(F.array(*wanted)))))
-    pairs = ours.join(named[1].select("*", F.inline(parts)), keys)
+    pairs = ours.join(named[1].select("*", F.inline(parts)).hint("merge"), keys)
     return pairs.where(F.levenshtein("new_name", "staff_name") <= MOST_EDITS).select("new_id", "staff_id").distinct()
 
 
