@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from recordaudit.operators.clusters import identity_clusters as clusters_of
 from recordaudit.operators.extracts import accepted_lines
 from recordaudit.operators.file_gate import file_fault_shares
-from recordaudit.operators.loading import split_records, split_results
+from recordaudit.operators.loading import loadable_records, records_aside, split_results, unclear_ids
 from recordaudit.operators.master import changed_fields, current_versions
 from recordaudit.operators.matching import same_person_candidates
 from recordaudit.operators.pseudonyms import with_pseudonyms
@@ -122,9 +122,10 @@ def load_constrained(records: DataFrame, history: DataFrame, folder: str) -> Dat
 
     What breaks a constraint is stored beside them with the constraint's name.
     """
-    employees, aside = split_records(records)
-    employees = _stored(employees, os.path.join(folder, "employees"))
-    aside.write.parquet(os.path.join(folder, "employees_aside"))
+    employees = _stored(loadable_records(records), os.path.join(folder, "employees"))
+    # Stored, the few ids have a known size, and the records need no shuffle to meet them.
+    unclear = _stored(unclear_ids(records, employees), os.path.join(folder, "unclear_ids"))
+    records_aside(records, unclear).write.parquet(os.path.join(folder, "employees_aside"))
     results, aside = split_results(history, employees)
     results = _stored(results, os.path.join(folder, "results"))
     aside.write.parquet(os.path.join(folder, "results_aside"))

@@ -2,6 +2,7 @@
 
 import os
 
+from recordaudit.operators.loading import loadable_records
 from recordaudit.operators.matching import similar_names
 from recordaudit.operators.reports import workbook_sheets
 from recordaudit.operators.scoring import audit
@@ -22,3 +23,8 @@ def test_workbook_sheets_come_from_one_audit(spark, data_root):
     audited = audit(staff_records(spark, os.path.join(data_root, "sf0.001")))
     plan = plan_of(workbook_sheets(audited))
     assert "Union" not in plan and plan.count("Join") == plan_of(audited).count("Join")
+
+
+def test_records_to_load_are_shuffled_once(spark, data_root):
+    plan = plan_of(loadable_records(staff_records(spark, os.path.join(data_root, "sf0.001"))))
+    assert plan.count("Exchange") == 1
