@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from recordaudit.schema import EMPLOYEE_COLUMNS
 FIELDS = [c for c in EMPLOYEE_COLUMNS if c != "employee_id"]
 
 
-def version_order() -> Column:
+def version_order(fields: Sequence[str] = FIELDS) -> Column:
     """Struct whose maximum is the current version of an employee's lines.
 
     Latest extract_date, then highest line_no, then highest extract_id; a line
@@ -24,7 +25,7 @@ def version_order() -> Column:
         F.col("line_no").alias("line_no"),
         F.col("extract_id").alias("extract_id"),
         (-F.unix_micros(F.col("received_at").cast("timestamp"))).alias("_earliest"),
-        *[F.col(c).alias(c) for c in FIELDS],
+        *[F.col(c).alias(c) for c in fields],
     )
 
 

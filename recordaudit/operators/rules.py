@@ -112,16 +112,22 @@ def flags_within(
     E-mails are counted per group; a value that fills a large share of the table
     is looked up in a broadcast (see ``lookup_join``). The salary figures of the
     groups are a table with one row per group, joined back as adaptive execution
-    sees fit for its size.
+    sees fit for its size. Row-level flags that ``records`` already has are kept.
+    Rows with a true ``lone_email``, if there is such a column, are known to share theirs with no other row.
     """
-    cols, key = records.columns, [*by, "email"]
+    cols, key = [c for c in records.columns if c != "lone_email"], [*by, "email"]
+    lone = records.where("lone_email").select(*cols) if "lone_email" in records.columns else None
+    everyone, records = records, records if lone is None else records.where("NOT lone_email").select(*cols)
     counts = records.where(F.col("email").isNotNull()).groupBy(*key).agg(F.count("*").alias("_n"))
     repeated = counts.where(F.col("_n") >= 2).select(*key, F.lit(True).alias("duplicate_email"))
     total = records.select(F.count("email")).scalar()
     flagged = lookup_join(records, repeated, key, heavy_keys(counts, key, "_n", heavy_fraction, total))
+    if lone is not None:
+        flagged = flagged.unionByName(lone.withColumn("duplicate_email", F.lit(False)))
     salary = F.col("salary").cast("double")
-    usual = records.groupBy(*by).agg(F.avg(salary).alias("_mean"), F.stddev_samp(salary).alias("_dev"))
-    flags = row_flags()
+    usual = everyone.groupBy(*by).agg(F.avg(salary).alias("_mean"), F.stddev_samp(salary).alias("_dev"))
+    flags = {f: F.col(f) if f in cols else c for f, c in row_flags().items()}
+    cols = [c for c in cols if c not in flags]
     flags["duplicate_email"] = never_null(F.col("duplicate_email"))
     flags["salary_outlier"] = far_above_zero(F.col("_mean"), F.col("_dev"))
     return flagged.join(usual, by, "left").select(*cols, *[flags[f].alias(f) for f in FLAG_COLUMNS])

@@ -8,25 +8,27 @@ per date, so windows over an employee stay small.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window, WindowSpec
 
 from recordaudit.operators.master import FIELDS, version_order
-from recordaudit.schema import EMPLOYEE_COLUMNS
+from recordaudit.operators.skew import DEFAULT_HEAVY_FRACTION, heavy_keys, lookup_join
 
 
 def _by_date() -> WindowSpec:
     return Window.partitionBy("employee_id").orderBy("extract_date")
 
 
-def daily_records(typed: DataFrame) -> DataFrame:
+def daily_records(typed: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Per non-null employee_id and extract_date, the record with the highest line_no, then highest extract_id.
 
-    A max over a struct, so the lines of a day collapse before the shuffle.
+    A max over a struct, so the lines of a day collapse before the shuffle. Only ``fields`` of the record are kept.
     """
     dated = typed.where(F.col("employee_id").isNotNull()).groupBy("employee_id", "extract_date")
-    return dated.agg(F.max(version_order()).alias("_v")).select("employee_id", "extract_date", *[f"_v.{c}" for c in FIELDS])
+    return dated.agg(F.max(version_order(fields)).alias("_v")).select("employee_id", "extract_date", *[f"_v.{c}" for c in fields])
 
 
 def standing_records(daily: DataFrame) -> DataFrame:
@@ -34,8 +36,21 @@ def standing_records(daily: DataFrame) -> DataFrame:
     return daily.withColumn("next_date", F.lead("extract_date").over(_by_date()))
 
 
+def with_lone_emails(standing: DataFrame, heavy_fraction: float = DEFAULT_HEAVY_FRACTION) -> DataFrame:
+    """Adds ``lone_email``: whether no other employee ever had the record's e-mail, or it has none.
+
+    Of an employee's records only one stands at a time, so such an e-mail is never a duplicate.
+    """
+    holders = standing.where(F.col("email").isNotNull()).groupBy("email").agg(
+        F.count("*").alias("_n"), (F.min("employee_id") != F.max("employee_id")).alias("_shared")
+    )
+    shared = holders.where("_shared").select("email", "_shared")
+    marked = lookup_join(standing, shared, ["email"], heavy_keys(holders, ["email"], "_n", heavy_fraction))
+    return marked.select(*standing.columns, F.col("_shared").isNull().alias("lone_email"))
+
+
 def staff_on(standing: DataFrame, run_dates: DataFrame) -> DataFrame:
-    """The staff as it stood before each run date: ``run_date`` and the fifteen record columns.
+    """The staff as it stood before each run date: ``run_date`` and the record's columns.
 
     ``run_dates`` has one column of dates. A record stands from the day after its
     date until the day of the employee's next one, so it is copied to the run
@@ -46,7 +61,8 @@ def staff_on(standing: DataFrame, run_dates: DataFrame) -> DataFrame:
     dates = run_dates.agg(F.array_sort(F.collect_set(date)).alias("d")).scalar()
     begin, end = F.col("extract_date"), F.col("next_date")
     within = F.filter("_dates", lambda d: (d > begin) & (end.isNull() | (d <= end)))
-    return standing.withColumn("_dates", dates).select(F.explode(within).alias("run_date"), *EMPLOYEE_COLUMNS)
+    record = [c for c in standing.columns if c not in ("extract_date", "next_date")]
+    return standing.withColumn("_dates", dates).select(F.explode(within).alias("run_date"), *record)
 
 
 def record_versions(daily: DataFrame) -> DataFrame:

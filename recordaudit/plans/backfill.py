@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordaudit.operators.extracts import accepted_lines
+from recordaudit.operators.rules import ROW_LEVEL_FLAGS, row_flags
 from recordaudit.operators.scoring import audit_within
-from recordaudit.operators.versions import daily_records, staff_on, standing_records
+from recordaudit.operators.versions import daily_records, staff_on, standing_records, with_lone_emails
 from recordaudit.plans.ingest import read_extract_lines
 from recordaudit.schema import FLAG_COLUMNS
 from recordaudit.session import job_folder, shared_folder
@@ -25,11 +26,16 @@ def backfill_audits(typed: DataFrame, run_dates: DataFrame, path: str) -> DataFr
     partitioned by run date, and only the given ones are replaced. A date before
     the first line has no rows. Lines change no run date on or before their own
     extract_date, so the earlier ones need not be repeated when lines arrive.
+    The checks that need no other rows are made once per line; beside them only
+    e-mail and salary are copied to the run dates. There, only e-mails that
+    several employees had are compared.
     """
     spark = typed.sparkSession
     shared_folder(spark)
-    standing = standing_records(daily_records(typed)).checkpoint()
-    results = audit_within(staff_on(standing, run_dates), ["run_date"]).select(*BACKFILL_COLUMNS)
+    flags = row_flags()
+    checked = typed.select("*", *[flags[f].alias(f) for f in ROW_LEVEL_FLAGS])
+    standing = standing_records(daily_records(checked, ["email", "salary", *ROW_LEVEL_FLAGS])).checkpoint()
+    results = audit_within(staff_on(with_lone_emails(standing), run_dates), ["run_date"]).select(*BACKFILL_COLUMNS)
     writer = results.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("run_date").parquet(path)
     return spark.read.schema(results.schema).parquet(path).select(*BACKFILL_COLUMNS)

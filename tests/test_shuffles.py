@@ -1,11 +1,13 @@
 """Jobs move wide rows between tasks no more often than they need to."""
 
+import datetime as dt
 import os
 
 from recordaudit.operators.loading import loadable_records
 from recordaudit.operators.matching import similar_names
 from recordaudit.operators.reports import workbook_sheets
 from recordaudit.operators.scoring import audit
+from recordaudit.operators.versions import with_lone_emails
 from recordaudit.sources.tables import staff_records
 
 
@@ -28,3 +30,10 @@ def test_workbook_sheets_come_from_one_audit(spark, data_root):
 def test_records_to_load_are_shuffled_once(spark, data_root):
     plan = plan_of(loadable_records(staff_records(spark, os.path.join(data_root, "sf0.001"))))
     assert plan.count("Exchange") == 1
+
+
+def test_only_emails_of_several_employees_are_compared(spark):
+    # Made-up employees: A has one e-mail on two days, B and C share one, D has none.
+    rows = [("A", "a@x.org", 1), ("A", "a@x.org", 2), ("B", "b@x.org", 1), ("C", "b@x.org", 3), ("D", None, 1)]
+    standing = spark.createDataFrame([(i, e, dt.date(2025, 1, d)) for i, e, d in rows], "employee_id string, email string, extract_date date")
+    assert {(r.employee_id, r.lone_email) for r in with_lone_emails(standing).collect()} == {("A", True), ("B", False), ("C", False), ("D", True)}
