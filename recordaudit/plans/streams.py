@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from recordaudit.session import job_folder
-from recordaudit.sources.tables import staff_records
 from recordaudit.streaming.extract_stream import (
     read_line_checks,
     start_line_checks_stream,
@@ -20,18 +19,16 @@ def _source(tables_dir: str) -> str:
     return os.path.join(tables_dir, "staff_extract_lines*.parquet")
 
 
-def _master_copy(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
-    path = os.path.join(out_dir, "master")
-    staff_records(spark, tables_dir).write.parquet(path)
-    return path
+def _first_master(tables_dir: str) -> str:
+    """The master before any line; the stream only reads it."""
+    return os.path.join(tables_dir, "staff_records.parquet")
 
 
 def extract_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """staff_records kept current from staff_extract_lines read as a stream."""
     out_dir = job_folder(spark, "extract_stream_upsert")
-    master_path = _master_copy(spark, tables_dir, out_dir)
     query, updater = start_master_stream(
-        spark, _source(tables_dir), master_path, os.path.join(out_dir, "work"),
+        spark, _source(tables_dir), _first_master(tables_dir), os.path.join(out_dir, "work"),
         os.path.join(out_dir, "checkpoint"),
     )
     query.awaitTermination()
@@ -41,9 +38,8 @@ def extract_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def continuous_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit results of the master, kept current with every batch of streamed extract lines."""
     out_dir = job_folder(spark, "continuous_audit")
-    master_path = _master_copy(spark, tables_dir, out_dir)
     query, updater = start_master_stream(
-        spark, _source(tables_dir), master_path, os.path.join(out_dir, "work"),
+        spark, _source(tables_dir), _first_master(tables_dir), os.path.join(out_dir, "work"),
         os.path.join(out_dir, "checkpoint"), rescore=True,
     )
     query.awaitTermination()

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordaudit.operators.extracts import LINE_KEY, extract_line_checks, typed_lines
 from recordaudit.operators.kept_audit import first_state, next_state
-from recordaudit.operators.master import apply_versions, current_versions
+from recordaudit.operators.master import current_versions
 from recordaudit.schema import EMPLOYEE_COLUMNS, EXTRACT_SCHEMA, FLAG_COLUMNS
 from recordaudit.session import shared_folder
 from recordaudit.sources.generations import Generations
@@ -59,13 +59,22 @@ class MasterUpdater:
     def audited(self) -> bool:
         return "risk_score" in self.store.read("master").columns
 
+    def _stored(self, name: str, table: DataFrame) -> DataFrame:
+        """A table of the current batch, written once; a batch that runs again replaces it."""
+        path = os.path.join(self.work_dir, name, str(self.store.number))
+        table.write.mode("overwrite").parquet(path)
+        return table.sparkSession.read.schema(table.schema).parquet(path)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
         employees = touched_employees(batch, self.work_dir, os.path.join(self.work_dir, "touched", str(store.number)))
         merge_lines(batch, self.work_dir)
-        versions = current_versions(typed_lines_of(employees, self.work_dir))
-        first = self.first_master.join(employees, "employee_id", "left_semi")
-        fresh = apply_versions(first, versions).checkpoint()
+        versions = self._stored("versions", current_versions(typed_lines_of(employees, self.work_dir)))
+        # Employees without an accepted line keep their first rows. They are few, and once stored their
+        # number is known, so the master needs no shuffle to meet them.
+        unversioned = self._stored("unversioned", employees.join(versions, "employee_id", "left_anti"))
+        first = self.first_master.join(unversioned, "employee_id", "left_semi")
+        fresh = versions.select("employee_id", "v.*").select(*EMPLOYEE_COLUMNS).unionByName(first.select(*EMPLOYEE_COLUMNS))
         if self.audited:
             state = {name: store.read(name) for name in ("email_counts", "salary_totals", "master")}
             store.write(**next_state(state, employees, fresh))

@@ -1,6 +1,7 @@
 """Jobs move wide rows between tasks no more often than they need to."""
 
 import datetime as dt
+import glob
 import os
 
 from recordaudit.operators.loading import loadable_records
@@ -8,6 +9,8 @@ from recordaudit.operators.matching import similar_names
 from recordaudit.operators.reports import workbook_sheets
 from recordaudit.operators.scoring import audit
 from recordaudit.operators.versions import with_lone_emails
+from recordaudit.plans.streams import extract_stream_upsert
+from recordaudit.session import shared_folder
 from recordaudit.sources.tables import staff_records
 
 
@@ -37,3 +40,11 @@ def test_only_emails_of_several_employees_are_compared(spark):
     rows = [("A", "a@x.org", 1), ("A", "a@x.org", 2), ("B", "b@x.org", 1), ("C", "b@x.org", 3), ("D", None, 1)]
     standing = spark.createDataFrame([(i, e, dt.date(2025, 1, d)) for i, e, d in rows], "employee_id string, email string, extract_date date")
     assert {(r.employee_id, r.lone_email) for r in with_lone_emails(standing).collect()} == {("A", True), ("B", False), ("C", False), ("D", True)}
+
+
+def test_the_stream_does_not_copy_its_first_master(spark, data_root):
+    folders = os.path.join(shared_folder(spark).removeprefix("file:"), "extract_stream_upsert-*")
+    before = set(glob.glob(folders))
+    extract_stream_upsert(spark, os.path.join(data_root, "sf0.001"))
+    (folder,) = set(glob.glob(folders)) - before
+    assert sorted(os.listdir(folder)) == ["checkpoint", "work"]
