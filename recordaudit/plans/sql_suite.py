@@ -185,7 +185,7 @@ def sql_audit_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows stored by each of the twelve SQL audit queries, after a full load of the current employee master."""
     folder = job_folder(spark, "sql_audit_suite")
     csv_path = os.path.join(folder, "employees_csv")
-    write_csv(employee_master_upsert(spark, tables_dir), csv_path, null_value=NULL_MARK)
+    write_csv(employee_master_upsert(spark, tables_dir), csv_path, null_value=NULL_MARK, compression="gzip")
     now = dt.datetime.now().replace(microsecond=0)
     _, stored = run_sql_suite(spark, csv_path, os.path.join(folder, "warehouse"), now, now.date())
     counts = [(i, name, rows.count()) for i, (name, rows) in enumerate(stored.items(), 1)]

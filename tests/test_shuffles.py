@@ -9,6 +9,7 @@ from recordaudit.operators.matching import similar_names
 from recordaudit.operators.reports import workbook_sheets
 from recordaudit.operators.scoring import audit
 from recordaudit.operators.versions import with_lone_emails
+from recordaudit.plans.sql_suite import sql_audit_suite
 from recordaudit.plans.streams import extract_stream_upsert
 from recordaudit.session import shared_folder
 from recordaudit.sources.tables import staff_records
@@ -48,3 +49,11 @@ def test_the_stream_does_not_copy_its_first_master(spark, data_root):
     extract_stream_upsert(spark, os.path.join(data_root, "sf0.001"))
     (folder,) = set(glob.glob(folders)) - before
     assert sorted(os.listdir(folder)) == ["checkpoint", "work"]
+
+
+def test_the_employee_file_is_compressed(spark, data_root):
+    files = os.path.join(shared_folder(spark).removeprefix("file:"), "sql_audit_suite-*", "employees_csv", "part-*")
+    before = set(glob.glob(files))
+    sql_audit_suite(spark, os.path.join(data_root, "sf0.001"))
+    new = set(glob.glob(files)) - before
+    assert new and all(f.endswith(".csv.gz") for f in new)
