@@ -12,27 +12,38 @@ from recordaudit.operators.versions import with_lone_emails
 from recordaudit.plans.sql_suite import sql_audit_suite
 from recordaudit.plans.streams import extract_stream_upsert
 from recordaudit.session import shared_folder
-from recordaudit.sources.tables import staff_records
+from tests.test_histories_and_upkeep import lines, people
 
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_name_parts_are_never_broadcast(spark, data_root):
-    staff = staff_records(spark, os.path.join(data_root, "sf0.001"))
-    plan = plan_of(similar_names(staff, staff))
+def staff(spark):
+    """Made-up employees."""
+    return people(spark, *[{"employee_id": f"E{i}", "full_name": f"Ann Lee {i}", "email": f"e{i % 3}@x.org"} for i in range(5)])
+
+
+def tables(spark, folder) -> str:
+    """A tables folder with the made-up employees and an extract line of one of them."""
+    staff(spark).write.parquet(f"{folder}/staff_records.parquet")
+    lines(spark, (1, 1, 0, {"employee_id": "E1", "full_name": "Ann Li"})).write.parquet(f"{folder}/staff_extract_lines.parquet")
+    return str(folder)
+
+
+def test_name_parts_are_never_broadcast(spark):
+    plan = plan_of(similar_names(staff(spark), staff(spark)))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
-def test_workbook_sheets_come_from_one_audit(spark, data_root):
-    audited = audit(staff_records(spark, os.path.join(data_root, "sf0.001")))
+def test_workbook_sheets_come_from_one_audit(spark):
+    audited = audit(staff(spark))
     plan = plan_of(workbook_sheets(audited))
     assert "Union" not in plan and plan.count("Join") == plan_of(audited).count("Join")
 
 
-def test_records_to_load_are_shuffled_once(spark, data_root):
-    plan = plan_of(loadable_records(staff_records(spark, os.path.join(data_root, "sf0.001"))))
+def test_records_to_load_are_shuffled_once(spark):
+    plan = plan_of(loadable_records(staff(spark)))
     assert plan.count("Exchange") == 1
 
 
@@ -43,17 +54,17 @@ def test_only_emails_of_several_employees_are_compared(spark):
     assert {(r.employee_id, r.lone_email) for r in with_lone_emails(standing).collect()} == {("A", True), ("B", False), ("C", False), ("D", True)}
 
 
-def test_the_stream_does_not_copy_its_first_master(spark, data_root):
+def test_the_stream_does_not_copy_its_first_master(spark, tmp_path):
     folders = os.path.join(shared_folder(spark).removeprefix("file:"), "extract_stream_upsert-*")
     before = set(glob.glob(folders))
-    extract_stream_upsert(spark, os.path.join(data_root, "sf0.001"))
+    extract_stream_upsert(spark, tables(spark, tmp_path))
     (folder,) = set(glob.glob(folders)) - before
     assert sorted(os.listdir(folder)) == ["checkpoint", "work"]
 
 
-def test_the_employee_file_is_compressed(spark, data_root):
+def test_the_employee_file_is_compressed(spark, tmp_path):
     files = os.path.join(shared_folder(spark).removeprefix("file:"), "sql_audit_suite-*", "employees_csv", "part-*")
     before = set(glob.glob(files))
-    sql_audit_suite(spark, os.path.join(data_root, "sf0.001"))
+    sql_audit_suite(spark, tables(spark, tmp_path))
     new = set(glob.glob(files)) - before
     assert new and all(f.endswith(".csv.gz") for f in new)
