@@ -41,7 +41,7 @@ SAMPLE_ROWS = 20_000
 LIST_ROWS = 1000
 LIST_SAMPLE = 20
 #: Share of neighbours whose own lists a query should read (boundary copies add to it), and vectors on which that is tried out.
-RECALL = 0.9
+RECALL = 0.96
 PROBES = 1000
 NEIGHBOURS = 12
 BOUNDARY_RATIO = 1.02
