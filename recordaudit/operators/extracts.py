@@ -9,6 +9,8 @@ earliest delivery.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,15 +102,17 @@ def type_violations(lines: DataFrame) -> DataFrame:
     )
 
 
-def first_deliveries(lines: DataFrame) -> DataFrame:
+def first_deliveries(lines: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
     """One row per (extract_id, line_no): the one with the earliest received_at.
 
     A min over a struct led by received_at, so copies collapse in the partial
-    aggregation before the shuffle.
+    aggregation before the shuffle. ``dealt_by`` names columns that follow from
+    the line key; lines that are already partitioned by them are not shuffled again.
     """
-    rest = [c for c in lines.columns if c not in LINE_KEY and c != "received_at"]
-    first = lines.groupBy(*LINE_KEY).agg(F.min(F.struct("received_at", *rest)).alias("r"))
-    return first.select(*LINE_KEY, "r.*").select(*lines.columns)
+    keys = [*dealt_by, *LINE_KEY]
+    rest = [c for c in lines.columns if c not in keys and c != "received_at"]
+    first = lines.groupBy(*keys).agg(F.min(F.struct("received_at", *rest)).alias("r"))
+    return first.select(*keys, "r.*").select(*lines.columns)
 
 
 def with_line_problems(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ e-mail, and count, sum and sum of squares of the salaries, all exact. When some
 employees' rows are replaced, the summaries move by the difference. A row that
 was not replaced can then change for two reasons only: its e-mail became or
 ceased to be a duplicate, or the limits for salaries moved across its own.
+
+So beside its row-level flags, a record's e-mail and salary are all that later
+changes need: ``judged`` rows are enough, and far narrower than whole records.
 """
 
 from __future__ import annotations
@@ -15,13 +18,19 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordaudit.operators.rules import far_above_zero, never_null, row_flags
+from recordaudit.operators.rules import ROW_LEVEL_FLAGS, far_above_zero, never_null, row_flags
 from recordaudit.operators.scoring import audit, scored
-from recordaudit.schema import EMPLOYEE_COLUMNS, FLAG_COLUMNS
+from recordaudit.schema import FLAG_COLUMNS
 
 SCORE_COLUMNS = ["risk_score", "risk_level", "total_issues"]
 
 
+def judged(records: DataFrame) -> DataFrame:
+    """What the audit needs of each record: employee_id, e-mail, salary and the flags that need no other rows."""
+    flags = row_flags()
+    return records.select("employee_id", "email", "salary", *[flags[f].alias(f) for f in ROW_LEVEL_FLAGS])
+
+
 def _email_counts(rows: DataFrame, n: Column) -> DataFrame:
     return rows.where(F.col("email").isNotNull()).groupBy("email").agg(F.sum(n).alias("n"))
 
@@ -33,7 +42,7 @@ def _salary_totals(rows: DataFrame, sign: Column) -> DataFrame:
 
 
 def first_state(records: DataFrame) -> dict[str, DataFrame]:
-    """The audited records and both summaries, from scratch."""
+    """The audited records (whole or ``judged``) and both summaries, from scratch."""
     one = F.lit(1)
     return {"email_counts": _email_counts(records, one), "salary_totals": _salary_totals(records, one), "master": audit(records)}
 
@@ -47,7 +56,7 @@ def salary_figures(totals: DataFrame) -> tuple[Column, Column]:
 
 
 def next_state(state: dict[str, DataFrame], employees: DataFrame, fresh: DataFrame) -> dict[str, DataFrame]:
-    """The state after all rows of ``employees`` were replaced by the records ``fresh``."""
+    """The state after all rows of ``employees`` were replaced by the records ``fresh``, which have the state's columns."""
     master, counts = state["master"], state["email_counts"]
     kept = master.join(employees, "employee_id", "left_anti")
     gone = master.join(employees, "employee_id", "left_semi")
@@ -63,15 +72,15 @@ def next_state(state: dict[str, DataFrame], employees: DataFrame, fresh: DataFra
         "email", (before >= 2).alias("_was"), (before + F.col("n") >= 2).alias("_is")
     ).checkpoint()
     outlier = far_above_zero(*salary_figures(totals))
-    flags = row_flags() | {"duplicate_email": never_null(F.col("_is")), "salary_outlier": outlier}
-    new = scored(fresh.join(moved_emails, "email", "left").select(*EMPLOYEE_COLUMNS, *[flags[f].alias(f) for f in FLAG_COLUMNS]))
+    columns = [c for c in master.columns if c not in (*FLAG_COLUMNS, *SCORE_COLUMNS)]
+
+    def flagged(rows: DataFrame, duplicate: Column) -> DataFrame:
+        flags = {f: F.col(f) if f in rows.columns else c for f, c in row_flags().items()}
+        flags |= {"duplicate_email": duplicate, "salary_outlier": outlier}
+        return rows.select(*columns, *[flags[f].alias(f) for f in FLAG_COLUMNS])
 
+    new = flagged(fresh.join(moved_emails, "email", "left"), never_null(F.col("_is")))
     turned = moved_emails.where("_was <> _is").select("email", "_is")
-    seen = kept.join(turned, "email", "left").select(
-        *master.columns, F.coalesce("_is", "duplicate_email").alias("_duplicate"), outlier.alias("_outlier")
-    )
-    changes = (F.col("_duplicate") != F.col("duplicate_email")) | (F.col("_outlier") != F.col("salary_outlier"))
-    again = {"duplicate_email": F.col("_duplicate"), "salary_outlier": F.col("_outlier")}
-    rescored = scored(seen.where(changes).select(*EMPLOYEE_COLUMNS, *[again.get(f, F.col(f)).alias(f) for f in FLAG_COLUMNS]))
-    after = seen.where(~changes).select(*master.columns).unionByName(rescored).unionByName(new)
+    seen = flagged(kept.join(turned, "email", "left"), F.coalesce("_is", "duplicate_email"))
+    after = scored(seen.unionByName(new)).select(*master.columns)
     return {"email_counts": counts_now, "salary_totals": totals, "master": after}

@@ -153,10 +153,13 @@ def with_duplicate_flag(
 
 
 def employee_flags(records: DataFrame, heavy_fraction: float = DEFAULT_HEAVY_FRACTION) -> DataFrame:
-    """All eleven flags on every row, input columns first, repeated rows kept."""
-    cols = records.columns
+    """All eleven flags on every row, input columns first, repeated rows kept.
+
+    Row-level flags that ``records`` already has are kept.
+    """
+    cols = [c for c in records.columns if c not in FLAG_COLUMNS]
     flagged = with_duplicate_flag(records, heavy_fraction=heavy_fraction)
-    flags = row_flags()
+    flags = {f: c for f, c in row_flags().items() if f not in records.columns}
     flags["salary_outlier"] = salary_outlier(records)
     return flagged.select(
         *cols, *[flags[f].alias(f) if f in flags else F.col(f) for f in FLAG_COLUMNS]

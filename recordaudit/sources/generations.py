@@ -37,6 +37,10 @@ class Generations:
         """A table of the last finished generation."""
         return self.spark.read.parquet(f"{self._path(self.number)}/{table}")
 
+    def holds(self, table: str) -> bool:
+        """Whether the last finished generation has a table of this name."""
+        return self.files.exists(self.path_class(f"{self._path(self.number)}/{table}"))
+
     def write(self, **tables: DataFrame) -> None:
         """Write the next generation: all its tables, then its end mark.
 

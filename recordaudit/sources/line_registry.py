@@ -9,10 +9,10 @@ lines again, in any order or split, leaves the same registry. The typed table
 of accepted lines and the quarantine of rejected lines are derived from it
 bucket by bucket.
 
-Merged lines are rebalanced by bucket before they are written: adaptive
-execution gathers each bucket into few files and splits a bucket that is too
-large for one task, so a very large file does not make one task write its whole
-bucket.
+Lines move between tasks once, to be merged and written in the same place: a
+task gets the lines of a bucket from one stretch of line numbers. Usual files
+are shorter than a stretch, so a bucket becomes one file, while a very large
+file is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from recordaudit.schema import EXTRACT_SCHEMA
 from recordaudit.session import path_exists, shared_folder
 
 FILES_PER_BUCKET = 32
+LINES_PER_STRETCH = 1 << 12
 
 
 def bucket_of(files_per_bucket: int) -> Column:
@@ -71,7 +72,9 @@ def merge_lines(
     new = with_line_problems(lines.select(*EXTRACT_SCHEMA.fieldNames())).withColumn("bucket", bucket)
     touched = new.select("bucket").distinct()
     old = read_registry(spark, folder).join(touched, "bucket", "left_semi")
-    merged = first_deliveries(old.unionByName(new)).hint("rebalance", "bucket").checkpoint()
+    place = ["bucket", "stretch"]
+    lines = old.unionByName(new).withColumn("stretch", F.floor(F.col("line_no") / LINES_PER_STRETCH)).repartition(*place)
+    merged = first_deliveries(lines, place).drop("stretch").checkpoint()
     tables = {"registry": lambda rows: rows, "typed": typed_lines, "quarantine": quarantined_lines} | (derived or {})
     for name, build in tables.items():
         writer = build(merged).withColumn("bucket", bucket).write.mode("overwrite")
@@ -96,8 +99,8 @@ def touched_employees(lines: DataFrame, folder: str, note: str) -> DataFrame:
 
 def typed_lines_of(employees: DataFrame, folder: str) -> DataFrame:
     """Accepted typed lines of some employees (column ``employee_id``)."""
-    rows = read_registry(employees.sparkSession, folder).drop("bucket")
-    return typed_lines(rows.join(employees, "employee_id", "left_semi").select(*rows.columns))
+    typed = typed_lines(read_registry(employees.sparkSession, folder).drop("bucket"))
+    return typed.join(employees, "employee_id", "left_semi").select(*typed.columns)
 
 
 def read_typed(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,11 +4,12 @@ Extract files land in a source folder; the file source reads them oldest
 first. Each micro-batch is merged into the line registry (see
 ``sources.line_registry``), which keeps per line its earliest delivery, however
 late it comes. Then the employees in the batch get their current version among
-all accepted lines (latest extract_date, line_no, extract_id), and the stored
-master gets its next generation (see ``sources.generations``): their rows are
-replaced, all others copied. Both steps give the same when they run again, so
-late files, redeliveries, lines loaded twice and batches replayed after a crash
-end in the same master. Progress is kept in the query's checkpoint folder, so a
+all accepted lines (latest extract_date, line_no, extract_id), and the table of
+current versions its next generation (see ``sources.generations``): their rows
+are replaced, all others copied. The master is that table and, of everyone else,
+the records as they were before any line; these are never copied. Both steps
+give the same when they run again, so late files, redeliveries, lines loaded
+twice and batches replayed after a crash end in the same master. Progress is kept in the query's checkpoint folder, so a
 restarted query resumes with the next unprocessed file.
 """
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordaudit.operators.extracts import LINE_KEY, extract_line_checks, typed_lines
-from recordaudit.operators.kept_audit import first_state, next_state
+from recordaudit.operators.kept_audit import first_state, judged, next_state
 from recordaudit.operators.master import current_versions
 from recordaudit.schema import EMPLOYEE_COLUMNS, EXTRACT_SCHEMA, FLAG_COLUMNS
 from recordaudit.session import shared_folder
@@ -39,6 +40,11 @@ def read_extract_stream(spark: SparkSession, source: str, files_per_batch: int |
     return reader.parquet(source)
 
 
+def _named(audit: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables of a kept audit under the names they are stored by."""
+    return {"results" if name == "master" else name: table for name, table in audit.items()}
+
+
 class MasterUpdater:
     """The foreachBatch step, and the master and results that it keeps under ``work_dir``.
 
@@ -47,17 +53,18 @@ class MasterUpdater:
     """
 
     def __init__(self, spark: SparkSession, master_path: str, work_dir: str, rescore: bool):
-        self.first_master = spark.read.parquet(master_path)
+        self.first_master = spark.read.parquet(master_path).select(*EMPLOYEE_COLUMNS)
         self.work_dir = work_dir
         self.store = Generations(spark, os.path.join(work_dir, "master"))
         if not self.store.number:
-            self.store.write(**(first_state(self.first_master) if rescore else {"master": self.first_master}))
+            audit = first_state(judged(self.first_master)) if rescore else {}
+            self.store.write(versions=self.first_master.limit(0), **_named(audit))
         elif rescore and not self.audited:
-            self.store.write(**first_state(self.master()))
+            self.store.write(versions=self.store.read("versions"), **_named(first_state(judged(self.master()))))
 
     @property
     def audited(self) -> bool:
-        return "risk_score" in self.store.read("master").columns
+        return self.store.holds("results")
 
     def _stored(self, name: str, table: DataFrame) -> DataFrame:
         """A table of the current batch, written once; a batch that runs again replaces it."""
@@ -69,25 +76,29 @@ class MasterUpdater:
         store = self.store
         employees = touched_employees(batch, self.work_dir, os.path.join(self.work_dir, "touched", str(store.number)))
         merge_lines(batch, self.work_dir)
-        versions = self._stored("versions", current_versions(typed_lines_of(employees, self.work_dir)))
-        # Employees without an accepted line keep their first rows. They are few, and once stored their
-        # number is known, so the master needs no shuffle to meet them.
-        unversioned = self._stored("unversioned", employees.join(versions, "employee_id", "left_anti"))
-        first = self.first_master.join(unversioned, "employee_id", "left_semi")
-        fresh = versions.select("employee_id", "v.*").select(*EMPLOYEE_COLUMNS).unionByName(first.select(*EMPLOYEE_COLUMNS))
+        current = current_versions(typed_lines_of(employees, self.work_dir))
+        versions = self._stored("versions", current.select("employee_id", "v.*").select(*EMPLOYEE_COLUMNS))
+        # An earlier delivery can reject an employee's only accepted line; their first rows then count again.
+        earlier = store.read("versions")
+        lost = earlier.select("employee_id").join(employees, "employee_id", "left_semi").join(versions, "employee_id", "left_anti")
+        lost = self._stored("lost", lost)
+        changed = versions.select("employee_id").union(lost)
+        tables = {"versions": earlier.join(changed, "employee_id", "left_anti").select(*EMPLOYEE_COLUMNS).unionByName(versions)}
         if self.audited:
-            state = {name: store.read(name) for name in ("email_counts", "salary_totals", "master")}
-            store.write(**next_state(state, employees, fresh))
-        else:
-            store.write(master=store.read("master").join(employees, "employee_id", "left_anti").unionByName(fresh))
+            fresh = versions.unionByName(self.first_master.join(lost, "employee_id", "left_semi").select(*EMPLOYEE_COLUMNS))
+            state = {"email_counts": store.read("email_counts"), "salary_totals": store.read("salary_totals"), "master": store.read("results")}
+            tables |= _named(next_state(state, changed, judged(fresh)))
+        store.write(**tables)
 
     def master(self) -> DataFrame:
         """The master with all lines applied that have arrived."""
-        return self.store.read("master").select(*EMPLOYEE_COLUMNS)
+        versions = self.store.read("versions")
+        first = self.first_master.join(versions.select("employee_id"), "employee_id", "left_anti")
+        return versions.select(*EMPLOYEE_COLUMNS).unionByName(first.select(*EMPLOYEE_COLUMNS))
 
     def results(self) -> DataFrame:
         """The audit results of the master; needs ``rescore``."""
-        return self.store.read("master").select(*CONTINUOUS_RESULT_COLUMNS)
+        return self.store.read("results").select(*CONTINUOUS_RESULT_COLUMNS)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         return read_quarantine(spark, self.work_dir)

@@ -10,7 +10,7 @@ from recordaudit.operators.reports import workbook_sheets
 from recordaudit.operators.scoring import audit
 from recordaudit.operators.versions import with_lone_emails
 from recordaudit.plans.sql_suite import sql_audit_suite
-from recordaudit.plans.streams import extract_stream_upsert
+from recordaudit.plans.streams import continuous_audit, extract_stream_upsert
 from recordaudit.session import shared_folder
 from tests.test_histories_and_upkeep import lines, people
 
@@ -62,6 +62,16 @@ def test_the_stream_does_not_copy_its_first_master(spark, tmp_path):
     assert sorted(os.listdir(folder)) == ["checkpoint", "work"]
 
 
+def test_the_continuous_audit_keeps_narrow_results_and_only_changed_records(spark, tmp_path):
+    folders = os.path.join(shared_folder(spark).removeprefix("file:"), "continuous_audit-*")
+    before = set(glob.glob(folders))
+    assert continuous_audit(spark, tables(spark, tmp_path)).count() == 5
+    (folder,) = set(glob.glob(folders)) - before
+    last = max(glob.glob(f"{folder}/work/master/generation-*"))
+    assert "full_name" not in spark.read.parquet(f"{last}/results").columns
+    assert [r.full_name for r in spark.read.parquet(f"{last}/versions").collect()] == ["Ann Li"]
+
+
 def test_the_employee_file_is_compressed(spark, tmp_path):
     files = os.path.join(shared_folder(spark).removeprefix("file:"), "sql_audit_suite-*", "employees_csv", "part-*")
     before = set(glob.glob(files))
