@@ -113,7 +113,7 @@ def write_token_files(
     """Encode ``docs`` with a tokenizer file, end each document with ``end_id``, and write block files to ``path``."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, packed([end_id])
+        encode, end = encoder(tokenizer).encode_all, packed([end_id])
         shard, block, ids, parts = TaskContext.get().partitionId(), 0, [], []
 
         def row() -> pa.RecordBatch:
@@ -124,9 +124,9 @@ def write_token_files(
 
         size = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                ids.append(doc_id.as_py())
-                parts.append(encode(text.as_py() or "") + end)
+            for doc_id, tokens in zip(batch.column(0).to_pylist(), encode(batch.column(1)), strict=True):
+                ids.append(doc_id)
+                parts.append(tokens + end)
                 size += len(parts[-1]) // 4
                 if size >= BLOCK_TOKENS:
                     yield row()

@@ -4,7 +4,8 @@ Texts repeat most of their words, so each worker remembers the ids of the
 words it has met and asks the tokenizer only for new ones. That is exact
 where no token crosses the cut between two words, which holds in front of
 every space that follows a visible character; a text with spaces next to other
-white space goes to the tokenizer whole.
+white space goes to the tokenizer whole. Many texts at a time are split by Arrow,
+and each distinct word among them is looked up once.
 """
 
 from __future__ import annotations
@@ -13,12 +14,21 @@ import functools
 import os
 import re
 from array import array
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words that a worker remembers at most: those met lately, in two halves of some 50 MB each.
 REMEMBERED = 500_000
 WHITE_RUN = re.compile(r"\s | \s")
+#: White space at either end of a text or next to other white space, as Arrow's expressions write it.
+WHITE = r"[\s\v\x1c-\x1f\x{85}\pZ]"
+LOOSE_WHITE = f"^{WHITE}|{WHITE}{WHITE}|{WHITE}$"
+#: Bytes of text whose words are looked up together.
+LOOKUP_BYTES = 1 << 23
 #: How byte-level vocabularies spell bytes: printable ones as themselves, the others from U+0100 on.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_LETTERS = {b: chr(b) for b in PRINTABLE} | {
@@ -95,6 +105,33 @@ class TextEncoder:
         known, word = self.recent.get, self._word
         return self.direct(first) + b"".join([known(w) or word(w) for w in rest])
 
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of whole texts, each as ``encode`` gives them; a null text counts as empty."""
+        texts = texts.fill_null("")
+        block = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)) // LOOKUP_BYTES
+        cuts = [*np.flatnonzero(np.diff(block, prepend=-1)).tolist(), len(texts)]
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            yield from self._encode_block(texts[a:b])
+
+    def _encode_block(self, texts: pa.Array) -> Iterator[bytes]:
+        loose = pc.match_substring_regex(texts, LOOSE_WHITE)
+        # A line break between two visible characters opens a word of its own.
+        even = pc.replace_substring(pc.if_else(loose, "", texts), "\n", " \n")
+        split = pc.split_pattern(even, " ")
+        words = split.flatten().dictionary_encode()
+        found = pa.array([self.recent.get(w) or self._word(w) for w in words.dictionary.to_pylist()], pa.large_binary())
+        ids = found.take(words.indices)
+        ends = np.cumsum(pc.binary_length(ids).to_numpy()).tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        last = np.cumsum(pc.list_value_length(split).to_numpy()).tolist()
+        first = 0
+        for n, (is_loose, past) in enumerate(zip(loose.to_pylist(), last, strict=True)):
+            if is_loose:
+                yield self.encode(texts[n].as_py())
+            else:  # no space stands before the first word
+                yield self.direct(words.dictionary[words.indices[first].as_py()].as_py()) + data[ends[first] : ends[past - 1]].tobytes()
+            first = past
+
 
 @functools.cache
 def encoder(path: str) -> TextEncoder:

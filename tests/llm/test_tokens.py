@@ -3,11 +3,12 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from recordaudit.llm import packing, token_files
-from recordaudit.llm.tokens import encoder, packed, tokenizer_file
+from recordaudit.llm import packing, token_files, tokens
+from recordaudit.llm.tokens import TextEncoder, encoder, packed, tokenizer_file
 
 TEXTS = [None, "", " ", "a", "the the  the\n b .,", "Ünïcode wörds, don't! " * 40, "\n \n x <|endoftext|>", "ab" * 3000, "to be or not to be. " * 500]
 
@@ -31,6 +32,20 @@ def test_remembered_words_equal_direct_encoding(file, spark, data_root):
     assert all(e.encode(t or "") == e.direct(t or "") for t in texts)
 
 
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_encoded_together_equal_direct_encoding(file, monkeypatch):
+    e = TextEncoder(tokenizer_file(file))
+    texts = [*TEXTS, "a\nb c.\nd", "\na", "a\n", "a\n\nb", "a\u00a0\nb", "a\tb\u2003c d", "\x1fa b", "e\u0301 \u0301e x", "a" * 40, "12 3\n4 don't\n's"] * 2
+    for size in (1 << 23, 50):  # all texts together, and a few at a time
+        monkeypatch.setattr(tokens, "LOOKUP_BYTES", size)
+        assert list(e.encode_all(pa.array(texts, pa.string()))) == [e.direct(t or "") for t in texts]
+    assert list(e.encode_all(pa.array([], pa.string()))) == []
+    lookups = []
+    monkeypatch.setattr(e, "_word", lambda w: lookups.append(w) or b"0000")
+    list(e.encode_all(pa.array(["unseenword " * 9 + "end"], pa.string())))
+    assert lookups.count("unseenword") == 1
+
+
 def test_re_pair_round_trip():
     rng = np.random.default_rng(1)
     for ids in (rng.integers(0, 5, 5000), np.zeros(999, int), np.tile([1, 2, 3, 1, 2], 400), rng.integers(0, 50000, 300)):
