@@ -141,13 +141,13 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: in
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, packed([end_id])
+        encode, end = encoder(tokenizer).encode_all, packed([end_id])
         schema = pa.schema([(n, pa.int64()) for n in ("doc_id", "start", "length", "doc_tokens")] + [("ids", pa.binary())])
         for batch in batches:
             rows, size = [], 0
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                ids = encode(text.as_py() or "") + end
-                tokens, doc_id = len(ids) // 4, doc_id.as_py()
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1)), strict=True):
+                ids += end
+                tokens = len(ids) // 4
                 rows += [(doc_id, s, min(capacity, tokens - s), tokens, ids[4 * s : 4 * (s + capacity)]) for s in range(0, tokens, capacity)]
                 size += len(ids)
                 if size >= OUT_BYTES:
