@@ -272,10 +272,15 @@ def sample_block(keys: list[int], texts: list[str | None], vocabulary: Pieces, k
 
 
 def sample_segmentations(
-    docs: DataFrame, model: str, k: int = SAMPLES, sharpness: float = SHARPNESS, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model: str, k: int = SAMPLES, sharpness: float = SHARPNESS, id_col: str = "doc_id", text_col: str = "text",
+    decode: bool = False,
 ) -> DataFrame:
     """Up to ``k`` distinct segmentations per row: doc_id, sample (from 1, in order of noisy value), log_probability,
-    log_inclusion (log of the chance to be among the samples) and ids (unsigned 32-bit, little-endian)."""
+    log_inclusion (log of the chance to be among the samples) and ids (unsigned 32-bit, little-endian).
+
+    With ``decode``, also the text that the ids spell (``decoded``), worked out where they are drawn.
+    """
+    schema = SAMPLE_SCHEMA + (", decoded string" if decode else "")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = pieces(model, sharpness)
@@ -287,16 +292,16 @@ def sample_segmentations(
                 size += len(texts[-1] or "")
                 if size >= BLOCK_CHARS or n == len(batch):
                     found = [
-                        (key, i, p, included, ids.astype("<u4").tobytes())
+                        (key, i, p, included, packed := ids.astype("<u4").tobytes(), *([spelled(packed, model)] if decode else []))
                         for key, samples in zip(keys, sample_block(keys, texts, vocabulary, k), strict=True)
                         for i, (p, included, ids) in enumerate(samples, 1)
                     ]
-                    types = (pa.int64(), pa.int32(), pa.float64(), pa.float64(), pa.binary())
-                    names = [c.split()[0] for c in SAMPLE_SCHEMA.split(", ")]
+                    types = (pa.int64(), pa.int32(), pa.float64(), pa.float64(), pa.binary(), *([pa.string()] if decode else []))
+                    names = [c.split()[0] for c in schema.split(", ")]
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)], names)
                     keys, texts, size = [], [], 0
 
-    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(rows, SAMPLE_SCHEMA)
+    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(rows, schema)
 
 
 @functools.cache
@@ -313,17 +318,19 @@ def spellings(model: str) -> list[bytes]:
     return [spelling(n) for n in range(len(p))]
 
 
-def decoded(ids: Column, model: str) -> Column:
+def spelled(packed: bytes | None, model: str) -> str | None:
     """The text that packed piece ids spell, without the space that opens its first word."""
+    if packed is None:
+        return None
+    return b"".join(map(spellings(model).__getitem__, np.frombuffer(packed, "<u4").tolist())).decode(errors="replace").removeprefix(" ")
 
-    def text(packed: bytes | None) -> str | None:
-        if packed is None:
-            return None
-        return b"".join(map(spellings(model).__getitem__, np.frombuffer(packed, "<u4").tolist())).decode(errors="replace").removeprefix(" ")
+
+def decoded(ids: Column, model: str) -> Column:
+    """The texts of a column of packed piece ids, as ``spelled`` gives them."""
 
     @F.arrow_udf(T.StringType())
     def decode(packed: pa.Array) -> pa.Array:
-        return pa.array([text(p.as_py()) for p in packed], pa.string())
+        return pa.array([spelled(p.as_py(), model) for p in packed], pa.string())
 
     return decode(ids)
 
@@ -331,9 +338,9 @@ def decoded(ids: Column, model: str) -> Column:
 def segmentation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two sampled segmentations of every document: their ids and chances, and a SHA-256 of the text that the ids decode to."""
     model = tokenizer_file("piece_bpe_32k.model")
-    found = sample_segmentations(read_table(spark, tables_dir, "documents"), model)
+    found = sample_segmentations(read_table(spark, tables_dir, "documents"), model, decode=True)
     n = (F.octet_length("ids") / 4).cast("long")
     return found.select(
         "doc_id", "sample", n.alias("n_pieces"), "log_probability", "log_inclusion",
-        "ids", F.crc32("ids").alias("ids_crc32"), F.sha2(decoded(F.col("ids"), model), 256).alias("decoded_sha256"),
+        "ids", F.crc32("ids").alias("ids_crc32"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )

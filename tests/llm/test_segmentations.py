@@ -58,3 +58,8 @@ def test_report_decodes_to_the_texts(spark, data_root):
     want = {r[0]: r[1] for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", text).collect()}
     rows = seg.segmentation_report(spark, folder).collect()
     assert {r.doc_id for r in rows} == set(want) and all(r.decoded_sha256 == want[r.doc_id] for r in rows)
+
+
+def test_report_samples_and_decodes_in_one_pass(spark, data_root):
+    plan = seg.segmentation_report(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "ArrowEvalPython" not in plan
