@@ -46,6 +46,20 @@ def test_texts_encoded_together_equal_direct_encoding(file, monkeypatch):
     assert lookups.count("unseenword") == 1
 
 
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_known_words_and_marks_spare_the_tokenizer(file, monkeypatch):
+    e, texts = TextEncoder(tokenizer_file(file)), pa.array(["One tree$$$ grëw,%%% then fell.***\nAll", "fell.*** then grëw,%%% One"])
+    want = [e.direct(t) for t in texts.to_pylist()]
+    for remembered in (3, 500):
+        monkeypatch.setattr(tokens, "REMEMBERED", remembered)
+        assert [list(e.encode_all(texts)) for _ in range(3)] == [want] * 3
+        assert len(e.known[0]) == len(e.known[1]) <= remembered
+    asked, direct = [], e.direct
+    monkeypatch.setattr(e, "direct", lambda text: asked.append(text) or direct(text))
+    list(e.encode_all(pa.array(["so tree$$$ green.%%% and tall"])))
+    assert set(asked) <= {"$$$", ".%%%"}
+
+
 def test_re_pair_round_trip():
     rng = np.random.default_rng(1)
     for ids in (rng.integers(0, 5, 5000), np.zeros(999, int), np.tile([1, 2, 3, 1, 2], 400), rng.integers(0, 50000, 300)):
