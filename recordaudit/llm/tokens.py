@@ -119,6 +119,7 @@ class TextEncoder:
         cuts = [*np.flatnonzero(np.diff(block, prepend=-1)).tolist(), len(texts)]
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             yield from self._encode_block(texts[a:b])
+        pa.default_memory_pool().release_unused()  # a worker outlives its task, and would keep it
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Ids of distinct words behind spaces. Only those that are not remembered go to the tokenizer."""

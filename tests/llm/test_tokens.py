@@ -60,6 +60,13 @@ def test_known_words_and_marks_spare_the_tokenizer(file, monkeypatch):
     assert set(asked) <= {"$$$", ".%%%"}
 
 
+def test_unused_memory_is_released(monkeypatch):
+    e, released = TextEncoder(tokenizer_file("word_bpe_49k.json")), []
+    pool = type("Pool", (), {"release_unused": lambda self: released.append(self)})()
+    monkeypatch.setattr(tokens.pa, "default_memory_pool", lambda: pool)
+    assert len(list(e.encode_all(pa.array(["a b", None])))) == 2 and len(released) == 1
+
+
 def test_re_pair_round_trip():
     rng = np.random.default_rng(1)
     for ids in (rng.integers(0, 5, 5000), np.zeros(999, int), np.tile([1, 2, 3, 1, 2], 400), rng.integers(0, 50000, 300)):
