@@ -11,9 +11,10 @@ region gets the largest noisy value in it, bounded by that of the path; the
 highest one is entered next. The best value left at the end is the threshold
 from which the chance of each sample to be included follows.
 
-No piece reaches across the start of a word, so words are cut apart, the
-lattice of each distinct word in a block of texts is weighed once, and all words
-walk through their lattices at the same time. Random numbers are hashes of the
+No piece reaches across the start of a word, so words are cut apart, and one
+lattice holds the distinct words of a block of texts. How likely a piece is depends
+only on what is left of its word, so each distinct word ending is weighed once.
+All words walk through the lattice at the same time. Random numbers are hashes of the
 row's key and the place in the text, so a row gets the same samples wherever it
 is processed; equal texts under different keys get different ones.
 
@@ -26,11 +27,11 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,8 @@ SAMPLES = 2
 SHARPNESS = 1.0
 BLOCK_CHARS = 1 << 20
 SPACE = "▁"
+#: Gumbel noise from ``uniform`` stays below 53 times the logarithm of 2.
+MOST_NOISE = 37.0
 SAMPLE_SCHEMA = "doc_id long, sample int, log_probability double, log_inclusion double, ids binary"
 
 
@@ -58,6 +61,11 @@ def uniform(keys: np.ndarray, salt: int) -> np.ndarray:
     return ((mixed(keys + np.uint64(salt * 0x9E3779B97F4A7C15 % (1 << 64))) >> np.uint64(12)) + 0.5) / (1 << 52)
 
 
+def n_bytes(codes: np.ndarray) -> np.ndarray:
+    """Lengths of characters in UTF-8."""
+    return 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
+
+
 class Pieces:
     """The vocabulary as a trie: from a state and a character to the next state, and the piece that ends there."""
 
@@ -73,14 +81,44 @@ class Pieces:
             for char in model.id_to_piece(piece):
                 state = states.setdefault((state << 21) + ord(char), len(states) + 1)
             piece_at[state] = piece
-        self.keys = np.array(sorted(states), np.int64)
-        self.states = np.array([states[k] for k in self.keys.tolist()])
         self.piece_at = np.full(len(states) + 1, -1)
         self.piece_at[list(piece_at)] = list(piece_at.values())
+        self._hash(np.array([*states], np.int64), np.array([*states.values()]))
         rank = np.array([min(self.size, max(0.0, -model.get_score(p))) for p in range(self.size)])
         self.weight = -sharpness * np.log(rank + 1)
         self.byte_weight = -sharpness * np.log(self.size + 1)
 
+    def _hash(self, keys: np.ndarray, states: np.ndarray) -> None:
+        """Put each key in the first free slot from its own on, and its state beside it."""
+        bits = len(keys).bit_length() + 2
+        self.shift = np.uint64(64 - bits)
+        self.keys, self.states = np.full((1 << bits) + len(keys), -1), np.zeros((1 << bits) + len(keys), np.int64)
+        left, slot = keys, self._slot(keys)
+        while len(left):
+            free = self.keys[slot] < 0
+            self.keys[slot[free]] = left[free]
+            lost = self.keys[slot] != left
+            left, slot = left[lost], slot[lost] + 1
+        self.states[self._find(keys)] = states
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).view(np.int64)
+
+    def _find(self, keys: np.ndarray) -> np.ndarray:
+        """Slots of the keys, or free ones for keys that are not there."""
+        slot = self._slot(keys)
+        found = self.keys[slot]
+        others = np.flatnonzero((found != keys) & (found >= 0))
+        while len(others):
+            slot[others] += 1
+            found = self.keys[slot[others]]
+            others = others[(found != keys[others]) & (found >= 0)]
+        return slot
+
+    def follow(self, states: np.ndarray, chars: np.ndarray) -> np.ndarray:
+        """The states that characters lead to, 0 where no piece goes on like that."""
+        return self.states[self._find((states << 21) + chars)]
+
 
 @functools.cache
 def pieces(path: str, sharpness: float) -> Pieces:
@@ -88,118 +126,140 @@ def pieces(path: str, sharpness: float) -> Pieces:
 
 
 class Lattice:
-    """The weighed lattices of distinct words, laid end to end. An edge is a piece from one character to another."""
+    """The weighed lattices of some words. An edge is a piece from one node to another.
+
+    A node stands for what is left of a word, so words that end alike share nodes. Those with
+    most characters left come first, and behind the others is the one where all words end.
+    """
 
     def __init__(self, words: list[str], vocabulary: Pieces):
         self.vocabulary = vocabulary
-        chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        chars = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.int64)
         sizes = np.array([len(w) for w in words], np.int64)
-        self.ends = np.cumsum(sizes)
-        self.starts = self.ends - sizes
-        end = np.repeat(self.ends, sizes)
-        at, state, length, found = np.arange(len(chars)), np.zeros(len(chars), np.int64), 0, []
-        edges_at = np.zeros(len(chars), np.int64)
+        past = np.cumsum(sizes)
+        # Sorted by their reversals, words that end alike are neighbours.
+        word = pc.sort_indices(pc.utf8_reverse(pa.array(words, pa.string()))).to_numpy().astype(np.int64)
+        number, places, level, node = np.empty(len(chars), np.int64), [], [0], np.zeros(len(word), np.int64)
+        while len(longer := np.flatnonzero(sizes[word] >= len(level))):
+            word, node = word[longer], node[longer]
+            place = past[word] - len(level)
+            char = chars[place]
+            new = np.append(True, (char[1:] != char[:-1]) | (node[1:] != node[:-1]))
+            node = level[-1] + np.cumsum(new)
+            number[place] = node
+            places.append(place[new])
+            level.append(int(node[-1]))
+        self.end = level[-1]
+        number, place = self.end - number, np.concatenate([*places, past[:0]])[::-1]
+        left = np.repeat(np.arange(1, len(level)), np.diff(level))[::-1]
+        self.starts = number[past - sizes]
+
+        at, state, length, found = np.arange(self.end), np.zeros(self.end, np.int64), 0, []
+        n_edges = np.zeros(self.end, np.int64)
 
         def add(source: np.ndarray, ids: np.ndarray) -> None:
-            found.append((source, edges_at[source], source + length, ids))
-            edges_at[source] += 1
+            target = np.where(left[source] == length, self.end, number[np.minimum(place[source] + length, len(chars) - 1)])
+            found.append((source, n_edges[source], target, ids))
+            n_edges[source] += 1
 
         while len(at):
-            key = (state << 21) + chars[at + length]
-            place = np.minimum(np.searchsorted(vocabulary.keys, key), len(vocabulary.keys) - 1)
-            hit = vocabulary.keys[place] == key
+            state = vocabulary.follow(state, chars[place[at] + length])
+            ids = vocabulary.piece_at[state]
             length += 1
             if length == 1:  # a character that is no piece is spelled in bytes
-                lone = np.flatnonzero(~hit | (vocabulary.piece_at[vocabulary.states[place]] < 0))
-                add(lone, vocabulary.size + chars[lone])
-            at, state = at[hit], vocabulary.states[place[hit]]
-            ids = vocabulary.piece_at[state]
-            add(at[ids >= 0], ids[ids >= 0])
-            inside = at + length < end[at]
+                ids = np.where(ids < 0, vocabulary.size + chars[place], ids)
+            ends = np.flatnonzero(ids >= 0)
+            add(at[ends], ids[ends])
+            inside = np.flatnonzero((state > 0) & (left[at] > length))
             at, state = at[inside], state[inside]
         # Edges found in order of length go straight to their place among those of their character.
-        self.first_edge = np.append(0, np.cumsum(edges_at))
-        source, nth, target, piece = (np.concatenate(c) for c in zip(*found, strict=True)) if found else [np.empty(0, np.int64)] * 4
-        place = self.first_edge[source] + nth
-        self.source, self.target, self.piece = (np.empty(len(place), np.int64) for _ in range(3))
-        self.source[place], self.target[place], self.piece[place] = source, target, piece
-        spelled = self.piece >= vocabulary.size
-        code = self.piece - vocabulary.size
-        n_bytes = 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)
-        weight = np.where(spelled, n_bytes * vocabulary.byte_weight, vocabulary.weight[np.where(spelled, 0, self.piece)])
-
-        # From the end of each word backwards: the summed weight of all ways to go on.
-        left = end[self.source] - self.source
-        by = np.argsort(left.astype(np.uint16) if len(left) and left.max() < 1 << 16 else left, kind="stable")
-        source, closing = self.source[by], self.target[by] == end[self.source[by]]
-        weight, target = weight[by], np.where(closing, len(chars), self.target[by])
-        onward, self.log_chance = np.zeros(len(chars) + 1), np.empty(len(by))
-        levels = np.append(np.flatnonzero(np.diff(left[by], prepend=0)), len(by)) if len(by) else []
-        for a, b in zip(levels[:-1], levels[1:], strict=True):
-            value, here = weight[a:b] + onward[target[a:b]], source[a:b]
-            heads = np.flatnonzero(np.diff(here, prepend=-1))
-            onward[here[heads]] = np.logaddexp.reduceat(value, heads)
-            self.log_chance[by[a:b]] = value - onward[here]
-        # Chances add up to 1 at each character, so one sorted array serves to draw from all of them.
+        self.first_edge = np.append(0, np.cumsum(n_edges))
+        self.source = np.repeat(np.arange(self.end), n_edges)
+        self.target, self.piece = np.empty_like(self.source), np.empty_like(self.source)
+        for source, nth, target, ids in found:
+            edge = self.first_edge[source] + nth
+            self.target[edge], self.piece[edge] = target, ids
+        weight = vocabulary.weight[np.minimum(self.piece, vocabulary.size - 1)]
+        spelled = np.flatnonzero(self.piece >= vocabulary.size)
+        weight[spelled] = n_bytes(self.piece[spelled] - vocabulary.size) * vocabulary.byte_weight
+
+        # From the end of the words backwards: the summed weight of all ways to go on.
+        onward, self.log_chance = np.zeros(self.end + 1), np.empty(len(weight))
+        for a, b in ((self.end - later, self.end - sooner) for sooner, later in pairwise(level)):
+            edges = slice(self.first_edge[a], self.first_edge[b])
+            value = weight[edges] + onward[self.target[edges]]
+            onward[a:b] = np.logaddexp.reduceat(value, self.first_edge[a:b] - self.first_edge[a])
+            self.log_chance[edges] = value - np.repeat(onward[a:b], n_edges[a:b])
+        # The summed chances of the pieces at a node, up to each of them.
         total = np.append(0, np.cumsum(np.exp(self.log_chance)))
-        self.upto = total[1:] - total[self.first_edge[self.source]] + self.source
+        self.upto = total[1:] - np.repeat(total[self.first_edge[:-1]], n_edges)
+        self.upto[self.first_edge[1:] - 1] = np.inf  # the last piece takes what rounding leaves
 
-    def walk(self, at: np.ndarray, stop: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Draw a path from each ``at`` to its ``stop``: (edges, number of the walk), in order."""
-        at, going, step, edges, walks = at.copy(), np.flatnonzero(at < stop), 0, [], []
+    def walk(self, at: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Draw a path from each ``at`` to the end of its word: (edges of all paths in order, where each path begins)."""
+        at, going, steps, n_edges = at.copy(), np.flatnonzero(at < self.end), [], np.zeros(len(at), np.int64)
         while len(going):
-            here = at[going]
-            edge, drawn = self.first_edge[here], here + uniform(keys[going], step)
-            last, ahead = self.first_edge[here + 1] - 1, np.arange(len(here))
-            while len(ahead := ahead[(self.upto[edge[ahead]] <= drawn[ahead]) & (edge[ahead] < last[ahead])]):
+            edge, drawn = self.first_edge[at[going]], uniform(keys[going], len(steps))
+            ahead = np.flatnonzero(self.upto[edge] <= drawn)
+            while len(ahead):
                 edge[ahead] += 1  # few pieces begin at a character, so trying them in turn beats a search
-            edges.append(edge)
-            walks.append(going)
-            at[going] = self.target[edge]
-            going, step = going[at[going] < stop[going]], step + 1
-        if not edges:
-            return np.empty(0, np.int64), np.empty(0, np.int64)
-        walks = np.concatenate(walks)
-        by = np.argsort(walks, kind="stable")
-        return np.concatenate(edges)[by], walks[by]
+                ahead = ahead[self.upto[edge[ahead]] <= drawn[ahead]]
+            steps.append((going, edge))
+            at[going] = target = self.target[edge]
+            n_edges[going] += 1
+            going = going[target < self.end]
+        begins = np.append(0, np.cumsum(n_edges))
+        edges = np.empty(begins[-1], np.int64)
+        for n, (walks, edge) in enumerate(steps):
+            edges[begins[walks] + n] = edge
+        return edges, begins
 
     def ids(self, edges: np.ndarray) -> np.ndarray:
         """Piece ids of a path."""
         out = self.piece[edges]
-        spelled = np.flatnonzero(out >= self.vocabulary.size)
-        if not len(spelled):
+        spelled = out >= self.vocabulary.size
+        if not spelled.any():
             return out
-        parts, last = [], 0
-        for i in spelled.tolist():
-            code = chr(out[i] - self.vocabulary.size).encode("utf-8", "surrogatepass")
-            parts += [out[last:i], np.frombuffer(code, np.uint8).astype(np.int64) + self.vocabulary.first_byte]
-            last = i + 1
-        return np.concatenate([*parts, out[last:]])
+        codes = out[spelled] - self.vocabulary.size
+        size = np.ones(len(out), np.int64)
+        size[spelled] = n_bytes(codes)
+        text = codes.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass")
+        out = np.repeat(out, size)
+        out[np.repeat(spelled, size)] = np.frombuffer(text, np.uint8).astype(np.int64) + self.vocabulary.first_byte
+        return out
 
 
 class Search:
     """The best-first search for one text: drawn paths, and the noisy value of the region beside each of their pieces."""
 
-    def __init__(self, key: int, words: np.ndarray):
-        self.key = mixed(np.array([key % (1 << 64)], np.uint64) + np.uint64(1))[0]
-        self.words = words
+    def __init__(self, key: np.uint64, k: int):
+        self.key, self.k = key, k
         self.paths, self.values, self.barred = [], [], {}
 
-    def word_keys(self, draw: int, begin: int = 0) -> np.ndarray:
-        return mixed(self.key + np.arange(begin, len(self.words), dtype=np.uint64) + np.uint64(draw << 40))
+    def add(self, lattice: Lattice, edges: np.ndarray, value: float, kept: int) -> None:
+        """Keep a drawn path whose first ``kept`` pieces belong to an earlier one, and open the regions beside the rest.
 
-    def add(self, lattice: Lattice, edges: np.ndarray, word: np.ndarray, value: float, kept: int) -> None:
-        """Keep a drawn path whose first ``kept`` pieces belong to an earlier one, and open the regions beside the rest."""
+        Noise lifts a region by less than ``MOST_NOISE`` above its log-probability, which falls along the path. So
+        once ``k`` regions lie higher than that, those further on can never be among the ``k`` highest.
+        """
         log_chance = lattice.log_chance[edges]
-        before = np.cumsum(log_chance) - log_chance
-        noise = uniform(self.key + np.arange(len(edges), dtype=np.uint64), 1000 + len(self.paths))
+        upto = np.cumsum(log_chance)
+        size = int(np.searchsorted(-upto, MOST_NOISE + 10)) + 1
+        values = self.regions(log_chance[:size], upto[:size], value, kept)
+        if size < len(edges) and (size < self.k or np.partition(values, -self.k)[-self.k] <= upto[size - 1] + MOST_NOISE):
+            values = self.regions(log_chance, upto, value, kept)
+        self.paths.append((edges, value, float(log_chance.sum())))
+        self.values.append(values)
+
+    def regions(self, log_chance: np.ndarray, upto: np.ndarray, value: float, kept: int) -> np.ndarray:
+        """Noisy values of the regions beside the first pieces of a path."""
+        noise = uniform(self.key + np.arange(len(log_chance), dtype=np.uint64), 1000 + len(self.paths))
         with np.errstate(divide="ignore", over="ignore"):
-            rest = before + np.log(-np.expm1(np.minimum(log_chance, 0)))
+            rest = upto - log_chance + np.log(-np.expm1(np.minimum(log_chance, 0)))
             values = -np.logaddexp(-value, np.log(-np.log(noise)) - rest)
         values[np.exp(log_chance) > 1 - 1e-12] = -np.inf
         values[:kept] = -np.inf
-        self.paths.append((edges, word, value, float(log_chance.sum())))
-        self.values.append(values)
+        return values
 
     def best(self) -> tuple[float, int, int]:
         """The highest open region: (value, path, piece)."""
@@ -207,7 +267,7 @@ class Search:
 
     def enter(self, lattice: Lattice, path: int, piece: int) -> int:
         """Choose another edge where a region parts from its path, and leave what remains there as a smaller region."""
-        edges, _, _, _ = self.paths[path]
+        edges = self.paths[path][0]
         barred = self.barred.setdefault((path, piece), {int(edges[piece])})
         value, node = float(self.values[path][piece]), lattice.source[edges[piece]]
         choice = [e for e in range(lattice.first_edge[node], lattice.first_edge[node + 1]) if e not in barred]
@@ -224,50 +284,47 @@ class Search:
 
 def sample_block(keys: list[int], texts: list[str | None], vocabulary: Pieces, k: int) -> list[list[tuple]]:
     """Per text: up to ``k`` samples (log-probability, log inclusion probability, piece ids)."""
-    split = [t.split(" ") if t else [] for t in texts]
-    codes, index = pd.factorize(np.array([*chain.from_iterable(split)], object))
-    words = np.split(codes, np.cumsum([len(w) for w in split])[:-1])
-    lattice = Lattice([SPACE + w for w in index], vocabulary)
-    searches = [Search(key, w) for key, w in zip(keys, words, strict=True)]
-    todo = []  # (search, noisy value, pieces kept from an earlier path, their words, first word to draw, where it begins)
+    split = pc.split_pattern(pa.array([t or None for t in texts], pa.string()), " ")
+    words = split.flatten().dictionary_encode()
+    lattice = Lattice([SPACE + w for w in words.dictionary.to_numpy(zero_copy_only=False).tolist()], vocabulary)
+    starts = lattice.starts[words.indices.to_numpy()]
+    last = np.cumsum(split.value_lengths().fill_null(0).to_numpy())
+    first = np.append(0, last[:-1])
+    seeds = mixed(np.array([key % (1 << 64) for key in keys], np.uint64) + np.uint64(1))
+    searches = [Search(seed, k) for seed in seeds]
     none = np.empty(0, np.int64)
-    for s in searches:
-        value = -np.log(-np.log(uniform(np.array([s.key]), 77)[0]))
-        todo.append((s, value, none, none, 0, None))
+    # (text, noisy value, pieces kept from an earlier path, first word to draw, where it begins)
+    todo = [(n, value, none, 0, None) for n, value in enumerate(-np.log(-np.log(uniform(seeds, 77))))]
     for draw in range(k):
-        begins, stops, seeds, sizes = [], [], [], []
-        for s, _, _, _, word, begin in todo:
-            at, stop = lattice.starts[s.words[word:]], lattice.ends[s.words[word:]]
-            if begin is not None:
-                at[0] = begin
-            begins.append(at)
-            stops.append(stop)
-            seeds.append(s.word_keys(draw, word))
-            sizes.append(len(at))
         if not todo:
             break
-        edges, walks = lattice.walk(np.concatenate(begins), np.concatenate(stops), np.concatenate(seeds))
+        text, skipped = (np.array([t[i] for t in todo]) for i in (0, 3))
+        sizes = last[text] - first[text] - skipped
         bounds = np.append(0, np.cumsum(sizes))
-        cuts = np.searchsorted(walks, bounds)
+        word = np.arange(bounds[-1]) + np.repeat(skipped - bounds[:-1], sizes)
+        at = starts[word + np.repeat(first[text], sizes)]
+        if draw:
+            at[bounds[:-1]] = [t[4] for t in todo]
+        edges, begins = lattice.walk(at, mixed(np.repeat(seeds[text], sizes) + word.astype(np.uint64) + np.uint64(draw << 40)))
+        cuts = begins[bounds].tolist()
         entered = []
-        for n, (s, value, kept, kept_words, word, _) in enumerate(todo):
-            new = slice(cuts[n], cuts[n + 1])
-            path = np.concatenate((kept, edges[new]))
-            s.add(lattice, path, np.concatenate((kept_words, walks[new] - bounds[n] + word)), value, len(kept))
+        for (n, value, kept, _, _), (a, b) in zip(todo, pairwise(cuts), strict=True):
+            s = searches[n]
+            s.add(lattice, np.concatenate((kept, edges[a:b])) if len(kept) else edges[a:b], value, len(kept))
             if draw + 1 < k:
                 value, p, piece = s.best()
                 if value > -np.inf:
                     edge = s.enter(lattice, p, piece)
-                    old, old_words = s.paths[p][:2]
-                    kept = np.append(old[:piece], edge)
-                    entered.append((s, value, kept, old_words[: piece + 1], int(old_words[piece]), int(lattice.target[edge])))
+                    old = s.paths[p][0][:piece]
+                    ended = np.count_nonzero(lattice.target[old] == lattice.end)
+                    entered.append((n, value, np.append(old, edge), ended, lattice.target[edge]))
         todo = entered
     out = []
     for s in searches:
         limit = s.best()[0]
         with np.errstate(over="ignore", divide="ignore"):
             inclusion = lambda p, limit=limit: 0.0 if limit == -np.inf else p - limit if p - limit < -30 else float(np.log(-np.expm1(-np.exp(p - limit))))
-            out.append([(p, inclusion(p), lattice.ids(edges)) for edges, _, _, p in s.paths])
+            out.append([(p, inclusion(p), lattice.ids(edges)) for edges, _, p in s.paths])
     return out
 
 
@@ -305,7 +362,7 @@ def sample_segmentations(
 
 
 @functools.cache
-def spellings(model: str) -> list[bytes]:
+def spellings(model: str) -> pa.Array:
     """The bytes that each piece id stands for."""
     p = sentencepiece.SentencePieceProcessor(model_file=model)
 
@@ -315,14 +372,15 @@ def spellings(model: str) -> list[bytes]:
         piece = p.id_to_piece(n)
         return bytes([int(piece[1:-1], 16)]) if p.is_byte(n) else piece.replace(SPACE, " ").encode()
 
-    return [spelling(n) for n in range(len(p))]
+    return pa.array([spelling(n) for n in range(len(p))], pa.binary())
 
 
 def spelled(packed: bytes | None, model: str) -> str | None:
     """The text that packed piece ids spell, without the space that opens its first word."""
     if packed is None:
         return None
-    return b"".join(map(spellings(model).__getitem__, np.frombuffer(packed, "<u4").tolist())).decode(errors="replace").removeprefix(" ")
+    parts = spellings(model).take(pa.array(np.frombuffer(packed, "<u4")))
+    return bytes(parts.buffers()[2] or b"").decode(errors="replace").removeprefix(" ")
 
 
 def decoded(ids: Column, model: str) -> Column:

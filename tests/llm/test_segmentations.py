@@ -39,6 +39,32 @@ def test_chances():
     assert len({tuple(s[2]) for s in some}) == len(want) and len(some) == len(want)
 
 
+def test_words_that_end_alike_are_weighed_together():
+    vocabulary = seg.pieces(tokenizer_file("piece_bpe_32k.model"), 1.0)
+    words = [seg.SPACE + w for w in ("station", "nation", "ration", "on", "cat")]
+    together = seg.Lattice(words, vocabulary)
+    assert len(together.first_edge) - 1 == len({w[n:] for w in words for n in range(len(w))})
+    for word, start in zip(words, together.starts, strict=True):
+        alone = seg.Lattice([word], vocabulary)
+        a, b = (slice(x.first_edge[n], x.first_edge[n + 1]) for x, n in ((together, start), (alone, 0)))
+        assert together.piece[a].tolist() == alone.piece[b].tolist()
+        assert together.log_chance[a].tolist() == alone.log_chance[b].tolist()
+
+
+def test_regions_left_out_change_no_sample(monkeypatch):
+    vocabulary = seg.pieces(tokenizer_file("piece_bpe_32k.model"), 1.0)
+    texts = [" ".join(f"the {n * m} unlikeliest segmentations" for n in range(200)) for m in range(20)]
+    few = seg.sample_block(list(range(20)), texts, vocabulary, 5)
+    valued = []
+    regions = seg.Search.regions
+    monkeypatch.setattr(seg.Search, "regions", lambda self, chance, *rest: valued.append(len(chance)) or regions(self, chance, *rest))
+    seg.sample_block([0], texts[:1], vocabulary, 1)
+    assert sum(valued) < len(few[0][0][2]) / 2
+    monkeypatch.setattr(seg, "MOST_NOISE", np.inf)
+    every = seg.sample_block(list(range(20)), texts, vocabulary, 5)
+    assert [[(p, i, ids.tolist()) for p, i, ids in t] for t in few] == [[(p, i, ids.tolist()) for p, i, ids in t] for t in every]
+
+
 def test_rows(spark):
     model = tokenizer_file("piece_bpe_32k.model")
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(TEXTS)], "doc_id long, text string, ids long")
